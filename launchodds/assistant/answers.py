@@ -14,10 +14,10 @@ from launchodds.catalog.labels import success_rates
 from launchodds.features.table import engineer
 from launchodds.features.vocabulary import GENRES_ONLY, genre_label
 from launchodds.functions.conditions import all_that_hold
+from launchodds.functions.constants import name_at, texts
 from launchodds.functions.numbers import ratio_or_zero
 from launchodds.functions.text import count_text, percent_text, price_text
-from launchodds.operators.joins import salted_join
-from launchodds.operators.reshape import name_at
+from launchodds.operators.joins import Lookup
 from launchodds.operators.small import pin
 from launchodds.session import in_parallel
 from launchodds.sources.scratch import materialize, store
@@ -72,6 +72,12 @@ def _stock_figures(routed: DataFrame, games: DataFrame) -> DataFrame:
     return blocks.withColumn("topic", topic).join(F.broadcast(stock), "topic")
 
 
+def _fact_sheets(routed: DataFrame, games: DataFrame) -> DataFrame:
+    named = routed.where("appid IS NOT NULL").select("question_id", "appid")
+    asked_about = Lookup(named.select("appid").distinct(), ["appid"]).join_to(games, ["appid"], "left_semi")
+    return Lookup(facts.game_facts(asked_about), ["appid"]).join_to(named, ["question_id"])
+
+
 def ground(questions: DataFrame, catalog: DataFrame) -> Grounding:
     """Detect the intents of distinct questions and gather what the catalogue says to each."""
     spark = questions.sparkSession
@@ -87,14 +93,7 @@ def ground(questions: DataFrame, catalog: DataFrame) -> Grounding:
     routed, (games, matches, top_games) = in_parallel(
         spark, [lambda: materialize(intents.with_topics(filtered, title_index(catalog))), answer_lists]
     )
-    named = routed.where("appid IS NOT NULL").select("question_id", "appid")
-    sheets, stock = in_parallel(
-        spark,
-        [
-            lambda: materialize(salted_join(named, facts.game_facts(games), ["appid"], ["question_id"])),
-            lambda: _stock_figures(routed, games),
-        ],
-    )
+    sheets, stock = in_parallel(spark, [lambda: _fact_sheets(routed, games), lambda: _stock_figures(routed, games)])
     figures = (
         stock.select("question_id", "block", "item", "games", "successes")
         .union(matches.selectExpr("question_id", "'top_n'", "'matches'", "games", "successes"))
@@ -105,7 +104,7 @@ def ground(questions: DataFrame, catalog: DataFrame) -> Grounding:
 
 def block_order(block: Column | str) -> Column:
     """A block's position in an answer, from 0."""
-    return (F.array_position(F.lit(list(BLOCKS)), block) - 1).cast("int")
+    return (F.array_position(texts(BLOCKS), block) - 1).cast("int")
 
 
 def block_caption() -> Column:

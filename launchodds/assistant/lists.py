@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from launchodds.assistant.intents import GENRE_KEYWORDS
 from launchodds.functions.bitsets import bitset, subsets
 from launchodds.functions.conditions import first_that_holds
-from launchodds.operators.joins import salted_join
+from launchodds.operators.joins import Lookup
 from launchodds.operators.running import running_totals
-from launchodds.operators.small import broadcast_if_small
 from launchodds.sources.scratch import materialize
 
 LISTED_FEATURES = ("name", "release_year", "price", "tag_count")
@@ -29,7 +28,7 @@ def _fitting(rows: DataFrame) -> DataFrame:
     """Each row once for every filter that its genres, year and price kind fit."""
     for name in ("year", "kind"):
         rows = rows.withColumn(name, F.explode(F.array_distinct(F.array(F.lit(_ANY), name))))
-    return rows.withColumn("genres", F.explode(subsets(F.col("genres"))))
+    return rows.withColumn("genres", F.explode(subsets("genres")))
 
 
 def _page(place: Column) -> Column:
@@ -57,11 +56,11 @@ class ListRequests:
             "appid",
             "success",
             *LISTED_FEATURES,
-            bitset(F.col("flags"), askable).alias("genres"),
+            bitset("flags", askable).alias("genres"),
             F.when(year == F.floor(year), year.cast("int")).otherwise(_ANY).alias("year"),
             first_that_holds({_FREE: price == 0, _PAID: price > 0}, _ANY).alias("kind"),
         )
-        self.filters = broadcast_if_small(materialize(self._measure_filters()))
+        self.filters = Lookup(self._measure_filters(), _FILTER)
 
     def _measure_filters(self) -> DataFrame:
         """For each requested filter that has games: their totals, the ``longest`` list asked for, and a cutoff.
@@ -78,8 +77,8 @@ class ListRequests:
         leader_no = F.count("appid").over(Window.partitionBy(*_FILTER).orderBy(self._position()))
         is_cutoff = F.col("appid").isNotNull() & (F.col("leader_no") >= F.col("longest"))
         return (
-            _fitting(cells)
-            .join(wanted, _FILTER)
+            Lookup(wanted, _FILTER)
+            .join_to(_fitting(cells), ["tag_count", "appid"])
             .withColumn("leader_no", leader_no)
             .groupBy(*_FILTER, "longest")
             .agg(
@@ -95,14 +94,13 @@ class ListRequests:
 
     def matches(self) -> DataFrame:
         """For each request, the number of ``games`` that pass its filters and the ``successes`` among them."""
-        totals = self.requests.join(self.filters, _FILTER, "left")
+        totals = self.filters.join_to(self.requests, ["question_id"], "left")
         return totals.select("question_id", "games", "successes").fillna(0)
 
     def top_games(self) -> DataFrame:
         """Each request's list, however long: by tag count descending, ties by appid."""
         contenders = materialize(
-            _fitting(self.games.where("success = 1"))
-            .join(self.filters, _FILTER)
+            self.filters.join_to(_fitting(self.games.where("success = 1")), ["appid"])
             .where(F.col("cutoff").isNull() | (self._position() <= F.col("cutoff")))
             .select(*_FILTER, "appid", *LISTED_FEATURES, "longest")
         )
@@ -113,11 +111,11 @@ class ListRequests:
             .withColumn("page", _page(F.col("place")))
         )
         # Joining by page keeps a short list from reading through the longest one of the same filter.
-        last_page = _page(F.least("top_n", "successes"))
+        all_pages = F.sequence(F.lit(0), _page(F.least("top_n", "successes")))
         pages = (
-            self.requests.join(self.filters, _FILTER)
+            self.filters.join_to(self.requests, ["question_id"])
             .where("top_n > 0 AND successes > 0")
-            .select("question_id", "top_n", "successes", *_FILTER, F.explode(F.sequence(F.lit(0), last_page)).alias("page"))
+            .select("question_id", "top_n", "successes", *_FILTER, F.explode(all_pages).alias("page"))
         )
-        listed = salted_join(pages, placed, [*_FILTER, "page"], ["question_id"]).where("place <= top_n")
-        return listed.select("question_id", "place", "appid", *LISTED_FEATURES, F.col("successes").alias("successful_matches"))
+        listed = Lookup(placed, [*_FILTER, "page"]).join_to(pages, ["question_id"]).where("place <= top_n")
+        return listed.selectExpr("question_id", "place", "appid", *LISTED_FEATURES, "successes AS successful_matches")

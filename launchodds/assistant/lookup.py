@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchodds.functions.text import starts_with_any, strip
-from launchodds.operators.joins import salted_join
+from launchodds.operators.joins import Lookup
 from launchodds.operators.substrings import best_containing
 from launchodds.sources.scratch import materialize
 
@@ -60,5 +60,5 @@ def find_games(filtered: DataFrame, titles: DataFrame) -> DataFrame:
         titles.where(is_short).withColumnRenamed("text", "phrase")
     )
     first = F.min(F.struct("trust", "pos", "strategy", "rank.appid", "rank.name")).alias("first")
-    found = salted_join(candidates, matches, ["phrase"], ["question_id"]).groupBy("question_id").agg(first)
+    found = Lookup(matches, ["phrase"]).join_to(candidates, ["question_id"]).groupBy("question_id").agg(first)
     return found.select("question_id", "first.strategy", "first.appid", "first.name")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchodds.functions import csv_text
+from launchodds.functions.constants import texts
 from launchodds.functions.numbers import plain_boolean, plain_decimal, plain_integer
 from launchodds.sources import schemas
 
@@ -59,7 +60,7 @@ def ingest(files: DataFrame) -> Ingested:
         .withColumn("header", _once(csv_text.fields(F.get("records", 0))))
         .withColumn("reason", _refusal(header))
     )
-    layout = F.transform(F.lit(list(schemas.GAMES)), lambda name: (F.array_position(header, name) - 1).cast("int"))
+    layout = F.transform(texts(schemas.GAMES), lambda name: (F.array_position(header, name) - 1).cast("int"))
     records = (
         opened.where("reason IS NULL")
         .select("file_name", "records", layout.alias("layout"), F.size(header).alias("width"))

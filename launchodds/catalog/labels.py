@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchodds.functions.conditions import all_that_hold, as_flag
-from launchodds.functions.numbers import or_zero, percent
+from launchodds.functions.numbers import percent
 from launchodds.operators.quantiles import medians, quantiles
 from launchodds.operators.reshape import stacked, with_empty_groups
 from launchodds.operators.small import collect_small, literal_table
@@ -20,7 +20,7 @@ BASE_RATE = 0.163
 
 def review_total() -> Column:
     """The raw review counts together. The store's own total often contradicts them and isn't used."""
-    return or_zero("positive") + or_zero("negative")
+    return F.expr("coalesce(positive, 0) + coalesce(negative, 0)")
 
 
 def positive_ratio() -> Column:

@@ -13,8 +13,9 @@ from launchodds.features.listing import price_band
 from launchodds.features.table import engineer
 from launchodds.features.vocabulary import GENRES_ONLY, PREFIXES, genre_label
 from launchodds.functions.bitsets import bitset, subsets
-from launchodds.operators.joins import salted_join
-from launchodds.operators.small import broadcast_if_small
+from launchodds.functions.constants import texts
+from launchodds.operators.joins import Lookup
+from launchodds.operators.layout import before_fan_out
 from launchodds.sources.scratch import materialize
 
 DEFAULT_YEAR_FROM = 2018
@@ -41,7 +42,7 @@ def _normalized(views: DataFrame, genre_flags: list[str]) -> DataFrame:
         choice("price_filter", PRICE_FILTERS),
         choice("success_filter", SUCCESS_FILTERS),
         (F.size("flags") == 0).alias("any_genre"),
-        bitset(F.col("flags"), genre_flags).alias("genres"),
+        bitset("flags", genre_flags).alias("genres"),
     )
 
 
@@ -66,7 +67,7 @@ class Dashboard:
 
     def filter_choices(self) -> DataFrame:
         """One row of what the filters offer: the first and last release year, and the genre labels."""
-        labels = F.transform(F.lit(self.genre_flags).cast("array<string>"), lambda flag: genre_label(flag))
+        labels = F.transform(texts(self.genre_flags), lambda flag: genre_label(flag))
         return self.games.agg(
             F.min("release_year").cast("int").alias("first_year"),
             F.max("release_year").cast("int").alias("last_year"),
@@ -77,15 +78,16 @@ class Dashboard:
 
         ``by`` must have few values; it may be a generator, for games that count towards several items.
         """
-        filters = self.views.select(*FILTER).distinct()
-        own_subsets = F.when(F.col("any_genre"), F.array(F.lit(0))).otherwise(F.array_remove(subsets(F.col("genres")), 0))
+        own_subsets = F.when(F.col("any_genre"), F.array(F.lit(0))).otherwise(F.array_remove(subsets("genres"), 0))
+        filters = before_fan_out(self.views.select(*FILTER).distinct(), FILTER)
         terms = materialize(filters.withColumn("subset", F.explode(own_subsets)))
-        cells = self._cells(by, where, broadcast_if_small(terms.select("subset").distinct()))
+        cells = self._cells(by, where, Lookup(terms.select("subset").distinct(), ["subset"]))
 
         sign = F.when((F.col("subset") == 0) | (F.bit_count("subset") % 2 == 1), 1).otherwise(-1)
         games, is_paid = sign * F.col("games"), F.col("band") != "free"
         return (
-            salted_join(terms, cells, ["subset"], spread_by=FILTER)
+            Lookup(cells, ["subset"])
+            .join_to(terms, spread_by=FILTER)
             .where(_passes())
             .groupBy(*FILTER, "item")
             .agg(
@@ -96,7 +98,7 @@ class Dashboard:
             )
         )
 
-    def _cells(self, by: Column, where: Column | None, wanted: DataFrame) -> DataFrame:
+    def _cells(self, by: Column, where: Column | None, wanted: Lookup) -> DataFrame:
         """For each wanted genre subset, the totals of the games that have all of it."""
         games = self.games if where is None else self.games.where(where)
         described = games.select(
@@ -104,14 +106,14 @@ class Dashboard:
             price_band(F.col("price")).alias("band"),
             "success",
             "price",
-            bitset(F.col("flags"), self.genre_flags).alias("held"),
+            bitset("flags", self.genre_flags).alias("held"),
             by.alias("item"),
         )
         keys = ["year", "band", "success", "item"]
         exact = described.groupBy(*keys, "held").agg(F.count("*").alias("games"), F.sum("price").alias("prices"))
-        within = exact.withColumn("subset", F.explode(subsets(F.col("held")))).join(wanted, "subset", "left_semi")
+        within = wanted.join_to(exact.withColumn("subset", F.explode(subsets("held"))), [*keys, "held"], "left_semi")
         return within.groupBy(*keys, "subset").agg(F.sum("games").alias("games"), F.sum("prices").alias("prices"))
 
     def for_each_view(self, figures: DataFrame, how: str = "inner") -> DataFrame:
         """Hand figures that were computed for the distinct filters to the views that have them."""
-        return salted_join(self.views, figures, FILTER, ["view_id"], how).drop(*FILTER)
+        return Lookup(figures, FILTER).join_to(self.views, ["view_id"], how).drop(*FILTER)

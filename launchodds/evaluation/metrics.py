@@ -27,12 +27,14 @@ def _class_counts() -> list[Column]:
 
 
 def _from_the_top(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
-    totals = {"positives_above": F.col("positives"), "negatives_above": F.col("negatives"), "steps_above": F.lit(1)}
-    return running_totals(materialize(steps), keys, [-F.col("score")], totals)
+    positives, negatives = F.col("positives"), F.col("negatives")
+    above = {"positives_above": positives, "negatives_above": negatives, "steps_above": F.lit(1)}
+    overall = {"all_positives": positives, "all_negatives": negatives}
+    return running_totals(materialize(steps), keys, [-F.col("score")], above, overall)
 
 
 def score_steps(scores: DataFrame, keys: Sequence[str] = CURVE) -> DataFrame:
-    """Each group's distinct scores, with the games of either class at that score and above it."""
+    """Each group's distinct scores, with the games of either class at that score, above it and in all."""
     return _from_the_top(scores.groupBy(*keys, "score").agg(*_class_counts()), keys)
 
 
@@ -82,9 +84,8 @@ def against_baseline(summary: DataFrame, baseline: str) -> DataFrame:
     )
 
 
-def _with_class_sizes(steps: DataFrame) -> DataFrame:
-    sizes = steps.groupBy(*CURVE).agg(F.sum("positives").alias("all_positives"), F.sum("negatives").alias("all_negatives"))
-    return steps.join(sizes.where("all_positives > 0 AND all_negatives > 0"), CURVE)
+def _with_both_classes(steps: DataFrame) -> DataFrame:
+    return steps.where("all_positives > 0 AND all_negatives > 0")
 
 
 def roc_curves(steps: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def roc_curves(steps: DataFrame) -> DataFrame:
     true_positives = F.col("positives_above") + F.col("taken") * F.col("positives")
     false_positives = F.col("negatives_above") + F.col("taken") * F.col("negatives")
     return (
-        _with_class_sizes(steps)
+        _with_both_classes(steps)
         .withColumn("taken", taken)
         .select(
             *CURVE,
@@ -123,7 +124,7 @@ def mean_roc_curves(steps: DataFrame, grid_points: int = 200) -> DataFrame:
     first, beyond = first_point_from("negatives_above"), first_point_from("negatives_above + negatives")
     spanned = F.when(first < beyond, F.sequence(first, beyond - 1)).otherwise(F.array())
     ends_curve = (width > 0) & (start + width == F.col("all_negatives"))
-    points = _with_class_sizes(steps).withColumn(
+    points = _with_both_classes(steps).withColumn(
         "grid_no", F.explode(F.when(ends_curve, F.array_append(spanned, last)).otherwise(spanned))
     )
     progress = (grid_no * F.col("all_negatives") - start * last) / (width * last)

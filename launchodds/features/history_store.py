@@ -1,11 +1,14 @@
 """Keeping stored maker histories in step with a changing catalogue."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchodds.features.track_records import ROLES, releases, with_histories, with_history
+from launchodds.features.track_records import ROLES, history, releases, with_histories
 from launchodds.functions.conditions import first_that_holds
-from launchodds.operators.joins import salted_join
+from launchodds.operators.joins import Lookup
+from launchodds.session import in_parallel
 from launchodds.sources.batches import BatchTable
 from launchodds.sources.scratch import materialize
 
@@ -40,8 +43,9 @@ class HistoryStore:
         has_moved = ~F.col("old").eqNullSafe(F.col("new"))
 
         compared = both
-        for role in ROLES:
-            compared = compared.join(self._recomputed(both, both.where(has_moved), role), "appid", "left")
+        by_role = [partial(self._recomputed, both, both.where(has_moved), role) for role in ROLES]
+        for recomputed in in_parallel(games.sparkSession, by_role):
+            compared = compared.join(recomputed, "appid", "left")
         is_present = F.col("new").isNotNull()
         compared = compared.withColumns({n: F.when(is_present, F.coalesce(n, f"stored.{n}")) for n in HISTORY})
         change = first_that_holds(
@@ -55,5 +59,5 @@ class HistoryStore:
     def _recomputed(both: DataFrame, moved: DataFrame, role: str) -> DataFrame:
         makers = moved.select(F.explode(F.array(f"old.{role}", f"new.{role}")).alias(role)).distinct()
         current = both.where("new IS NOT NULL").select("appid", f"new.{role}", "new.release_day", "new.success")
-        affected = materialize(salted_join(current, makers, [role], ["appid"], "left_semi"))
-        return with_history(affected, role).select("appid", f"{role}_games", f"{role}_successes")
+        affected = materialize(Lookup(makers, [role]).join_to(current, ["appid"], "left_semi"))
+        return history(affected, role).add_to(affected).select("appid", f"{role}_games", f"{role}_successes")

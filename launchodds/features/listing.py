@@ -1,64 +1,112 @@
-"""The features that follow from a game's own row. Each function gives a group of columns by name."""
+"""The features that follow from a game's own row, as SQL expressions over the ``parsed`` catalogue."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from launchodds.functions.conditions import as_flag, bin_by_upper_edge, first_that_holds, holds
+from launchodds.functions.conditions import first_that_holds
 from launchodds.functions.literals import list_items, tag_names, tag_votes
-from launchodds.functions.numbers import iso_day, or_zero
-
-LIST_FIELDS = ("developers", "publishers", "genres", "categories", "supported_languages", "full_audio_languages")
+from launchodds.functions.numbers import iso_day
+
+LIST_FIELDS = (
+    "developers",
+    "publishers",
+    "genres",
+    "categories",
+    "supported_languages",
+    "full_audio_languages",
+    "tags",
+)
 PLATFORMS = ("windows", "mac", "linux")
 
 SNAPSHOT_YEAR = 2025
 SALE_MONTHS = (6, 11, 12)
-PRICE_CAP = 200.0
-
-# The models' price tiers with their upper edges, which belong to the tier; dearer games have tier 4.
-PRICE_TIERS = {0: 0.0, 1: 14.99, 2: 49.99, 3: 84.99}
+PRICE_CAP = 200
+# The highest prices of the models' tiers 0 to 3; dearer games have tier 4.
+PRICE_TIER_EDGES = (0, 14.99, 49.99, 84.99)
+
+PRICE_TIER = " + ".join(f"int(price > {edge}D)" for edge in PRICE_TIER_EDGES)
+PLATFORM_COUNT = " + ".join(f"int({platform} IS TRUE)" for platform in PLATFORMS)
+
+# Null without a valid date. Weeks start on Monday, as 0.
+CALENDAR = {
+    "release_year": "year(release_date)",
+    "release_month": "month(release_date)",
+    "release_day_of_week": "weekday(release_date)",
+    "release_quarter": "quarter(release_date)",
+    "released_in_sale_month": f"if(month(release_date) IN {SALE_MONTHS}, 1, 0)",
+    "years_since_release": f"{SNAPSHOT_YEAR} - year(release_date)",
+}
+
+# A missing price counts as free, and the cap keeps a few joke prices from stretching the scale.
+PRICE = {
+    "price": f"least(coalesce(price, 0), {PRICE_CAP})",
+    "was_capped": f"coalesce(price, 0) > {PRICE_CAP}",
+    "is_free": "int(coalesce(price, 0) = 0)",
+    "price_tier": f"coalesce({PRICE_TIER}, 0)",
+}
+
+# How much the listing offers. Repeated entries count.
+OFFER = {
+    "platform_count": PLATFORM_COUNT,
+    "language_count": "size(supported_languages)",
+    "audio_language_count": "size(full_audio_languages)",
+    "genre_count": "size(genres)",
+    "has_genres": "int(size(genres) > 0)",
+    "category_count": "size(categories)",
+    "has_categories": "int(size(categories) > 0)",
+    "tag_count": "size(tags)",
+    "has_tags": "int(size(tags) > 0)",
+    "achievements": "coalesce(achievements, 0)",
+    "has_achievements": "if(achievements > 0, 1, 0)",
+    "description_length": "coalesce(length(short_description), 0)",
+    "has_website": "if(website != '', 1, 0)",
+}
+
+# What is known only after launch. It validates the label; the prefix keeps it out of models.
+POST_LAUNCH_PREFIX = "eda_"
+POST_LAUNCH = {
+    "eda_owners_midpoint": "estimated_owners",
+    "eda_log_owners": "log1p(estimated_owners)",
+    "eda_peak_ccu": "coalesce(peak_ccu, 0)",
+    "eda_log_peak_ccu": "log1p(coalesce(peak_ccu, 0))",
+    "eda_avg_playtime": "coalesce(average_playtime_forever, 0)",
+    "eda_median_playtime": "coalesce(median_playtime_forever, 0)",
+    "eda_metacritic_score": "coalesce(metacritic_score, 0)",
+    "eda_has_metacritic": "if(metacritic_score > 0, 1, 0)",
+    "eda_dlc_count": "coalesce(dlc_count, 0)",
+}
+
+ROW_FEATURES = CALENDAR | PRICE | OFFER | POST_LAUNCH
 
 
 def entries(field: str) -> Column:
     """The strings of one of the catalogue's list columns, or the tags of ``tags``."""
-    return tag_names(F.col(field)) if field == "tags" else list_items(F.col(field))
-
+    return tag_names(field) if field == "tags" else list_items(field)
 
-def list_entries(games: DataFrame, fields: tuple[str, ...] = (*LIST_FIELDS, "tags")) -> DataFrame:
-    """One row for each entry of the fields, numbered from 1 in written order; tags come with their votes."""
-    no_votes = F.lit(None).cast("array<bigint>")
-    lists = [
-        F.struct(
-            F.lit(field).alias("field"),
-            entries(field).alias("entries"),
-            (tag_votes(F.col(field)) if field == "tags" else no_votes).alias("votes"),
-        )
-        for field in fields
-    ]
-    listed = games.select("appid", F.inline(F.array(*lists))).select("*", F.posexplode("entries"))
-    return listed.selectExpr("appid", "field", "pos + 1 AS entry_no", "col AS entry", "get(votes, pos) AS votes")
 
+def _owners_midpoint(column: str) -> Column:
+    """The middle of a range such as ``20,000 - 50,000``, or a single number; 0 for any other text."""
+    plain = f"replace({column}, ',')"
+    low, high = (f"double(substring_index({plain}, ' - ', {end}))" for end in (1, -1))
+    return F.expr(rf"if({plain} RLIKE r'\A\d+( - \d+)?\z', ({low} + {high}) / 2, 0D)")
 
-def release_day() -> Column:
-    """The release date as days since 1970; null if it is missing or invalid."""
-    return F.unix_date(iso_day(F.col("release_date")))
 
+def parsed(games: DataFrame) -> DataFrame:
+    """The catalogue with lists and tags as arrays, the release date as a date, and the owners as a number.
 
-def calendar_columns(snapshot_year: int = SNAPSHOT_YEAR) -> dict[str, Column]:
-    """The parts of the release date, null without a valid one. Weeks start on Monday, as 0."""
-    date = iso_day(F.col("release_date"))
-    return {
-        "release_year": F.year(date),
-        "release_month": F.month(date),
-        "release_day_of_week": F.weekday(date),
-        "release_quarter": F.quarter(date),
-        "released_in_sale_month": as_flag(F.month(date).isin(*SALE_MONTHS)),
-        "years_since_release": snapshot_year - F.year(date),
-    }
+    Each text is read once however many features use it, and not at all if none does.
+    """
+    readers = dict.fromkeys(LIST_FIELDS, entries) | {"release_date": iso_day, "estimated_owners": _owners_midpoint}
+    return games.withColumns({name: read(name) for name, read in readers.items() if name in games.columns})
 
 
-def price_tier(price: Column) -> Column:
-    """The tier that models see, from 0 to 4."""
-    return bin_by_upper_edge(price, PRICE_TIERS, beyond=len(PRICE_TIERS))
+def list_entries(games: DataFrame, fields: tuple[str, ...] = LIST_FIELDS) -> DataFrame:
+    """One row for each entry of the fields, numbered from 1 in written order; tags come with their votes."""
+    no_votes = F.expr("CAST(NULL AS array<bigint>)")
+    lists = [(F.lit(field), entries(field), tag_votes(field) if field == "tags" else no_votes) for field in fields]
+    each_list = F.stack(F.lit(len(lists)), *[part for parts in lists for part in parts])
+    listed = games.select("appid", each_list.alias("field", "entries", "votes")).selectExpr("*", "posexplode(entries)")
+    return listed.selectExpr("appid", "field", "pos + 1 AS entry_no", "col AS entry", "get(votes, pos) AS votes")
 
 
 def price_band(price: Column) -> Column:
@@ -66,63 +114,3 @@ def price_band(price: Column) -> Column:
     return first_that_holds(
         {"aaa": price >= 85, "premium": price >= 50, "mid": price >= 15, "budget": price > 0, "free": price == 0}
     )
-
-
-def price_columns() -> dict[str, Column]:
-    """The price, free if missing and capped so that a few joke prices don't stretch its scale."""
-    price = F.least(or_zero("price"), F.lit(PRICE_CAP))
-    return {
-        "price": price,
-        "was_capped": holds(F.col("price") > PRICE_CAP),
-        "is_free": as_flag(price == 0),
-        "price_tier": price_tier(price),
-    }
-
-
-def platform_count() -> Column:
-    """The number of supported platforms."""
-    first, *others = [as_flag(F.col(platform)) for platform in PLATFORMS]
-    return sum(others, first)
-
-
-def offer_columns() -> dict[str, Column]:
-    """How much the listing offers. Repeated entries count, and unreadable lists are empty."""
-    genres, categories, tags = (F.size(entries(field)) for field in ("genres", "categories", "tags"))
-    return {
-        "platform_count": platform_count(),
-        "language_count": F.size(entries("supported_languages")),
-        "audio_language_count": F.size(entries("full_audio_languages")),
-        "genre_count": genres,
-        "has_genres": as_flag(genres > 0),
-        "category_count": categories,
-        "has_categories": as_flag(categories > 0),
-        "tag_count": tags,
-        "has_tags": as_flag(tags > 0),
-        "achievements": or_zero("achievements"),
-        "has_achievements": as_flag(F.col("achievements") > 0),
-        "description_length": or_zero(F.length("short_description")),
-        "has_website": as_flag(F.col("website") != ""),
-    }
-
-
-def owners_midpoint(text: Column) -> Column:
-    """The middle of a range such as ``20,000 - 50,000``, or a single number; 0 for any other text."""
-    plain = F.replace(text, F.lit(","))
-    low, high = (F.substring_index(plain, " - ", end).cast("double") for end in (1, -1))
-    return F.when(plain.rlike(r"\A\d++(?: - \d++)?\z"), (low + high) / 2).otherwise(0.0)
-
-
-def post_launch_columns() -> dict[str, Column]:
-    """What is known only after launch. It validates the label; the prefix ``eda_`` keeps it out of models."""
-    owners, players = owners_midpoint(F.col("estimated_owners")), or_zero("peak_ccu")
-    return {
-        "eda_owners_midpoint": owners,
-        "eda_log_owners": F.log1p(owners),
-        "eda_peak_ccu": players,
-        "eda_log_peak_ccu": F.log1p(players),
-        "eda_avg_playtime": or_zero("average_playtime_forever"),
-        "eda_median_playtime": or_zero("median_playtime_forever"),
-        "eda_metacritic_score": or_zero("metacritic_score"),
-        "eda_has_metacritic": as_flag(F.col("metacritic_score") > 0),
-        "eda_dlc_count": or_zero("dlc_count"),
-    }

@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from launchodds.features.table import IDENTIFIERS, PLAIN_FEATURES, POST_LAUNCH_PREFIX, engineer
-from launchodds.functions.text import column_named
+from launchodds.features.listing import POST_LAUNCH_PREFIX
+from launchodds.features.table import IDENTIFIERS, PLAIN_FEATURES, engineer
+from launchodds.functions.constants import name_at
+from launchodds.functions.text import quoted
 from launchodds.operators.quantiles import quantile, ranked_values, value_counts, weighted_mean
-from launchodds.operators.reshape import name_at
 from launchodds.sources.tables import require_columns
 
 # Games released from this year on are the "newer" ones in every split by time.
@@ -32,10 +33,8 @@ class Matrix:
     def from_table(cls, table: DataFrame) -> "Matrix":
         """The matrix of a wide feature table. Whatever is no number counts as 0."""
         names = model_features(require_columns(table, ["appid", "success"], "feature table"))
-        numbers = table.select("appid", "success", *map(column_named, names))
-        numbers = numbers.toDF("appid", "success", *[f"x{i}" for i in range(len(names))])
-        values = ", ".join(f"nanvl(coalesce(try_cast(x{i} AS double), 0D), 0D)" for i in range(len(names)))
-        return cls(numbers.selectExpr("appid", "int(success) AS success", f"array({values}) AS features"), names)
+        values = ", ".join(f"nanvl(coalesce(try_cast({quoted(name)} AS double), 0D), 0D)" for name in names)
+        return cls(table.selectExpr("appid", "int(success) AS success", f"array({values}) AS features"), names)
 
     @classmethod
     def from_games(cls, games: DataFrame) -> "Matrix":
@@ -50,7 +49,7 @@ class Matrix:
 
     def values(self, *keep: Column | str) -> DataFrame:
         """One row of ``feature_no``, counted from 0, and ``value`` for each game and feature."""
-        return self.rows.select(*keep, F.posexplode("features").alias("feature_no", "value"))
+        return self.rows.select(*keep, F.posexplode_outer("features").alias("feature_no", "value"))
 
     def ranked_values(self) -> DataFrame:
         """Each feature's distinct values with their counts and ranks."""

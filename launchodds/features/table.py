@@ -1,16 +1,18 @@
 """The feature table, or just the part of it that a job needs."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchodds.catalog.labels import with_success
-from launchodds.features import listing
-from launchodds.features.track_records import TRACK_RECORD_FEATURES, maker_columns, with_track_records
+from launchodds.features.listing import OFFER, POST_LAUNCH, ROW_FEATURES, parsed
+from launchodds.features.track_records import MAKER_COLUMNS, TRACK_RECORD_FEATURES, releases, with_track_records
 from launchodds.features.vocabulary import SIZES, Vocabulary
+from launchodds.operators.layout import use_all_cores
 from launchodds.operators.quantiles import quantiles
+from launchodds.operators.reshape import indicators
 from launchodds.operators.small import collect_small
 from launchodds.session import in_parallel
 
@@ -48,42 +50,34 @@ PLAIN_FEATURES = (
 # The model features that can be missing.
 MEDIAN_FILLED = ("required_age", "release_year", "release_month", "release_day_of_week", "release_quarter")
 
-POST_LAUNCH_PREFIX = "eda_"
-POST_LAUNCH = (
-    "eda_owners_midpoint",
-    "eda_log_owners",
-    "eda_peak_ccu",
-    "eda_log_peak_ccu",
-    "eda_avg_playtime",
-    "eda_median_playtime",
-    "eda_metacritic_score",
-    "eda_has_metacritic",
-    "eda_dlc_count",
-)
-
 ALL_COLUMNS = ("name", *PLAIN_FEATURES, *POST_LAUNCH)
+LAYOUT = (*IDENTIFIERS, "success", *PLAIN_FEATURES, "flags", *POST_LAUNCH)
 
 
-def game_features(games: DataFrame, names: Sequence[str], **extra: Column) -> DataFrame:
-    """``appid``, ``success``, the named features or source columns, and any ``extra`` expressions.
+def game_features(games: DataFrame, names: Iterable[str], **extra: Column) -> DataFrame:
+    """``appid``, ``success``, the named features or source columns, and ``extra`` columns of the parsed catalogue.
 
-    Missing values stay null. The rows are shuffled only if a track record is among the names.
+    Missing values stay null. A large catalogue is shuffled only if a track record is among the names.
     """
-    derived = listing.price_columns() | listing.calendar_columns() | listing.offer_columns()
-    if any(name in POST_LAUNCH for name in names):
-        derived |= listing.post_launch_columns()
-    columns = {name: derived.get(name, F.col(name)) for name in names if name not in TRACK_RECORD_FEATURES} | extra
+    names = list(names)
+    wanted = {name: ROW_FEATURES.get(name, name) for name in names if name not in TRACK_RECORD_FEATURES}
     needs_makers = any(name in TRACK_RECORD_FEATURES for name in names)
     if needs_makers:
-        columns |= maker_columns()
-    rows = with_success(games).select("appid", "success", *[column.alias(name) for name, column in columns.items()])
-    return (with_track_records(rows) if needs_makers else rows).select("appid", "success", *names, *extra)
+        wanted |= MAKER_COLUMNS
+    reads_lists = extra or any(name in OFFER for name in names)
+    source = use_all_cores(games, "appid") if reads_lists else games
+    columns = [F.expr(f"{expression} AS {name}") for name, expression in wanted.items()]
+    columns += [column.alias(name) for name, column in extra.items()]
+    rows = parsed(with_success(source)).select("appid", "success", *columns)
+    if needs_makers:
+        rows = with_track_records(rows, basis=releases(games))
+    return rows.selectExpr("appid", "success", *names, *extra)
 
 
-def long_form(features: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def long_form(features: DataFrame, names: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``feature`` and ``value`` for each game and named feature."""
-    doubles = features.select(*keep, *[F.col(name).cast("double").alias(name) for name in names])
-    return doubles.unpivot(list(keep), list(names), "feature", "value")
+    pairs = ", ".join(f"struct('{name}' AS feature, double({name}) AS value)" for name in names)
+    return features.selectExpr(*keep, f"inline(array({pairs}))")
 
 
 def fit_medians(games: DataFrame, names: Sequence[str]) -> dict[str, float]:
@@ -105,9 +99,13 @@ def flag_of_column(name: str) -> str:
     return name.removesuffix(" flag")
 
 
-def flag_columns(vocabulary: Vocabulary) -> list[Column]:
-    """One 0/1 column for each flag, read from the array ``flags``."""
-    return [F.array_contains("flags", flag).cast("int").alias(flag_column_name(flag)) for flag in vocabulary.flags()]
+def with_flag_columns(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The rows with one 0/1 column for each flag in place of the array ``flags``."""
+    position = rows.columns.index("flags")
+    before, after = rows.columns[:position], rows.columns[position + 1 :]
+    prepared, tests = indicators(rows, "flags", vocabulary.flags())
+    names = map(flag_column_name, vocabulary.flags())
+    return prepared.selectExpr(*before, *tests, *after).toDF(*before, *names, *after)
 
 
 @dataclass(frozen=True)
@@ -120,12 +118,8 @@ class Features:
 
     def wide(self) -> DataFrame:
         """The layout that is published: identifiers, label, model features with flags, post-launch columns."""
-        present = set(self.rows.columns)
-        return self.rows.select(
-            *[name for name in (*IDENTIFIERS, "success", *PLAIN_FEATURES) if name in present],
-            *flag_columns(self.vocabulary),
-            *[name for name in POST_LAUNCH if name in present],
-        )
+        present = [name for name in LAYOUT if name in self.rows.columns]
+        return with_flag_columns(self.rows.selectExpr(*present), self.vocabulary)
 
 
 def engineer(

@@ -4,14 +4,16 @@ One maker, or the pool of unknown ones, can hold much of the catalogue, so all s
 running totals, not plain windows.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchodds.catalog.labels import with_success
-from launchodds.features.listing import entries, release_day
-from launchodds.operators.joins import salted_join
-from launchodds.operators.running import running_totals
-from launchodds.operators.small import broadcast_if_small
+from launchodds.features.listing import parsed
+from launchodds.operators.joins import Lookup
+from launchodds.operators.running import RunningTotals, running_totals
+from launchodds.session import in_parallel
 from launchodds.sources.scratch import materialize
 
 ROLES = ("developer", "publisher")
@@ -21,65 +23,66 @@ TRACK_RECORD_FEATURES = ("developer_game_count", "developer_historical_success",
 # The day that stands for a missing date: after every real one.
 UNDATED = 2**31 - 1
 
-
-def maker_columns() -> dict[str, Column]:
-    """The main ``developer`` and ``publisher``, and the ``release_day`` that orders their games."""
-    makers = {role: F.coalesce(F.get(entries(f"{role}s"), 0), F.lit(UNKNOWN_MAKER)) for role in ROLES}
-    return {**makers, "release_day": F.coalesce(release_day(), F.lit(UNDATED))}
+# Over the parsed catalogue: the main makers, and the day that orders their games.
+MAKER_COLUMNS = {
+    "developer": f"coalesce(get(developers, 0), '{UNKNOWN_MAKER}')",
+    "publisher": f"coalesce(get(publishers, 0), '{UNKNOWN_MAKER}')",
+    "release_day": f"coalesce(unix_date(release_date), {UNDATED})",
+}
 
 
 def releases(games: DataFrame) -> DataFrame:
     """All that track records depend on: each game's makers, release day and label."""
-    columns = maker_columns()
-    return with_success(games).withColumns(columns).select("appid", *columns, "success")
+    columns = [f"{expression} AS {name}" for name, expression in MAKER_COLUMNS.items()]
+    return parsed(with_success(games)).selectExpr("appid", *columns, "success")
 
 
-def with_history(rows: DataFrame, role: str, basis: DataFrame | None = None) -> DataFrame:
-    """Add ``<role>_games`` and ``<role>_successes``: the maker's earlier games, by day and then appid."""
+def history(basis: DataFrame, role: str) -> RunningTotals:
+    """``<role>_games`` and ``<role>_successes``: the maker's earlier games, by day and then appid."""
     totals = {f"{role}_games": F.lit(1), f"{role}_successes": F.col("success")}
-    return running_totals(rows, [role], [F.col("release_day"), F.col("appid")], totals, basis)
+    return RunningTotals(basis, [role], [F.col("release_day"), F.col("appid")], totals)
 
 
-def with_histories(rows: DataFrame) -> DataFrame:
-    """Add the histories of both roles to rows that have the columns of ``releases``."""
-    return with_history(with_history(rows, "developer"), "publisher", basis=rows)
+def with_histories(rows: DataFrame, basis: DataFrame | None = None) -> DataFrame:
+    """Add the histories of both roles to rows that have the columns of ``releases``, as ``basis`` has too."""
+    basis = rows if basis is None else basis
+    for totals in in_parallel(rows.sparkSession, [partial(history, basis, role) for role in ROLES]):
+        rows = totals.add_to(rows)
+    return rows
 
 
-def with_track_records(rows: DataFrame) -> DataFrame:
-    """Add the track record features to rows that have the columns of ``releases``.
+def with_track_records(rows: DataFrame, basis: DataFrame | None = None) -> DataFrame:
+    """Add the track record features to rows that have the columns of ``releases``, as ``basis`` has too.
 
     A maker's first game gets the success rate of the whole catalogue, later games included, and games of one day
     see each other in appid order. ``past_only_track_records`` has neither of these small leaks.
     """
-    overall = rows.agg(F.avg("success")).scalar()
+    overall = (rows if basis is None else basis).agg(F.avg("success")).scalar()
     rates = {
         f"{role}_historical_success": F.coalesce(F.try_divide(f"{role}_successes", f"{role}_games"), overall)
         for role in ROLES
     }
-    records = with_histories(rows).withColumns({"developer_game_count": F.col("developer_games"), **rates})
+    records = with_histories(rows, basis).withColumns({"developer_game_count": F.col("developer_games"), **rates})
     return records.select(*rows.columns, *TRACK_RECORD_FEATURES)
 
 
-def _before_each_day(dated: DataFrame, group: str) -> DataFrame:
+def _before_each_day(dated: DataFrame, group: str) -> Lookup:
     """For each group and day with releases, the number and success rate of its games of earlier days."""
-    days = dated.groupBy(group, "release_day").agg(F.count("*").alias("games"), F.sum("success").alias("successes"))
+    keys = [group, "release_day"]
+    days = dated.groupBy(*keys).agg(F.count("*").alias("games"), F.sum("success").alias("successes"))
     totals = {f"{group}_prior_games": F.col("games"), "prior_successes": F.col("successes")}
-    return running_totals(materialize(days), [group], [F.col("release_day")], totals).select(
-        group,
-        "release_day",
-        f"{group}_prior_games",
-        F.try_divide("prior_successes", f"{group}_prior_games").alias(f"{group}_rate"),
-    )
+    earlier = running_totals(materialize(days), [group], [F.col("release_day")], totals)
+    rate = F.try_divide("prior_successes", f"{group}_prior_games").alias(f"{group}_rate")
+    return Lookup(earlier.select(*keys, f"{group}_prior_games", rate), keys)
 
 
 def past_only_track_records(games: DataFrame) -> DataFrame:
     """Track records of the dated games from strictly earlier days alone, also for the fallback rate."""
-    dated = materialize(releases(games).withColumn("market", F.lit("all"))).where(F.col("release_day") != UNDATED)
-    market = materialize(_before_each_day(dated, "market").select("release_day", "market_rate"))
+    dated = materialize(releases(games).withColumn("market", F.lit(0))).where(F.col("release_day") != UNDATED)
     records = dated
-    for role in ROLES:
-        records = salted_join(records, _before_each_day(dated, role), [role, "release_day"], ["appid"], basis=dated)
-    return records.join(broadcast_if_small(market), "release_day").select(
+    for earlier in in_parallel(games.sparkSession, [partial(_before_each_day, dated, g) for g in (*ROLES, "market")]):
+        records = earlier.join_to(records, ["appid"], basis=dated)
+    return records.select(
         "appid",
         *[f"{role}_prior_games" for role in ROLES],
         *[F.coalesce(f"{role}_rate", "market_rate").alias(f"{role}_rate") for role in ROLES],

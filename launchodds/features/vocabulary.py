@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from launchodds.features.listing import entries, list_entries
+from launchodds.features.listing import list_entries
 from launchodds.functions.conditions import first_that_holds
+from launchodds.functions.constants import texts
 from launchodds.functions.text import capitalize_words
+from launchodds.operators.layout import use_all_cores
 from launchodds.operators.small import collect_small
 
 # How many entries of each field are kept, and how their flags begin.
@@ -40,10 +42,10 @@ def genre_label(flag: Column) -> Column:
 
 
 def all_flags() -> Column:
-    """The flag names of all of a game's genres, categories and tags, whether or not a vocabulary has them."""
+    """The flag names of all of a parsed game's genres, categories and tags, whether or not a vocabulary has them."""
 
     def named(field: str) -> Column:
-        return F.transform(entries(field), lambda entry: flag_name(field, entry))
+        return F.transform(field, lambda entry: flag_name(field, entry))
 
     return F.concat(*map(named, PREFIXES))
 
@@ -52,8 +54,10 @@ def top_entries(games: DataFrame, sizes: Mapping[str, int] = SIZES) -> DataFrame
     """Each field's heaviest entries with their flags. A tag weighs its votes, any other entry its occurrences."""
     field, place = F.col("field"), F.col("place")
     weight = F.sum(F.when(field == "tags", F.col("votes")).otherwise(1))
-    weights = list_entries(games, tuple(sizes)).groupBy("field", "entry").agg(weight.alias("weight"))
-    ranked = weights.withColumn("place", F.row_number().over(Window.partitionBy(field).orderBy(F.desc("weight"), "entry")))
+    listed = list_entries(use_all_cores(games, "appid"), tuple(sizes))
+    weights = listed.groupBy("field", "entry").agg(weight.alias("weight"))
+    heaviest_first = Window.partitionBy(field).orderBy(F.desc("weight"), "entry")
+    ranked = weights.withColumn("place", F.row_number().over(heaviest_first))
     # Spark applies a constant bound on the rank before the shuffle, so a field's task sees only the leaders.
     kept = ranked.where(place <= max(sizes.values())).where(
         place <= F.coalesce(*[F.when(field == name, size) for name, size in sizes.items()])
@@ -79,15 +83,15 @@ class Vocabulary:
         return [flag for flag, (source, _) in self.terms.items() if field in (None, source)]
 
     def encode(self) -> Column:
-        """The flags that are set for a catalogue row, in code point order."""
+        """The flags that are set for a row of the parsed catalogue, in code point order."""
         fields = dict.fromkeys(field for field, _ in self.terms.values())
         return F.concat(F.array().cast("array<string>"), *map(self._encode_field, fields))
 
     def _encode_field(self, field: str) -> Column:
         flags = self.flags(field)
-        known = F.lit([self.terms[flag][1] for flag in flags])
-        flag_of = F.map_from_arrays(known, F.lit(flags))
-        return F.transform(F.array_intersect(known, entries(field)), lambda entry: flag_of[entry])
+        known = texts(self.terms[flag][1] for flag in flags)
+        flag_of = F.map_from_arrays(known, texts(flags))
+        return F.transform(F.array_intersect(known, field), lambda entry: flag_of[entry])
 
 
 def coverage(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -1,27 +1,34 @@
-"""Small sets, such as a game's encoded genres, as the bits of one number: cheap to group and join by."""
+"""Small sets, such as a game's encoded genres, as the bits of one number: cheap to test, group and join by."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_MEMBERS = 20
+from launchodds.functions.constants import texts
+from launchodds.functions.numbers import or_zero
 
+MAX_MEMBERS = 62
 
-def bitset(values: Column, universe: Sequence[str]) -> Column:
-    """The number whose bit ``i`` says whether the array holds ``universe[i]``."""
+
+def bitset(values: Column | str, universe: Sequence[str]) -> Column:
+    """The bigint whose bit ``i`` says whether an array of strings holds ``universe[i]``."""
     if len(universe) > MAX_MEMBERS:
-        raise ValueError(f"Sets over {len(universe)} members have too many subsets; the limit is {MAX_MEMBERS}.")
-    bits = (F.when(F.array_contains(values, member), 1 << i).otherwise(0) for i, member in enumerate(universe))
-    return sum(bits, F.lit(0))
-
-
-def subsets(bits: Column) -> Column:
-    """An array of all subsets of the set, the empty one included."""
-    powers = F.expr(f"array({', '.join(str(1 << i) for i in range(MAX_MEMBERS))})")
-    members = F.filter(powers, lambda bit: bits.bitwiseAND(bit) != 0)
-    return F.aggregate(
-        members,
-        F.array(F.lit(0)),
-        lambda found, bit: F.concat(found, F.transform(found, lambda subset: subset + bit)),
-    )
+        raise ValueError(f"A bitset holds at most {MAX_MEMBERS} members, not {len(universe)}.")
+
+    def add(bits: Column, value: Column) -> Column:
+        position = or_zero(F.array_position(texts(universe), value)).cast("int")
+        return bits.bitwiseOR(F.call_function("shiftleft", F.expr("1L"), position))
+
+    # Values outside the universe have position 0 and are shifted out at the end.
+    return F.shiftright(F.aggregate(values, F.expr("0L"), add), 1)
+
+
+def subsets(column: str) -> Column:
+    """An array of all subsets of the column's set, the empty one included.
+
+    Each step doubles the subsets found so far with the lowest member that the last of them lacks.
+    """
+    remaining = f"({column} - element_at(found, -1))"
+    doubled = f"concat(found, transform(found, subset -> subset + ({remaining} & -{remaining})))"
+    return F.expr(f"aggregate(array_repeat(0, bit_count({column})), array(0L), (found, step) -> {doubled})")

@@ -1,42 +1,50 @@
 """Reading the catalogue's list text, ``['A', "B's"]``, and tag text, ``{'A': 12}``.
 
 A JSON parser won't do: a backslash here makes the next character literal, so ``\\n`` is an ``n``, and text that
-isn't wholly of the column's form has to count as empty. The patterns are possessive, so they take linear time
-and no stack on long or broken text.
+isn't wholly of the column's form has to count as empty. Repeated groups in the patterns are possessive, so long or
+broken text takes linear time and no stack.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED = r"""(?s:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
-_VOTED = rf"{_QUOTED}\s*+:\s*+(-?\d++)"
-_LIST_FORM = rf"\A\s*+\[\s*+(?:{_QUOTED}(?:\s*+,\s*+{_QUOTED})*+\s*+)?\]\s*+\z"
-_TAG_FORM = rf"\A\s*+\{{\s*+(?:{_VOTED}(?:\s*+,\s*+{_VOTED})*+\s*+)?\}}\s*+\z"
+_IN_SINGLE_QUOTES = r"[^'\\]*(?:\\.[^'\\]*)*+"
+_IN_DOUBLE_QUOTES = r'[^"\\]*(?:\\.[^"\\]*)*+'
+_STRING = rf"""(?:'{_IN_SINGLE_QUOTES}'|"{_IN_DOUBLE_QUOTES}")"""
+_TAG = rf"{_STRING}\s*:\s*(-?\d+)"
 
+_LIST_FORM = rf"(?s)\A\s*\[\s*(?:{_STRING}(?:\s*,\s*{_STRING})*+\s*)?\]\s*\z"
+_TAG_FORM = rf"(?s)\A\s*\{{\s*(?:{_TAG}(?:\s*,\s*{_TAG})*+\s*)?\}}\s*\z"
 
-def _if_well_formed(text: Column, form: str) -> Column:
-    return F.when(text.rlike(form), text).otherwise("")
+_UP_TO_A_QUOTE = r"""(?s)\G(?>[^'"]*)"""
+_NEXT_CONTENT = rf"""{_UP_TO_A_QUOTE}['"]((?<='){_IN_SINGLE_QUOTES}|{_IN_DOUBLE_QUOTES})."""
+_NEXT_VOTES = _UP_TO_A_QUOTE + _TAG
 
 
-def _unquote(quoted: Column) -> Column:
-    inner = quoted.substr(F.lit(2), F.length(quoted) - 2)
-    return F.when(quoted.contains("\\"), F.regexp_replace(inner, r"(?s)\\(.)", "$1")).otherwise(inner)
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _strings(text: Column, form: str) -> Column:
-    return F.transform(F.regexp_extract_all(_if_well_formed(text, form), F.lit(_QUOTED), 0), _unquote)
+def _matches(column: str, form: str, pattern: str) -> str:
+    return f"regexp_extract_all(if({column} RLIKE {_sql_text(form)}, {column}, ''), {_sql_text(pattern)}, 1)"
 
 
-def list_items(text: Column) -> Column:
-    """The strings of a list text in written order; empty for null or unreadable text."""
-    return _strings(text, _LIST_FORM)
+def _strings(column: str, form: str) -> Column:
+    contents = _matches(column, form, _NEXT_CONTENT)
+    unescaped = rf"transform({contents}, content -> regexp_replace(content, '(?s)\\\\(.)', '$1'))"
+    return F.expr(rf"if(contains({column}, '\\'), {unescaped}, {contents})")
 
 
-def tag_names(text: Column) -> Column:
-    """The tags of a tag text in written order; empty for null or unreadable text."""
-    return _strings(text, _TAG_FORM)
+def list_items(column: str) -> Column:
+    """The strings of a column of list text in written order; empty for null or unreadable text."""
+    return _strings(column, _LIST_FORM)
 
 
-def tag_votes(text: Column) -> Column:
-    """The votes of a tag text, in the order of ``tag_names``."""
-    return F.regexp_extract_all(_if_well_formed(text, _TAG_FORM), F.lit(_VOTED), 1).try_cast("array<bigint>")
+def tag_names(column: str) -> Column:
+    """The tags of a column of tag text in written order; empty for null or unreadable text."""
+    return _strings(column, _TAG_FORM)
+
+
+def tag_votes(column: str) -> Column:
+    """The votes of a column of tag text, in the order of ``tag_names``."""
+    return F.expr(_matches(column, _TAG_FORM, _NEXT_VOTES)).try_cast("array<bigint>")

@@ -29,9 +29,9 @@ def plain_boolean(text: Column) -> Column:
     return F.when(text.isin("True", "False"), text == "True")
 
 
-def iso_day(text: Column) -> Column:
+def iso_day(column: str) -> Column:
     """A real day written exactly yyyy-MM-dd as a date; null for anything else."""
-    return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
+    return F.expr(f"if({column} RLIKE r'{_ISO_DAY}', try_cast({column} AS date), NULL)")
 
 
 def or_zero(value: Column | str) -> Column:

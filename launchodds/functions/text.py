@@ -7,9 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def column_named(name: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks, as flags from the data may."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """A column name as an identifier, even if it holds dots or backticks, as flags from the data may."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def _alternatives(keywords: Iterable[str]) -> str:

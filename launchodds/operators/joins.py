@@ -1,29 +1,57 @@
-"""Joining on a key that may be hot."""
+"""Looking rows up by a key that may be hot, in a table that may be large."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructField
+
+from launchodds.functions.text import quoted
+from launchodds.session import BROADCAST_BYTES, shuffle_partitions
+from launchodds.sources.scratch import materialize
 
 _SALT = "_salt"
+_WORD = 8
+
+
+def _field_bytes(field: StructField) -> str:
+    name, data_type = quoted(field.name), field.dataType
+    if isinstance(data_type, NumericType | BooleanType):
+        return f"{_WORD}"
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        return f"{_WORD} * (1 + coalesce(array_size({name}), 0))"
+    return f"{_WORD} + coalesce(octet_length(string({name})), 0)"
+
+
+def _total_bytes(table: DataFrame) -> Column:
+    return F.expr(f"coalesce(sum({' + '.join(map(_field_bytes, table.schema))}), 0)")
 
 
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    basis: DataFrame | None = None,
-) -> DataFrame:
-    """Join ``lookup`` to ``rows`` so that the rows of one key spread over all shuffle partitions.
-
-    Rows are salted by a hash of the ``spread_by`` columns. A lookup row is copied only to the salts that its key
-    has among the rows: once for a rare key, to every partition for a hot one. ``how`` is any join type that
-    keeps no unmatched lookup rows. The salts in use are read from ``basis`` if given: a cheaper table of the same
-    rows.
+class Lookup:
+    """A table that is computed once, measured on the way, and then joined to other rows by its keys.
+
+    If it turned out small, it is broadcast. Otherwise the other rows are salted, so that those of one key spread
+    over all shuffle partitions, and a lookup row is copied only to the salts that its key has among them: once
+    for a rare key, to every partition for a hot one.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64(*spread_by), F.lit(salts))
-    in_use = (rows if basis is None else basis).select(*on, salt.alias(_SALT)).distinct()
-    return rows.withColumn(_SALT, salt).join(lookup.join(in_use, list(on)), [*on, _SALT], how).drop(_SALT)
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        size = Observation()
+        self.keys = list(keys)
+        self.table = materialize(table.observe(size, _total_bytes(table).alias("bytes")))
+        self.is_small = size.get["bytes"] <= BROADCAST_BYTES.of(table.sparkSession)
+
+    def join_to(
+        self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner", basis: DataFrame | None = None
+    ) -> DataFrame:
+        """``rows`` joined with the table; ``how`` is any join type that keeps no unmatched lookup rows.
+
+        The salt is a hash of the ``spread_by`` columns. The salts in use are read from ``basis`` if given: a
+        cheaper table of the same rows.
+        """
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        salt = F.pmod(F.xxhash64(*spread_by), F.lit(4 * shuffle_partitions(rows.sparkSession)))
+        in_use = (rows if basis is None else basis).select(*self.keys, salt.alias(_SALT)).distinct()
+        copies = self.table.hint("merge").join(in_use, self.keys)
+        return rows.withColumn(_SALT, salt).join(copies.hint("merge"), [*self.keys, _SALT], how).drop(_SALT)

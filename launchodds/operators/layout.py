@@ -5,8 +5,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from launchodds.session import shuffle_partitions
+
 MAX_PARTITION_ROWS = 500_000
 
+_TRIVIAL_BYTES = 2**20
+_ROW_GROUP_BYTES = 2**25
+
+
+def use_all_cores(table: DataFrame, key: str) -> DataFrame:
+    """Deal a stored table out to all cores if it has too few files, and too small ones, to occupy them.
+
+    A scan can't split a Parquet row group, so a modest catalogue would be parsed by a single core. A large table
+    is returned as it is, without a shuffle.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    size = int(str(leaves.head().stats().sizeInBytes()))
+    if not _TRIVIAL_BYTES < size < cores * _ROW_GROUP_BYTES or 2 * len(table.inputFiles()) > cores:
+        return table
+    return table.repartition(cores, key)
+
+
+def before_fan_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Spread rows that are about to multiply. Adaptive execution would merge their partitions by present size."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+
 
 def repeatable_layout(rows: DataFrame, key: Sequence[str], min_rows: int, count: int | None = None) -> DataFrame:
     """Partition and sort rows by a unique key, whatever their order or files were.

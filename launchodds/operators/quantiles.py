@@ -21,8 +21,7 @@ def value_counts(values: DataFrame, keys: Sequence[str], *aggregates: Column) ->
 
 def ranked_values(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Value counts with ``below``, the group's number of smaller values, and ``size``, its number of values."""
-    sizes = counts.groupBy(*keys).agg(F.sum("n").alias("size"))
-    return running_totals(counts, keys, [F.col("value")], {"below": F.col("n")}).join(sizes, list(keys))
+    return running_totals(counts, keys, [F.col("value")], {"below": F.col("n")}, {"size": F.col("n")})
 
 
 def quantile(share: float, value: str = "value") -> Column:

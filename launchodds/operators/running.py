@@ -1,65 +1,77 @@
 """Running totals within groups of any size.
 
 A window sends a whole group to one task, and adaptive execution can't split it. Here a sample of the rows serves
-as cut points, so a group is cut into consecutive slices in proportion to its size and small groups stay whole.
-The window runs within each slice, and the totals of the earlier slices are added on. The rows are shuffled once;
-cut points and slice totals are bounded by ``MAX_CUTS`` and broadcast. The sample only balances the work: results
-are exact whichever rows it holds.
+as cut points, so a hot group is cut into many consecutive slices while small groups stay whole. The window runs
+within each slice, and the totals of the other slices are added on. The rows are shuffled once; cut points and slice
+totals are bounded by ``MAX_CUTS`` and broadcast. The sample only balances the work: results are exact whichever
+rows it holds.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from launchodds.functions.numbers import or_zero
+from launchodds.functions.text import quoted
+from launchodds.session import UNSLICED_ROWS, shuffle_partitions
 from launchodds.sources.scratch import materialize
 
 SLICE = "_slice"
-SLICE_ROWS_SETTING = "spark.launchodds.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
-MAX_CUTS = 2**17
-_FAN_OUT = 32
+MAX_CUTS = 2**18
+
+_SLICES_PER_PARTITION = 12
+# A group with fewer cut points fills only a small part of one shuffle partition and stays whole.
+_CUTS_OF_A_HOT_GROUP = 4
+_FAN_OUT = 64
 
 
 class Slices:
-    """Cut points that divide the groups of a table into slices along an order.
+    """Cut points that divide the hot groups of a table into slices along an order.
 
-    The order must be ascending, free of nulls and unique within a group, and the table must give the same rows
-    each time it is read.
+    The order must be ascending and free of nulls, its last column must be unique within a group, and the table
+    must give the same rows each time it is read. ``cuts`` is None if no group needs slicing.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]):
         self.keys = list(keys)
-        self.position = F.struct(*[column.alias(f"by_{i}") for i, column in enumerate(order)])
         self.cuts: DataFrame | None = None
         count = rows.count()
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        if count > slice_rows:
-            stride = max(slice_rows, 2 * count // MAX_CUTS)
-            self.most_cuts = min(MAX_CUTS, 2 * (count // stride) + 8)
-            self.cuts = self._sample_cuts(rows, stride)
-
-    def _sample_cuts(self, rows: DataFrame, stride: int) -> DataFrame:
-        positions = rows.select(*self.keys, self.position.alias("_from"))
-        sample = positions.where(F.pmod(F.xxhash64("_from", *self.keys), F.lit(stride)) == 0).limit(self.most_cuts)
-        return materialize(
-            sample.withColumn("_cut", F.row_number().over(Window.partitionBy(*self.keys).orderBy("_from")))
+        if count <= UNSLICED_ROWS.of(rows.sparkSession):
+            return
+        self.position = F.struct(*[column.alias(f"by_{i}") for i, column in enumerate(order)])
+        wanted = min(MAX_CUTS // 2, _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+        # A draw on a tie-breaking id alone is made in the scan, before keys and order are computed.
+        draw = F.xxhash64(F.lit("cut"), order[-1], *(keys if len(order) == 1 else []))
+        sample = rows.where(F.pmod(draw, F.lit(math.ceil(count / wanted))) == 0)
+        group = Window.partitionBy(*keys)
+        cuts = materialize(
+            sample.select(*keys, self.position.alias("_from"))
+            .limit(MAX_CUTS)
+            .withColumns({"_cut": F.row_number().over(group.orderBy("_from")), "_cuts": F.count("*").over(group)})
+            .where(F.col("_cuts") >= _CUTS_OF_A_HOT_GROUP)
         )
+        if most_cuts := cuts.agg(F.max("_cuts")).first()[0]:
+            self.cuts, self.levels = cuts, math.ceil(math.log(most_cuts + 1, _FAN_OUT))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``, the number of the group's cut points at or before each row.
 
-        The search narrows by a factor of 32 with each join, so no row meets all cut points of a hot group.
+        The search narrows by a factor of 64 with each join, so no row meets all cut points of a hot group.
         """
         rows = rows.withColumn(SLICE, F.lit(0))
-        if self.cuts is None:
-            return rows
-        for level in reversed(range(math.ceil(math.log(self.most_cuts + 1, _FAN_OUT)))):
-            rows = self._narrow(rows, _FAN_OUT**level)
+        if self.cuts is not None:
+            for level in reversed(range(self.levels)):
+                rows = self._narrow(rows, _FAN_OUT**level)
         return rows
 
+    def totals(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+        """The sums of the values in each slice of the hot groups."""
+        hot = rows.join(F.broadcast(self.cuts.where("_cut = 1").select(*self.keys)), self.keys, "left_semi")
+        sums = [F.sum(value).alias(name) for name, value in values.items()]
+        return self.assign(hot).groupBy(*self.keys, SLICE).agg(*sums)
+
     def _narrow(self, rows: DataFrame, step: int) -> DataFrame:
         cut = F.col("_cut")
         ranges = self.cuts.select(
@@ -79,37 +91,54 @@ class Slices:
         return found.withColumn(SLICE, F.coalesce("_cut", SLICE)).drop(*ranges.columns)
 
 
-def running_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    totals: Mapping[str, Column],
-    basis: DataFrame | None = None,
-) -> DataFrame:
-    """Add a column for each of ``totals``: its sum over the group's earlier rows, 0 for the first.
+class RunningTotals:
+    """Sums of ``before`` over each row's predecessors in its group, and of ``overall`` over the whole group.
 
-    ``F.lit(1)`` thus gives a rank from 0. Cut points and slice totals take narrow passes of their own, which read
-    ``basis`` if given: a cheaper table of the same rows.
+    ``F.lit(1)`` thus gives a rank from 0, or the group's size. Cut points and slice totals take narrow passes over
+    ``basis``; the sums can then be added to any table of the same rows, however wide and costly.
     """
-    basis = rows if basis is None else basis
-    slices = Slices(basis, keys, order)
-    earlier_rows = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    result = slices.assign(rows).withColumns(
-        {name: or_zero(F.sum(value).over(earlier_rows)) for name, value in totals.items()}
-    )
-    if slices.cuts is not None:
-        carried = _earlier_slices(basis, slices, totals)
-        result = result.join(F.broadcast(carried), [*keys, SLICE], "left").withColumns(
-            {name: F.col(name) + or_zero(f"_carried_{name}") for name in totals}
+
+    def __init__(
+        self,
+        basis: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column],
+        before: Mapping[str, Column],
+        overall: Mapping[str, Column] | None = None,
+    ):
+        self.keys, self.order, self.before = list(keys), order, before
+        self.values = {**before, **(overall or {})}
+        self.slices = Slices(basis, keys, order)
+        self.carried: DataFrame | None = None
+        if self.slices.cuts is not None:
+            across = Window.partitionBy(*keys).orderBy(SLICE)
+            sums = [F.sum(name).over(self._frame(name, across)).alias(f"_{name}") for name in self.values]
+            self.carried = materialize(self.slices.totals(basis, self.values).select(*keys, SLICE, *sums))
+
+    def _frame(self, name: str, window: WindowSpec) -> WindowSpec:
+        return window.rowsBetween(Window.unboundedPreceding, -1 if name in self.before else Window.unboundedFollowing)
+
+    def _with_other_slices(self, name: str) -> Column:
+        return F.col(name) + or_zero(f"_{name}") if name in self.before else F.coalesce(f"_{name}", name)
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """The rows with a column for each sum."""
+        within = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
+        result = self.slices.assign(rows).withColumns(
+            {name: or_zero(F.sum(value).over(self._frame(name, within))) for name, value in self.values.items()}
         )
-    return result.select(*rows.columns, *totals)
+        if self.carried is not None:
+            result = result.join(F.broadcast(self.carried), [*self.keys, SLICE], "left")
+            result = result.withColumns({name: self._with_other_slices(name) for name in self.values})
+        return result.selectExpr(*map(quoted, rows.columns), *self.values)
 
 
-def _earlier_slices(rows: DataFrame, slices: Slices, totals: Mapping[str, Column]) -> DataFrame:
-    """For each slice of a group that has cut points, the totals of the slices before it."""
-    keys = slices.keys
-    cut_groups = rows.join(F.broadcast(slices.cuts.where("_cut = 1").select(*keys)), keys, "left_semi")
-    sums = slices.assign(cut_groups).groupBy(*keys, SLICE).agg(*[F.sum(v).alias(n) for n, v in totals.items()])
-    earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = [F.sum(name).over(earlier).alias(f"_carried_{name}") for name in totals]
-    return materialize(sums.select(*keys, SLICE, *carried))
+def running_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    before: Mapping[str, Column],
+    overall: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add ``RunningTotals`` to rows that are cheap to read again."""
+    return RunningTotals(rows, keys, order, before, overall).add_to(rows)

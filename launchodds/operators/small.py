@@ -1,17 +1,15 @@
-"""Small tables. Whatever is collected or broadcast passes through here and has its size checked."""
+"""Small tables. What is collected passes through here and has its size checked."""
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from launchodds.errors import TooLargeError
 
 MAX_ROWS = 100_000
-MAX_BROADCAST_ROWS = 1_000_000
 
 
 def _refuse_beyond(limit: int, count: int, table: DataFrame) -> None:
@@ -43,8 +41,3 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a materialized table of narrow rows for broadcast if it has few; else it is joined by shuffle."""
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table

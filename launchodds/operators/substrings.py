@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchodds.operators.joins import salted_join
+from launchodds.operators.joins import Lookup
 
 
 def best_containing(texts: DataFrame, phrases: DataFrame, shortest: int) -> DataFrame:
@@ -14,21 +14,20 @@ def best_containing(texts: DataFrame, phrases: DataFrame, shortest: int) -> Data
     whole pieces are then compared with whole phrases. A text thus gives at most as many pieces as it has
     substrings, however many phrases start alike.
     """
-    phrases = phrases.select("phrase").where(F.length("phrase") >= shortest).distinct()
-    openings = phrases.groupBy(F.substring("phrase", 1, shortest).alias("opening")).agg(
+    wanted = Lookup(phrases.select("phrase").where(F.length("phrase") >= shortest).distinct(), ["phrase"])
+    openings = wanted.table.groupBy(F.substring("phrase", 1, shortest).alias("opening")).agg(
         F.collect_set(F.length("phrase")).alias("lengths")
     )
-    text, start, length = F.col("text"), F.col("start"), F.col("length")
     starts = (
-        texts.where(F.length(text) >= shortest)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length(text) - shortest + 1)))
-        .withColumn("opening", text.substr(start, F.lit(shortest)))
+        texts.where(F.length("text") >= shortest)
+        .selectExpr("*", f"explode(sequence(1, length(text) - {shortest - 1})) AS start")
+        .selectExpr("*", f"substring(text, start, {shortest}) AS opening")
     )
     pieces = (
-        salted_join(starts, openings, ["opening"], spread_by=["text"])
-        .withColumn("length", F.explode("lengths"))
-        .where(start + length - 1 <= F.length(text))
-        .groupBy(text.substr(start, length).alias("phrase"))
-        .agg(F.min("rank").alias("rank"))
+        Lookup(openings, ["opening"])
+        .join_to(starts, spread_by=["text"])
+        .selectExpr("text", "rank", "start", "explode(lengths) AS length")
+        .where("start + length - 1 <= length(text)")
+        .selectExpr("substring(text, start, length) AS phrase", "rank")
     )
-    return pieces.join(phrases, "phrase", "left_semi")
+    return wanted.join_to(pieces, ["rank"], "left_semi").groupBy("phrase").agg(F.min("rank").alias("rank"))

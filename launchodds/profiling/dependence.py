@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchodds.features.table import POST_LAUNCH
+from launchodds.features.listing import POST_LAUNCH
 from launchodds.functions.conditions import first_that_holds, holds
 from launchodds.operators.moments import column_correlations
 from launchodds.operators.reshape import with_empty_groups

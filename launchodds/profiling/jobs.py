@@ -1,12 +1,13 @@
 """The profiling jobs. Each reads the tables of ``data_dir``; those that write take an ``output_dir``."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchodds.catalog.labels import positive_ratio, review_total
-from launchodds.features.table import POST_LAUNCH, engineer, game_features
+from launchodds.features.listing import POST_LAUNCH
+from launchodds.features.table import engineer, game_features
 from launchodds.features.vocabulary import GENRES_ONLY
 from launchodds.profiling import dependence, distributions, outliers, rates
 from launchodds.profiling.report import publish_profiles
@@ -15,7 +16,7 @@ from launchodds.sources.output import Output
 from launchodds.sources.tables import read_games
 
 
-def _features(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
+def _features(spark: SparkSession, data_dir: str, names: Iterable[str]) -> DataFrame:
     return game_features(read_games(spark, data_dir), names)
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchodds.catalog.labels import class_balance
-from launchodds.features.table import POST_LAUNCH, game_features
+from launchodds.features.listing import POST_LAUNCH
+from launchodds.features.table import game_features
 from launchodds.features.vocabulary import Vocabulary, coverage
 from launchodds.functions.numbers import or_zero
 from launchodds.profiling import dependence, distributions, outliers, rates

@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from launchodds.catalog.labels import review_total, with_success
-from launchodds.features import listing
+from launchodds.catalog.labels import review_total
+from launchodds.features.table import game_features
 from launchodds.operators.layout import repeatable_layout
 from launchodds.operators.small import pin
 from launchodds.session import SEED, in_parallel
@@ -24,13 +24,13 @@ def _log_size(value: Column) -> Column:
 def market_points(games: DataFrame) -> DataFrame:
     """Each game's standardised position on the four axes."""
     raw = materialize(
-        with_success(games).select(
+        game_features(games, ["price", "peak_ccu", "tag_count"], total=review_total()).select(
             "appid",
             "success",
-            _log_size(listing.price_columns()["price"]).alias("price"),
-            _log_size(review_total()).alias("reviews"),
+            _log_size(F.col("price")).alias("price"),
+            _log_size(F.col("total")).alias("reviews"),
             _log_size(F.col("peak_ccu")).alias("players"),
-            F.size(listing.entries("tags")).cast("double").alias("tags"),
+            F.col("tag_count").cast("double").alias("tags"),
         )
     )
     moments = raw.agg(
@@ -50,7 +50,9 @@ def _best_clustering(points: DataFrame, segments: int, restarts: int, seed: int)
     weighted = distinct.select(array_to_vector(F.array(*AXES)).alias("features"), "count").persist()
 
     def run(attempt: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="count", initSteps=4, maxIter=300, tol=1e-3, seed=seed + attempt).fit(weighted)
+        # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+        kmeans = KMeans(k=segments, weightCol="count", solver="row", initSteps=4, maxIter=300, tol=2e-3)
+        return kmeans.setSeed(seed + attempt).fit(weighted)
 
     try:
         models = in_parallel(points.sparkSession, [partial(run, attempt) for attempt in range(restarts)])

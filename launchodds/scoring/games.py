@@ -1,13 +1,14 @@
 """Scoring the catalogue with a model that may stem from an older one."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchodds.catalog.labels import BASE_RATE
 from launchodds.features.table import PLAIN_FEATURES, engineer, flag_of_column
 from launchodds.features.vocabulary import all_flags
+from launchodds.functions.constants import texts
 from launchodds.operators.quantiles import medians
-from launchodds.operators.reshape import with_empty_groups
+from launchodds.operators.reshape import indicators, with_empty_groups
 from launchodds.scoring.model import BANDS, Model
 from launchodds.sources.scratch import materialize
 
@@ -18,12 +19,13 @@ def encode_for(model: Model, games: DataFrame, *also: str) -> DataFrame:
     Flags go by name, so they are set even if their entry has dropped out of today's vocabularies.
     """
     plain = [name for name in model.features if name in PLAIN_FEATURES]
-    rows = engineer(games, [*plain, *also], sizes={}, named_flags=all_flags()).rows
-
-    def value(name: str) -> Column:
-        return (F.col(name) if name in plain else F.array_contains("named_flags", flag_of_column(name))).cast("double")
-
-    return rows.select("appid", "success", *also, F.array(*map(value, model.features)).alias("features"))
+    flags = [name for name in model.features if name not in PLAIN_FEATURES]
+    known = list(map(flag_of_column, flags))
+    features = engineer(games, [*plain, *also], sizes={}, named=F.array_intersect(texts(known), all_flags()))
+    rows, tests = indicators(features.rows, "named", known)
+    value_of = dict(zip(flags, tests, strict=True))
+    values = ", ".join(f"double({value_of.get(name, name)})" for name in model.features)
+    return rows.selectExpr("appid", "success", *also, f"array({values}) AS features")
 
 
 def band_outcomes(model: Model, games: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchodds.catalog.labels import BASE_RATE
-from launchodds.features.listing import PLATFORMS, platform_count, price_tier
-from launchodds.functions.conditions import as_flag, first_that_holds
+from launchodds.features.listing import PLATFORMS, PLATFORM_COUNT, PRICE_TIER
+from launchodds.functions.conditions import first_that_holds
+from launchodds.functions.constants import doubles, name_at, texts
 from launchodds.functions.numbers import comparable
-from launchodds.operators.reshape import name_at
 from launchodds.scoring.model import Model
 
 # The form's numeric fields with their lowest and highest allowed values, and the genres that it offers.
@@ -31,6 +31,19 @@ LIMITS = {
 }
 GENRE_CHOICES = ["action", "adventure", "casual", "indie", "rpg", "simulation", "strategy", "sports", "racing"]
 
+# The features that follow from the form, in SQL; null where the field behind one was left out.
+STATED_FEATURES = {
+    **{field: field for field in (*LIMITS, *PLATFORMS)},
+    **{f"genre_{genre}": f"array_position(selected_genres, '{genre}') > 0" for genre in GENRE_CHOICES},
+    "language_count": "supported_language_count",
+    "audio_language_count": "full_audio_language_count",
+    "is_free": "price = 0",
+    "price_tier": PRICE_TIER,
+    "has_achievements": "achievements > 0",
+    "has_tags": "tag_count > 0",
+    "platform_count": PLATFORM_COUNT,
+}
+
 
 def offences() -> Column:
     """An array of a request's fields that break the form's limits, each with its problem."""
@@ -38,34 +51,17 @@ def offences() -> Column:
         field: first_that_holds({"too_low": F.col(field) < lowest, "too_high": F.col(field) > highest})
         for field, (lowest, highest) in LIMITS.items()
     }
-    unknown_genres = F.array_except("selected_genres", F.lit(GENRE_CHOICES))
+    unknown_genres = F.array_except("selected_genres", texts(GENRE_CHOICES))
     problems["selected_genres"] = F.when(F.size(unknown_genres) > 0, "unknown_choice")
     checks = [F.struct(F.lit(field).alias("field"), problem.alias("problem")) for field, problem in problems.items()]
     return F.filter(F.array(*checks), lambda check: check["problem"].isNotNull())
 
 
-def _stated_features() -> dict[str, Column]:
-    """The features that follow from the form; null where the field behind one was left out."""
-    price, genres = F.col("price"), F.col("selected_genres")
-    return {
-        **{field: F.col(field) for field in (*LIMITS, *PLATFORMS)},
-        **{f"genre_{name}": F.when(genres.isNotNull(), as_flag(F.array_contains(genres, name))) for name in GENRE_CHOICES},
-        "language_count": F.col("supported_language_count"),
-        "audio_language_count": F.col("full_audio_language_count"),
-        "is_free": price == 0,
-        "price_tier": price_tier(price),
-        "has_achievements": F.col("achievements") > 0,
-        "has_tags": F.col("tag_count") > 0,
-        "platform_count": platform_count(),
-    }
-
-
 def complete(requests: DataFrame, defaults: Mapping[str, float]) -> DataFrame:
     """Add ``features``, in the order of ``defaults``, and ``stated``: the same with nulls for the defaults."""
-    known = _stated_features()
-    stated = F.array(*[known.get(name, F.lit(None)).cast("double") for name in defaults])
-    features = F.zip_with("stated", F.lit(list(defaults.values())), lambda value, default: F.coalesce(value, default))
-    return requests.withColumn("stated", stated).withColumn("features", features)
+    stated = ", ".join(f"double({STATED_FEATURES.get(name, 'NULL')})" for name in defaults)
+    features = F.zip_with("stated", doubles(defaults.values()), lambda value, default: F.coalesce(value, default))
+    return requests.withColumn("stated", F.expr(f"array({stated})")).withColumn("features", features)
 
 
 def input_values(requests: DataFrame, defaults: Mapping[str, float]) -> DataFrame:

@@ -5,6 +5,11 @@ from typing import NamedTuple
 import numpy as np
 
 
+def _gather(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """``values[positions]`` without the check of bounds, which would take half of the time."""
+    return values.take(positions, mode="clip")
+
+
 class Tree(NamedTuple):
     """Node 0 is the root. A value below a split's threshold leads to ``left``, any other to ``left + 1``.
 
@@ -28,12 +33,13 @@ class Tree(NamedTuple):
         cells, row_starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
         node = np.zeros(len(matrix), np.intp)
         for _ in range(self.depth):
-            node = self.left.take(node) + (cells.take(row_starts + self.feature.take(node)) >= self.threshold.take(node))
+            values = _gather(cells, row_starts + _gather(self.feature, node))
+            node = _gather(self.left, node) + (values >= _gather(self.threshold, node))
         return node
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         """The leaf value of each row."""
-        return self.value.take(self.leaves(matrix))
+        return _gather(self.value, self.leaves(matrix))
 
     def children(self, node: int) -> list[tuple[int, float]]:
         """A split's left and right child, each with its share of the training weight."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +12,24 @@ T = TypeVar("T")
 
 SEED = 42
 
+
+@dataclass(frozen=True)
+class Limit:
+    """A size at which an operator changes its strategy. A session setting of that name overrides the default."""
+
+    setting: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The limit in this session."""
+        return int(spark.conf.get(self.setting, str(self.default)))
+
+
+# Tables up to this many rows are windowed without looking for hot groups.
+UNSLICED_ROWS = Limit("spark.launchodds.unslicedRows", 100_000)
+# Lookup tables up to this measured size are broadcast.
+BROADCAST_BYTES = Limit("spark.launchodds.broadcastBytes", 32 * 2**20)
+
 # No result depends on these; they suit the jobs' many short passes and long-lived streaming state.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -18,6 +37,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Estimates ignore exploded rows, so Spark may broadcast only what it has measured.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,6 +55,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions with which a shuffle starts."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchodds.errors import MissingInputError
+from launchodds.operators.joins import Lookup
 from launchodds.operators.reshape import latest_rows
 from launchodds.operators.small import literal_table
 from launchodds.sources import storage
@@ -70,9 +71,9 @@ class BatchTable:
     def current(self, key: str, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """Each key's row from the latest batch that has one: for tables whose batches hold changed rows.
 
-        With ``among``, only that table's keys are resolved.
+        With ``among``, a table of distinct keys, only these are resolved.
         """
         rows = self._numbered(self.batches(before))
         if among is not None:
-            rows = rows.join(among.select(key), key, "left_semi")
+            rows = Lookup(among.select(key), [key]).join_to(rows, ["batch"], "left_semi")
         return latest_rows(rows, key, [F.col("batch")]).drop("batch")

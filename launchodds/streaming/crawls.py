@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from launchodds.catalog.labels import success
 from launchodds.catalog.upsert import as_uncrawled, deciding_crawls, supersedes
 from launchodds.features.listing import entries
+from launchodds.operators.joins import Lookup
 from launchodds.operators.running import SLICE, Slices
-from launchodds.operators.small import broadcast_if_small
 from launchodds.sources.scratch import materialize
 from launchodds.streaming.base import START, StreamJob, add_to_sums
 
@@ -68,8 +68,8 @@ class LabelChanges(StreamJob):
         touched = rows.groupBy("appid").agg(F.min(F.struct(*_POSITION)).alias("earliest"))
         known = self.histories.current("appid", before=batch, among=touched).join(touched, "appid")
         known = materialize(known.withColumn("is_late", F.col("earliest") <= F.struct(*_POSITION)).drop("earliest"))
-        disturbed = broadcast_if_small(known.where("is_late").select("appid"))
-        earlier = self.log.read(self.log.batches(before=batch)).join(disturbed, "appid", "left_semi")
+        disturbed = Lookup(known.where("is_late").select("appid"), ["appid"])
+        earlier = disturbed.join_to(self.log.read(self.log.batches(before=batch)), ["update_id"], "left_semi")
         crawls = rows.unionByName(earlier).distinct()
         singles = crawls.selectExpr(
             "appid", *_POSITION, "1L crawls", "success first_success", "success last_success", "0L gains", "0L losses"
