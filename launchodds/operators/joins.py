@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructField
 
@@ -23,12 +23,12 @@ def _field_bytes(field: StructField) -> str:
     return f"{_WORD} + coalesce(octet_length(string({name})), 0)"
 
 
-def _total_bytes(table: DataFrame) -> Column:
-    return F.expr(f"coalesce(sum({' + '.join(map(_field_bytes, table.schema))}), 0)")
+def _total_bytes(table: DataFrame) -> int:
+    return table.selectExpr(f"sum({' + '.join(map(_field_bytes, table.schema))})").first()[0] or 0
 
 
 class Lookup:
-    """A table that is computed once, measured on the way, and then joined to other rows by its keys.
+    """A table that is computed once, measured, and then joined to other rows by its keys.
 
     If it turned out small, it is broadcast. Otherwise the other rows are salted, so that those of one key spread
     over all shuffle partitions, and a lookup row is copied only to the salts that its key has among them: once
@@ -36,10 +36,9 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        size = Observation()
         self.keys = list(keys)
-        self.table = materialize(table.observe(size, _total_bytes(table).alias("bytes")))
-        self.is_small = size.get["bytes"] <= BROADCAST_BYTES.of(table.sparkSession)
+        self.table = materialize(table)
+        self.is_small = _total_bytes(self.table) <= BROADCAST_BYTES.of(table.sparkSession)
 
     def join_to(
         self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner", basis: DataFrame | None = None

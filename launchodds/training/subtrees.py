@@ -1,0 +1,67 @@
+"""The lower levels of a forest's trees within one region, grown on the region's rows inside a Spark task."""
+
+import math
+from itertools import pairwise
+
+import numpy as np
+
+
+def impurity(failed: np.ndarray, succeeded: np.ndarray) -> np.ndarray:
+    """The Gini impurity of nodes with these class weights, times their weight."""
+    return 2 * failed * succeeded / np.maximum(failed + succeeded, 1e-30)
+
+
+def _best_splits(histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From class weights by bin, class, node and offered feature: each node's choice, last left bin and gain.
+
+    The gain is minus infinity where no offered feature varies.
+    """
+    for lower, upper in pairwise(histograms):
+        upper += lower
+    left, total = histograms.swapaxes(0, 1), histograms[-1][:, None]
+    right = total - left
+    remaining = np.where(left.any(axis=0) & right.any(axis=0), impurity(*left) + impurity(*right), np.inf)
+    nodes, choice = np.arange(remaining.shape[1]), remaining.min(axis=0).argmin(axis=1)
+    chosen = remaining[:, nodes, choice]
+    return choice, chosen.argmin(axis=0), impurity(*total)[0, :, 0] - chosen.min(axis=0)
+
+
+def grow_and_vote(
+    bins: np.ndarray, label: np.ndarray, weight: np.ndarray, trees: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Grow bootstrap trees until their leaves are pure, all together and level by level.
+
+    Rows of weight 0 only travel down the trees, which are never stored. Returns the sum of the successful shares
+    of the leaves that each such row reached, and the impurity that each tree removed with each feature.
+    """
+    width, features = int(bins.max()) + 1, bins.shape[1]
+    offer = max(1, math.isqrt(features))
+    drawn = random.poisson(size=(trees, len(label))) * weight
+    drawn[~drawn.any(axis=1)] = weight
+    node, row = np.concatenate([np.nonzero(drawn), np.nonzero(np.broadcast_to(weight == 0, drawn.shape))], axis=1)
+    amount, tree, failures = drawn[node, row], np.arange(trees), np.zeros(trees, int)
+    votes, removed = np.zeros(len(label)), np.zeros((trees, features))
+    while True:
+        totals = np.bincount(2 * node + label[row], amount, 2 * len(tree)).reshape(-1, 2)
+        # A node whose offered features are all constant draws again, until its rows are as good as surely equal.
+        is_open = totals.all(axis=1) & (failures * offer < 4 * features)
+        goes_on = is_open[node]
+        arrived = np.flatnonzero(~goes_on & (amount == 0))
+        np.add.at(votes, row[arrived], totals[node[arrived], 1] / totals[node[arrived]].sum(axis=1))
+        if not is_open.any():
+            return votes[weight == 0], removed
+        node, row, amount = (np.cumsum(is_open) - 1)[node[goes_on]], row[goes_on], amount[goes_on]
+        tree, failures = tree[is_open], failures[is_open]
+
+        offered = random.random((len(tree), features), np.float32).argpartition(offer - 1)[:, :offer].copy()
+        bagged = slice(np.count_nonzero(amount))
+        values = bins.take(offered.take(node[bagged], axis=0) + features * row[bagged, None])
+        first_cell = (label[row[bagged]] * len(tree) + node[bagged]) * offer
+        cells = values * np.intp(2 * offered.size) + first_cell[:, None] + np.arange(offer)
+        histograms = np.bincount(cells.ravel(), amount[bagged].repeat(offer), width * 2 * offered.size)
+        choice, last_left, gain = _best_splits(histograms.astype(np.float32).reshape(width, 2, *offered.shape))
+
+        feature, splits = offered[np.arange(len(tree)), choice], np.isfinite(gain)
+        np.add.at(removed, (tree, feature), np.maximum(gain, 0))
+        node = 2 * node + (bins.take(features * row + feature[node]) > np.where(splits, last_left, width)[node])
+        tree, failures = tree.repeat(2), np.where(splits, 0, failures + 1).repeat(2)
