@@ -10,7 +10,14 @@ from launchodds.functions.conditions import all_that_hold, bin_by_upper_edge, fi
 from launchodds.functions.text import price_text
 from launchodds.operators.reshape import latest_rows
 
-STOCK_FEATURES = ("price", "developer_historical_success", "platform_count", "release_year", "language_count", "tag_count")
+STOCK_FEATURES = (
+    "price",
+    "developer_historical_success",
+    "platform_count",
+    "release_year",
+    "language_count",
+    "tag_count",
+)
 SHEET_FEATURES = (
     "name",
     "release_year",

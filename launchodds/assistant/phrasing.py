@@ -21,20 +21,16 @@ def _sentence() -> Column:
     """The sentence for one block of one question, from its ``best`` and ``worst`` item."""
     block, item, caption = F.col("block"), F.col("best.item"), F.lower(block_caption())
     games, successes, rate = count_text("best.games"), count_text("best.successes"), percent_text(F.col("best.rate"))
-    found_none = F.col("best.successes") == 0
+    lowest, found_none, say = percent_text(F.col("worst.rate")), F.col("best.successes") == 0, F.format_string
+    spread = say("By %s, the success rate runs from %s (%s) up to %s (%s).", caption, lowest, "worst.item", rate, item)
     return (
-        F.when(block == "overall", F.format_string("Of all %s games, %s succeeded, or %s.", games, successes, rate))
-        .when((block == "game_lookup") & found_none, F.format_string("%s doesn't count as a success so far.", item))
-        .when(block == "game_lookup", F.format_string("%s counts as a success.", item))
-        .when((block == "top_n") & found_none, F.format_string("%s games fit, but no successful one.", games))
-        .when(block == "top_n", F.format_string("%s games fit, and %s of them succeeded%s.", games, successes, "led_by"))
-        .when(F.col("items") == 1, F.format_string("For the %s %s, %s of %s games succeeded.", caption, item, rate, games))
-        .otherwise(
-            F.format_string(
-                "By %s, the success rate runs from %s (%s) up to %s (%s).",
-                *[caption, percent_text(F.col("worst.rate")), "worst.item", rate, item],
-            )
-        )
+        F.when(block == "overall", say("Of all %s games, %s succeeded, or %s.", games, successes, rate))
+        .when((block == "game_lookup") & found_none, say("%s doesn't count as a success so far.", item))
+        .when(block == "game_lookup", say("%s counts as a success.", item))
+        .when((block == "top_n") & found_none, say("%s games fit, but no successful one.", games))
+        .when(block == "top_n", say("%s games fit, and %s of them succeeded%s.", games, successes, "led_by"))
+        .when(F.col("items") == 1, say("For the %s %s, %s of %s games succeeded.", caption, item, rate, games))
+        .otherwise(spread)
     )
 
 

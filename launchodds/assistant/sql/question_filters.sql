@@ -1,7 +1,8 @@
 -- uses: top_vocabularies
 WITH keywords(pattern, flag) AS (
     SELECT word, 'genre_' || replace(word, ' ', '_')
-    FROM unnest(['action', 'adventure', 'casual', 'indie', 'rpg', 'simulation', 'strategy', 'sports', 'racing', 'horror',
+    FROM unnest(['action', 'adventure', 'casual', 'indie', 'rpg', 'simulation', 'strategy', 'sports', 'racing',
+        'horror',
                  'early access', 'free to play', 'free_to_play', 'massively multiplayer']) AS words(word)
     UNION ALL VALUES ('freetoplay', 'genre_free_to_play'), ('mmo', 'genre_massively_multiplayer')
 )

@@ -80,7 +80,8 @@ def success_rates(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
 def class_balance(games: DataFrame) -> DataFrame:
     """One row: the sizes of the two classes, and the weights under which they count the same."""
-    everyone, successful, unsuccessful = F.count("*"), F.count_if(F.col("success") == 1), F.count_if(F.col("success") == 0)
+    everyone, successful = F.count("*"), F.count_if(F.col("success") == 1)
+    unsuccessful = everyone - successful
     return with_success(games).agg(
         everyone.alias("games"),
         successful.alias("successful"),

@@ -76,18 +76,18 @@ class CatalogStore:
 
     def compact(self) -> None:
         """Write a snapshot that contains all merges so far."""
-        merged = self.crawls.batches()
-        if merged:
-            self.snapshots.write(merged[-1], self._versions())
+        latest = self.crawls.latest()
+        if latest is not None:
+            self.snapshots.write(latest, self._versions())
 
     def read(self) -> DataFrame:
         """The current labelled catalogue, with each game's deciding ``update_id``, null if it has none."""
         return self._versions().where("listed").drop("listed")
 
     def _versions(self) -> DataFrame:
-        snapshots = self.snapshots.batches()
-        if not snapshots:
+        through = self.snapshots.latest()
+        if through is None:
             raise MissingInputError(f"No catalogue has been stored at {self.snapshots.folder}.")
-        versions = self.snapshots.read(snapshots[-1:])
-        pending = [batch for batch in self.crawls.batches() if batch > snapshots[-1]]
-        return label(merge_crawls(versions, self.crawls.read(pending))) if pending else versions
+        versions = self.snapshots.rows_of([through]).drop("batch")
+        pending = self.crawls.batches(after=through)
+        return label(merge_crawls(versions, self.crawls.rows_of(pending))) if pending else versions

@@ -42,8 +42,9 @@ def genre_rates(dashboard: Dashboard, min_games: int = 100, shown: int = 12) ->
         .where(~is_whole & (F.col("games") >= min_games))
         .withColumn("place", F.row_number().over(same_filter.orderBy(rate.desc(), "item")))
         .where(F.col("place") <= shown)
+        .select(*FILTER, F.col("item").alias("flag"), "games", rate, "place", "above_average")
     )
-    return dashboard.for_each_view(best.select(*FILTER, F.col("item").alias("flag"), "games", rate, "place", "above_average"))
+    return dashboard.for_each_view(best)
 
 
 def year_trend(dashboard: Dashboard, min_games: int = 50) -> DataFrame:
@@ -64,10 +65,11 @@ def price_histogram(dashboard: Dashboard, bins: int = 39, top_price: float = 100
     price = F.col("price")
     position = F.least(F.floor(bins * price / top_price), F.lit(bins - 1)).cast("int")
     outcomes = F.struct(F.col("successes").alias("successful"), F.expr("games - successes").alias("unsuccessful"))
+    by_bin = F.map_from_entries(F.collect_list(F.struct("item", outcomes)))
     histograms = (
         dashboard.totals(position, where=(price > 0) & (price <= top_price))
         .groupBy(*FILTER)
-        .agg(F.sum("games").alias("games"), F.map_from_entries(F.collect_list(F.struct("item", outcomes))).alias("bins"))
+        .agg(F.sum("games").alias("games"), by_bin.alias("bins"))
         .where(F.col("games") > too_few)
     )
     every_bin = dashboard.for_each_view(histograms).withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))

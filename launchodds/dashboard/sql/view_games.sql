@@ -7,7 +7,8 @@ WITH views AS (
 ), described AS (
     SELECT appid, success, release_year, price, tag_count, coalesce(genres, []) AS genres
     FROM feature_table
-    LEFT JOIN (SELECT appid, list(flag) AS genres FROM vocabulary_flags WHERE field = 'genres' GROUP BY appid) USING (appid)
+    LEFT JOIN (SELECT appid, list(flag) AS genres FROM vocabulary_flags WHERE field = 'genres' GROUP BY appid)
+        USING (appid)
 )
 SELECT view_id, described.*
 FROM views

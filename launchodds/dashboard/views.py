@@ -34,7 +34,8 @@ def _normalized(views: DataFrame, genre_flags: list[str]) -> DataFrame:
         return F.when(F.col(name).isin(*known), F.col(name)).otherwise("all").alias(name)
 
     labels = F.coalesce(F.array_compact("selected_genres"), F.array())
-    flags = F.transform(labels, lambda label: F.concat(F.lit(PREFIXES["genres"]), F.translate(F.lower(label), " ", "_")))
+    prefix = F.lit(PREFIXES["genres"])
+    flags = F.transform(labels, lambda label: F.concat(prefix, F.translate(F.lower(label), " ", "_")))
     return views.withColumn("flags", flags).select(
         "view_id",
         F.coalesce("year_from", F.lit(DEFAULT_YEAR_FROM)).alias("year_from"),
@@ -81,7 +82,7 @@ class Dashboard:
         own_subsets = F.when(F.col("any_genre"), F.array(F.lit(0))).otherwise(F.array_remove(subsets("genres"), 0))
         filters = before_fan_out(self.views.select(*FILTER).distinct(), FILTER)
         terms = materialize(filters.withColumn("subset", F.explode(own_subsets)))
-        cells = self._cells(by, where, Lookup(terms.select("subset").distinct(), ["subset"]))
+        cells = self._cells(by, where, wanted=terms.select("subset").distinct())
 
         sign = F.when((F.col("subset") == 0) | (F.bit_count("subset") % 2 == 1), 1).otherwise(-1)
         games, is_paid = sign * F.col("games"), F.col("band") != "free"
@@ -98,8 +99,8 @@ class Dashboard:
             )
         )
 
-    def _cells(self, by: Column, where: Column | None, wanted: Lookup) -> DataFrame:
-        """For each wanted genre subset, the totals of the games that have all of it."""
+    def _cells(self, by: Column, where: Column | None, wanted: DataFrame) -> DataFrame:
+        """For each wanted genre subset, of which 15 genres have 32,768, the totals of the games with all of it."""
         games = self.games if where is None else self.games.where(where)
         described = games.select(
             F.col("release_year").alias("year"),
@@ -111,8 +112,13 @@ class Dashboard:
         )
         keys = ["year", "band", "success", "item"]
         exact = described.groupBy(*keys, "held").agg(F.count("*").alias("games"), F.sum("price").alias("prices"))
-        within = wanted.join_to(exact.withColumn("subset", F.explode(subsets("held"))), [*keys, "held"], "left_semi")
-        return within.groupBy(*keys, "subset").agg(F.sum("games").alias("games"), F.sum("prices").alias("prices"))
+        return (
+            before_fan_out(exact, keys)
+            .withColumn("subset", F.explode(subsets("held")))
+            .join(F.broadcast(wanted), "subset", "left_semi")
+            .groupBy(*keys, "subset")
+            .agg(F.sum("games").alias("games"), F.sum("prices").alias("prices"))
+        )
 
     def for_each_view(self, figures: DataFrame, how: str = "inner") -> DataFrame:
         """Hand figures that were computed for the distinct filters to the views that have them."""

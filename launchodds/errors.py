@@ -15,3 +15,7 @@ class MissingColumnError(InputError):
 
 class TooLargeError(InputError):
     """A table that must be small, such as a model or a report table, exceeds its bound."""
+
+
+class ForeignOutputError(InputError):
+    """A result would replace a file or folder that no job of this library wrote."""

@@ -13,5 +13,6 @@ WITH tuned AS (
 )
 SELECT run_id, if(trees IS NULL, 'default', 'tuned') AS source, coalesce(trees, 300) AS n_estimators,
        coalesce(depth, 6) AS max_depth, coalesce(rate, 0.1) AS learning_rate, best_roc_auc, baseline_roc_auc,
-       best_roc_auc - baseline_roc_auc AS improvement, 100 * improvement / nullif(baseline_roc_auc, 0) AS improvement_pct
+       best_roc_auc - baseline_roc_auc AS improvement, 100 * improvement / nullif(baseline_roc_auc, 0)
+           AS improvement_pct
 FROM (SELECT DISTINCT run_id FROM metric_files) LEFT JOIN tuned USING (run_id) LEFT JOIN untuned USING (run_id)

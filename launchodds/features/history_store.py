@@ -24,16 +24,16 @@ class HistoryStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = BatchTable(spark, folder)
+        self.table = BatchTable(spark, folder, key="appid")
 
     def create(self, games: DataFrame) -> None:
         """Store the histories of a catalogue, unless there are some."""
-        if not self.table.has(0):
+        if self.table.latest() is None:
             self.table.write(0, with_histories(releases(games)).withColumn("change", F.lit("added")))
 
     def read(self) -> DataFrame:
         """The current facts and history of every game."""
-        return self.table.current("appid").where(~F.col("change").eqNullSafe("removed")).drop("change")
+        return self.table.read().where(~F.col("change").eqNullSafe("removed")).drop("change")
 
     def refresh(self, games: DataFrame) -> DataFrame:
         """Bring the histories in line with the catalogue; returns those added, removed or changed."""

@@ -20,7 +20,8 @@ WITH versions AS (
     GROUP BY version, appid
 )
 SELECT appid, CASE WHEN was IS NULL THEN 'added' WHEN now IS NULL THEN 'removed' ELSE 'changed' END AS change,
-       now[1] AS developer_games, now[2] AS developer_successes, now[3] AS publisher_games, now[4] AS publisher_successes
+       now[1] AS developer_games, now[2] AS developer_successes, now[3] AS publisher_games, now[4]
+           AS publisher_successes
 FROM (SELECT appid, max(numbers) FILTER (version = 'old') AS was, max(numbers) FILTER (version = 'new') AS now
       FROM histories GROUP BY appid)
 WHERE was IS DISTINCT FROM now

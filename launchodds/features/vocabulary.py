@@ -108,5 +108,5 @@ def coverage(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         encoded.select(F.inline(F.array(*fields)))
         .where("n_encoded > 0")
         .groupBy("field", "n_encoded")
-        .agg(F.avg(F.col("covered").cast("int")).alias("coverage"), F.count_if(~F.col("covered")).alias("games_uncovered"))
+        .agg(F.expr("avg(int(covered)) AS coverage"), F.expr("count_if(NOT covered) AS games_uncovered"))
     )

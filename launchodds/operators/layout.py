@@ -9,7 +9,7 @@ from launchodds.session import shuffle_partitions
 
 MAX_PARTITION_ROWS = 500_000
 
-_TRIVIAL_BYTES = 2**20
+_SHARE_BYTES = 2**18
 _ROW_GROUP_BYTES = 2**25
 
 
@@ -20,11 +20,12 @@ def use_all_cores(table: DataFrame, key: str) -> DataFrame:
     is returned as it is, without a shuffle.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
-    size = int(str(leaves.head().stats().sizeInBytes()))
-    if not _TRIVIAL_BYTES < size < cores * _ROW_GROUP_BYTES or 2 * len(table.inputFiles()) > cores:
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    shares = min(cores, size // _SHARE_BYTES)
+    if size > cores * _ROW_GROUP_BYTES or shares <= 2 * max(1, len(table.inputFiles())):
         return table
-    return table.repartition(cores, key)
+    return table.repartition(shares, key)
 
 
 def before_fan_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -40,4 +40,4 @@ def with_empty_groups(groups: DataFrame, grid: Iterable[Sequence], keys: str, co
     cells = [(*key, position) for position, key in enumerate(grid)]
     frame = literal_table(groups.sparkSession, cells, f"{keys}, _position int")
     complete = frame.join(groups, frame.columns[:-1], "left").fillna(0, subset=list(counts))
-    return complete.coalesce(1).sortWithinPartitions("_position").drop("_position")
+    return complete.orderBy("_position").drop("_position")

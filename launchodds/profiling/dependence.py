@@ -72,6 +72,7 @@ def variance_inflation(features: DataFrame, names: tuple[str, ...] = MAIN_FEATUR
         weights = np.linalg.lstsq(matrix[np.ix_(others, others)], with_others, rcond=1e-12)[0]
         explained[name] = float(np.clip(weights @ with_others, 0, 1))
 
-    fits = literal_table(features.sparkSession, [(n, explained.get(n)) for n in names], "feature string, r_squared double")
+    rows = [(name, explained.get(name)) for name in names]
+    fits = literal_table(features.sparkSession, rows, "feature string, r_squared double")
     unexplained = 1 - F.col("r_squared")
     return fits.withColumn("vif", F.when(unexplained >= 1e-9, 1 / unexplained))

@@ -8,7 +8,8 @@ WITH wanted AS (
 ), known AS (
     SELECT appid, feature, value FROM plain_values SEMI JOIN wanted USING (feature) WHERE feature <> 'release_year'
     UNION ALL
-    SELECT appid, feature, value FROM calendar_features UNPIVOT (value FOR feature IN (release_year, years_since_release))
+    SELECT appid, feature, value FROM calendar_features
+        UNPIVOT (value FOR feature IN (release_year, years_since_release))
 ), measured AS (
     SELECT a.feature AS feature_a, b.feature AS feature_b, count(*) AS n,
            if(min(a.value) < max(a.value) AND min(b.value) < max(b.value), corr(a.value, b.value), NULL) AS correlation

@@ -1,7 +1,9 @@
 -- uses: labelled_games, post_launch_measures
 WITH measured AS (
-    SELECT column_name, if(min(value) < max(value) AND min(success) < max(success), corr(value, success), NULL) AS correlation
-    FROM (SELECT appid, COLUMNS('^eda_')::DOUBLE FROM post_launch_measures) UNPIVOT (value FOR column_name IN (COLUMNS('^eda_')))
+    SELECT column_name, if(min(value) < max(value) AND min(success) < max(success), corr(value, success), NULL)
+        AS correlation
+    FROM (SELECT appid, COLUMNS('^eda_')::DOUBLE FROM post_launch_measures)
+        UNPIVOT (value FOR column_name IN (COLUMNS('^eda_')))
     JOIN labelled_games USING (appid)
     GROUP BY column_name
 )

@@ -71,7 +71,7 @@ class Model:
         """Write the model's two tables."""
         inputs = [(name, order, self.defaults.get(name)) for order, name in enumerate(self.features, start=1)]
         for name, rows in (("model_inputs", inputs), ("model_trees", self._nodes())):
-            output.parquet(name, literal_table(output.spark, rows, schemas.ddl(schemas.TABLES[name])).coalesce(1))
+            output.parquet(name, literal_table(output.spark, rows, schemas.ddl(schemas.TABLES[name])))
 
     def _nodes(self) -> Iterator[tuple]:
         first_id = 1
@@ -133,10 +133,11 @@ class Model:
 def _as_sql(tree: Tree, node: int = 0) -> str:
     if tree.is_leaf(node):
         return f"{float(tree.value[node])!r}D"
-    left, threshold = tree.left[node], float(tree.threshold[node])
+    threshold = float(tree.threshold[node])
+    left, right = (_as_sql(tree, child) for child, _ in tree.children(node))
     if math.isinf(threshold):
-        return _as_sql(tree, left + (threshold < 0))
-    return f"CASE WHEN features[{tree.feature[node]}] < {threshold!r}D THEN {_as_sql(tree, left)} ELSE {_as_sql(tree, left + 1)} END"
+        return left if threshold > 0 else right
+    return f"CASE WHEN features[{tree.feature[node]}] < {threshold!r}D THEN {left} ELSE {right} END"
 
 
 def _read_trees(nodes: list[dict], features: Sequence[str]) -> list[Tree]:

@@ -29,7 +29,12 @@ PRESETS = {
     "developer_game_count": (15, 4, 6, 0),
     "developer_historical_success": (0.75, 0.50, 0.40, 0.0),
     "publisher_historical_success": (0.80, 0.50, 0.45, 0.0),
-    "selected_genres": (["action", "adventure"], ["indie", "adventure", "rpg"], ["action", "casual"], ["indie", "casual"]),
+    "selected_genres": (
+        ["action", "adventure"],
+        ["indie", "adventure", "rpg"],
+        ["action", "casual"],
+        ["indie", "casual"],
+    ),
 }
 
 

@@ -11,9 +11,11 @@ WITH requests AS (
     UNION ALL SELECT request_id, 'platform_count', (windows IS TRUE)::INT + (mac IS TRUE)::INT + (linux IS TRUE)::INT
               FROM requests
     UNION ALL SELECT request_id, 'genre_' || genre, list_contains(selected_genres, genre)::INT
-              FROM requests, unnest(['action', 'adventure', 'casual', 'indie', 'rpg', 'simulation', 'strategy', 'sports',
+              FROM requests, unnest(['action', 'adventure', 'casual', 'indie', 'rpg', 'simulation', 'strategy',
+                  'sports',
                                      'racing']) AS choices(genre)
 )
 SELECT request_id, feature, coalesce(value, if(isnan(default_value), 0, default_value), 0) AS feature_value,
        value IS NULL AS defaulted
-FROM (SELECT request_id, feature, default_value FROM requests, model_inputs) LEFT JOIN stated USING (request_id, feature)
+FROM (SELECT request_id, feature, default_value FROM requests, model_inputs) LEFT JOIN stated
+       USING (request_id, feature)

@@ -1,5 +1,6 @@
 """A Parquet table that grows by numbered batches."""
 
+import math
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,41 +19,47 @@ class BatchTable:
     """One folder ``batch=N`` for each batch, which counts once Spark has marked its write as complete.
 
     Readers therefore never see half a batch, and a batch that is delivered again is stored only once. That is
-    all that a ``foreachBatch`` sink needs to be exactly-once. A table has one writer at a time. With a declared
-    ``schema`` it can be read, as empty, before its first batch.
+    all that a ``foreachBatch`` sink needs to be exactly-once. A table has one writer at a time.
+
+    With a declared ``schema`` the table can be read, as empty, before its first batch. With a ``key``, a batch's
+    rows replace earlier rows of the same key; without one they are added.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str | None = None):
-        self.spark = spark
-        self.folder = str(folder)
-        self.schema = schema
+    def __init__(self, spark: SparkSession, folder: str, schema: str | None = None, key: str | None = None):
+        self.spark, self.folder, self.schema, self.key = spark, str(folder), schema, key
 
     def _path(self, batch: int) -> str:
         return storage.join(self.folder, f"batch={batch}")
 
-    def has(self, batch: int) -> bool:
-        """Whether the batch is stored completely."""
+    def _has(self, batch: int) -> bool:
         return storage.exists(self.spark, storage.join(self._path(batch), "_SUCCESS"))
 
-    def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the complete batches, ascending."""
+    def _begun(self, after: float, before: float) -> list[int]:
         matches = map(_FOLDER.fullmatch, storage.children(self.spark, self.folder))
-        numbers = sorted(int(match[1]) for match in matches if match)
-        return [batch for batch in numbers if (before is None or batch < before) and self.has(batch)]
+        return sorted(int(match[1]) for match in matches if match and after < int(match[1]) < before)
+
+    def batches(self, after: float = -math.inf, before: float = math.inf) -> list[int]:
+        """The numbers of the complete batches, ascending."""
+        return list(filter(self._has, self._begun(after, before)))
+
+    def latest(self, before: float = math.inf) -> int | None:
+        """The number of the last complete batch, if there is one."""
+        return next(filter(self._has, reversed(self._begun(-math.inf, before))), None)
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store the batch unless it is there already, and return it as stored."""
-        if not self.has(batch):
+        if not self._has(batch):
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(self._path(batch), mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(self._path(batch))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Store the rows as the next batch, and return them as stored."""
-        return self.write(max(self.batches(), default=-1) + 1, rows)
+        latest = self.latest()
+        return self.write(0 if latest is None else latest + 1, rows)
 
-    def _numbered(self, batches: list[int] | None) -> DataFrame:
-        batches = self.batches() if batches is None else batches
+    def rows_of(self, batches: list[int]) -> DataFrame:
+        """The rows of just these batches, each with the number of its ``batch``."""
         schema = self.schema and f"{self.schema}, batch int"
         if batches:
             return self.spark.read.load(list(map(self._path, batches)), "parquet", schema, basePath=self.folder)
@@ -60,20 +67,29 @@ class BatchTable:
             return literal_table(self.spark, [], schema)
         raise MissingInputError(f"The table at {self.folder} has no complete batch.")
 
-    def read(self, batches: list[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all: for tables that are appended to."""
-        return self._numbered(batches).drop("batch")
-
-    def last(self, before: int | None = None) -> DataFrame:
-        """The rows of the latest batch: for tables whose every batch is a full version."""
-        return self.read(self.batches(before)[-1:])
+    def last(self, before: float = math.inf) -> DataFrame:
+        """The rows of the latest batch alone: for tables whose every batch is a full version."""
+        latest = self.latest(before)
+        return self.rows_of([] if latest is None else [latest]).drop("batch")
+
+    def read(self, before: float = math.inf, among: DataFrame | None = None) -> DataFrame:
+        """The table as it stood before a batch. With ``among``, a table of distinct keys, only these are read."""
+        through = self._compacted().latest(before)
+        if through is None:
+            rows = self.rows_of(self.batches(before=before))
+        else:
+            rows = self._compacted().rows_of([through])
+            if since := self.batches(through, before):
+                rows = rows.unionByName(self.rows_of(since))
+        if among is not None:
+            rows = Lookup(among.select(self.key), [self.key]).join_to(rows, ["batch"], "left_semi")
+        return (latest_rows(rows, self.key, [F.col("batch")]) if self.key else rows).drop("batch")
 
-    def current(self, key: str, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """Each key's row from the latest batch that has one: for tables whose batches hold changed rows.
+    def compact(self) -> None:
+        """Write the table out in one piece, from which later reads start. Nothing is deleted."""
+        latest = self.latest()
+        if latest is not None:
+            self._compacted().write(latest, self.read())
 
-        With ``among``, a table of distinct keys, only these are resolved.
-        """
-        rows = self._numbered(self.batches(before))
-        if among is not None:
-            rows = Lookup(among.select(key), [key]).join_to(rows, ["batch"], "left_semi")
-        return latest_rows(rows, key, [F.col("batch")]).drop("batch")
+    def _compacted(self) -> "BatchTable":
+        return BatchTable(self.spark, storage.join(self.folder, "compacted"), self.schema)

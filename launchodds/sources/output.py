@@ -1,4 +1,4 @@
-"""Writing a job's results. Writing a name again replaces it, so a rerun never adds rows."""
+"""Writing a job's results. A rerun replaces its own earlier results, and nothing else."""
 
 import csv
 import io
@@ -9,11 +9,14 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from launchodds.errors import ForeignOutputError
 from launchodds.operators.small import collect_small, pin
 from launchodds.sources import scratch, storage
 
 log = logging.getLogger(__name__)
 
+_NOTES = "_written"
+
 
 def _cell(value: Any) -> str:
     if value is None:
@@ -44,16 +47,25 @@ class Output:
         """Where the named result lies."""
         return storage.join(self.folder, name)
 
+    def _claim(self, name: str) -> str:
+        """The path of a result that is about to be written. A note beside it says that it may be replaced."""
+        path, note = self.path(name), storage.join(self.folder, _NOTES, name)
+        if not storage.exists(self.spark, note):
+            if storage.exists(self.spark, path):
+                raise ForeignOutputError(f"{path} exists and isn't an earlier result; choose another output folder.")
+            storage.make_folder(self.spark, note)
+        return path
+
     def parquet(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``<name>.parquet`` and return the rows as stored."""
-        path = self.path(f"{name}.parquet")
+        path = self._claim(f"{name}.parquet")
         rows.write.parquet(path, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def csv(self, name: str, rows: DataFrame) -> None:
         """Write the folder ``<name>.csv`` of RFC 4180 files, keeping quotes, padding and line breaks."""
         rows.write.csv(
-            self.path(f"{name}.csv"),
+            self._claim(f"{name}.csv"),
             mode="overwrite",
             header=True,
             escape='"',
@@ -63,24 +75,24 @@ class Output:
 
     def text(self, name: str, lines: DataFrame) -> None:
         """Write the folder ``name`` of text files from a table of one string column."""
-        lines.write.mode("overwrite").text(self.path(name))
+        lines.write.mode("overwrite").text(self._claim(name))
 
     def summary(self, name: str, table: DataFrame) -> DataFrame:
         """Write a small table, in its order, as the one file ``<name>.csv`` and return it computed."""
         table = pin(table)
         content = io.StringIO()
         csv.writer(content, lineterminator="\n").writerows([table.columns, *collect_small(table)])
-        storage.write_text(self.spark, self.path(f"{name}.csv"), content.getvalue())
+        storage.write_text(self.spark, self._claim(f"{name}.csv"), content.getvalue())
         return table
 
     def json(self, name: str, document: Any) -> None:
         """Write the one file ``<name>.json``."""
         text = json.dumps(document, indent=2, ensure_ascii=False)
-        storage.write_text(self.spark, self.path(f"{name}.json"), text + "\n")
+        storage.write_text(self.spark, self._claim(f"{name}.json"), text + "\n")
 
     def report(self, title: str, sections: Mapping[str, DataFrame | str]) -> None:
         """Write ``report.md``, with a small table or a paragraph under each heading."""
         parts = [f"# {title}"]
         for heading, content in sections.items():
             parts += [f"## {heading}", content if isinstance(content, str) else markdown_table(content)]
-        storage.write_text(self.spark, self.path("report.md"), "\n\n".join(parts) + "\n")
+        storage.write_text(self.spark, self._claim("report.md"), "\n\n".join(parts) + "\n")

@@ -1,7 +1,6 @@
 """What all streaming jobs share: file sources with declared schemas, and sinks that survive a restart."""
 
 import math
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -11,11 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from launchodds.sources import schemas, storage
 from launchodds.sources.batches import BatchTable
-from launchodds.sources.scratch import materialize
 from launchodds.sources.tables import conform, read_table
 
 # The batch under which a job stores what it starts from; a stream's own batches count from 0.
 START = -1
+BATCHES_PER_COMPACTION = 200
 
 _ROWS_PER_FILE = 1_000_000
 
@@ -28,11 +27,14 @@ def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: i
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, inbox: str, batches: int) -> DataFrame:
-    """A stored table as a stream of several batches, for backfills. Its rows arrive in no particular order."""
+    """A stored table as a stream of several batches, for backfills.
+
+    Its rows arrive in no particular order, and some twice if an earlier copy into the inbox was cut short.
+    """
     rows = read_table(spark, data_dir, table)
     files_per_batch = max(1, math.ceil(rows.count() / batches / _ROWS_PER_FILE))
     if not storage.exists(spark, storage.join(inbox, "_SUCCESS")):
-        rows.repartition(batches * files_per_batch).write.parquet(inbox, mode="overwrite")
+        rows.repartition(batches * files_per_batch).write.parquet(inbox, mode="append")
     return watch_table(spark, inbox, table, files_per_batch)
 
 
@@ -46,13 +48,19 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
+        self._growing: list[BatchTable] = []
 
-    def table(self, name: str, schema: str | None = None) -> BatchTable:
-        """One of the job's tables."""
+    def table(self, name: str, schema: str | None = None, key: str | None = None) -> BatchTable:
+        """A table that each batch adds to or, with a key, updates. It is compacted now and then."""
+        self._growing.append(BatchTable(self.spark, storage.join(self.folder, name), schema, key))
+        return self._growing[-1]
+
+    def sums(self, name: str, schema: str) -> BatchTable:
+        """A table of sums of which each batch stores a full version."""
         return BatchTable(self.spark, storage.join(self.folder, name), schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The steps that run on the stream itself, such as stateful removal of repeats."""
+        """The steps that run on the stream itself, row by row."""
         return stream
 
     @abstractmethod
@@ -74,13 +82,23 @@ class StreamJob(ABC):
         return self.read()
 
     def _deliver(self, rows: DataFrame, batch: int) -> None:
-        """Compute the batch exactly once, and move it out of the stream's session, which can't plan adaptively."""
-        view = f"batch_{uuid.uuid4().hex}"
-        materialize(rows).createGlobalTempView(view)
-        try:
-            self.process(self.spark.table(f"global_temp.{view}"), batch)
-        finally:
-            self.spark.catalog.dropGlobalTempView(view)
+        self.process(rows, batch)
+        if (batch + 1) % BATCHES_PER_COMPACTION == 0:
+            for table in self._growing:
+                table.compact()
+
+
+def first_arrivals(rows: DataFrame, stored: BatchTable, batch: int, keys: Sequence[str], time: str) -> DataFrame:
+    """The batch's rows, each once, that no earlier batch has stored.
+
+    A row may repeat however late, so no watermark could ever expire streaming state. Copies bear the same time,
+    though, so the stored table itself is searched instead, and only over the span of time that the batch covers.
+    """
+    distinct = rows.dropDuplicates(list(keys))
+    if stored.latest(before=batch) is None:
+        return distinct
+    first, last = rows.selectExpr(f"string(min({time}))", f"string(max({time}))").first()
+    return distinct.join(stored.read(before=batch).where(F.col(time).between(first, last)), list(keys), "left_anti")
 
 
 def add_to_sums(sums: BatchTable, batch: int, changes: DataFrame, keys: Sequence[str]) -> None:

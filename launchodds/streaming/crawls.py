@@ -15,6 +15,7 @@ from launchodds.streaming.base import START, StreamJob, add_to_sums
 
 _POSITION = ["crawled_at", "update_id"]
 _CRAWL = "appid bigint, crawled_at timestamp_ntz, update_id bigint"
+_STRETCH = f"{_CRAWL}, crawls bigint, first_success int, last_success int, gains bigint, losses bigint"
 
 
 def _join_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,20 +57,18 @@ class LabelChanges(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.log = self.table("crawls", f"{_CRAWL}, success int")
-        self.histories = self.table(
-            "histories", f"{_CRAWL}, crawls bigint, first_success int, last_success int, gains bigint, losses bigint"
-        )
+        self.histories = self.table("histories", _STRETCH, key="appid")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("listed").select("appid", *_POSITION, success().alias("success"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self.log.write(batch, rows)
+        rows = self.log.write(batch, rows)
         touched = rows.groupBy("appid").agg(F.min(F.struct(*_POSITION)).alias("earliest"))
-        known = self.histories.current("appid", before=batch, among=touched).join(touched, "appid")
+        known = self.histories.read(before=batch, among=touched).join(touched, "appid")
         known = materialize(known.withColumn("is_late", F.col("earliest") <= F.struct(*_POSITION)).drop("earliest"))
         disturbed = Lookup(known.where("is_late").select("appid"), ["appid"])
-        earlier = disturbed.join_to(self.log.read(self.log.batches(before=batch)), ["update_id"], "left_semi")
+        earlier = disturbed.join_to(self.log.read(before=batch), ["update_id"], "left_semi")
         crawls = rows.unionByName(earlier).distinct()
         singles = crawls.selectExpr(
             "appid", *_POSITION, "1L crawls", "success first_success", "success last_success", "0L gains", "0L losses"
@@ -78,7 +77,7 @@ class LabelChanges(StreamJob):
         self.histories.write(batch, label_histories(stretches))
 
     def read(self) -> DataFrame:
-        return self.histories.current("appid").drop(*_POSITION)
+        return self.histories.read().drop(*_POSITION)
 
 
 class GenreRates(StreamJob):
@@ -87,8 +86,8 @@ class GenreRates(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, games: DataFrame, min_games: int = 30):
         super().__init__(spark, folder)
         self.min_games = min_games
-        self.versions = self.table("versions", f"{_CRAWL}, genres array<string>, success int")
-        self.totals = self.table("totals", "genre string, games bigint, successes bigint")
+        self.versions = self.table("versions", f"{_CRAWL}, genres array<string>, success int", key="appid")
+        self.totals = self.sums("totals", "genre string, games bigint, successes bigint")
         first = self.versions.write(START, self.prepare(as_uncrawled(games)))
         add_to_sums(self.totals, START, self._counts(first, +1), ["genre"])
 
@@ -101,8 +100,8 @@ class GenreRates(StreamJob):
         return versions.selectExpr("explode(genres) AS genre", f"{sign} AS games", f"{sign} * success AS successes")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        crawls = deciding_crawls(rows)
-        known = self.versions.current("appid", before=batch, among=crawls)
+        crawls = materialize(deciding_crawls(rows))
+        known = self.versions.read(before=batch, among=crawls)
         changes = materialize(
             crawls.alias("new")
             .join(known.alias("old"), F.col("new.appid") == F.col("old.appid"), "left")

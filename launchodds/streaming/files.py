@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from launchodds.catalog.ingest import EMPTY_FILE, ingest
 from launchodds.catalog.labels import label
+from launchodds.session import in_parallel
 from launchodds.sources.deliveries import empty_files
+from launchodds.sources.scratch import materialize
 from launchodds.streaming.base import StreamJob
 
 _LOG = "file_name string, refusal string, loaded bigint, quarantined bigint, successes bigint"
@@ -22,11 +24,17 @@ class FileLabelling(StreamJob):
         self.log = self.table("log", _LOG)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        logged = self.log.read(self.log.batches(before=batch))
+        rows = materialize(rows)
+        logged = self.log.read(before=batch)
         unlogged_empty = empty_files(self.spark, self.landing).join(logged, "file_name", "left_anti")
         delivery = ingest(rows)
-        loaded = self.games.write(batch, label(delivery.loaded))
-        quarantined = self.quarantine.write(batch, delivery.quarantined)
+        loaded, quarantined = in_parallel(
+            self.spark,
+            [
+                lambda: self.games.write(batch, label(delivery.loaded)),
+                lambda: self.quarantine.write(batch, delivery.quarantined),
+            ],
+        )
         refused = delivery.refused.union(unlogged_empty.select("file_name", F.lit(EMPTY_FILE)))
         events = (
             rows.selectExpr("file_name", "string(NULL) AS refusal", "0 AS loaded", "0 AS quarantined", "0 AS successes")

@@ -1,6 +1,7 @@
 WITH crawls AS (
     SELECT DISTINCT appid, crawled_at, update_id,
-           coalesce(positive + coalesce(negative, 0) >= 50 AND positive >= 4 * coalesce(negative, 0), false)::INT AS success
+           coalesce(positive + coalesce(negative, 0) >= 50 AND positive >= 4 * coalesce(negative, 0), false)::INT
+               AS success
     FROM game_updates
     WHERE listed
 )

@@ -1,8 +1,4 @@
-"""Serving the scoring form and the assistant as their input arrives, with daily figures on both.
-
-An id counts once however late it repeats, so the state that removes repeats has no watermark. It holds ids only;
-``build_session`` keeps it in RocksDB, off the executors' heaps.
-"""
+"""Serving the scoring form and the assistant as their input arrives, with daily figures on both."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +8,8 @@ from launchodds.assistant.lookup import title_index
 from launchodds.features.vocabulary import GENRES_ONLY, Vocabulary
 from launchodds.scoring import requests
 from launchodds.scoring.model import Model
-from launchodds.streaming.base import StreamJob, add_to_sums
+from launchodds.sources.scratch import materialize
+from launchodds.streaming.base import StreamJob, add_to_sums, first_arrivals
 
 
 class RequestScoring(StreamJob):
@@ -22,13 +19,11 @@ class RequestScoring(StreamJob):
         super().__init__(spark, folder)
         self.model = model
         self.requests = self.table("requests")
-        self.daily = self.table("daily", "day date, band string, requests bigint, from_preset bigint, chances double")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return requests.score(stream.dropDuplicates(["request_id"]), self.model)
+        self.daily = self.sums("daily", "day date, band string, requests bigint, from_preset bigint, chances double")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        counts = self.requests.write(batch, rows).selectExpr(
+        new = first_arrivals(rows, self.requests, batch, ["request_id"], "submitted_at")
+        counts = self.requests.write(batch, requests.score(new, self.model)).selectExpr(
             "date(submitted_at) AS day",
             "band",
             "1 AS requests",
@@ -50,18 +45,16 @@ class QuestionRouting(StreamJob):
         self.titles = title_index(games)
         self.questions = self.table("questions")
         self.sessions = self.table("sessions", "day date, topic string, session_id bigint")
-        self.daily = self.table("daily", "day date, topic string, questions bigint, sessions bigint")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return intents.with_filters(stream.dropDuplicates(["question_id"]), self.genre_flags)
+        self.daily = self.sums("daily", "day date, topic string, questions bigint, sessions bigint")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        routed = self.questions.write(batch, intents.with_topics(rows, self.titles))
+        new = first_arrivals(rows, self.questions, batch, ["question_id"], "asked_at")
+        filtered = materialize(intents.with_filters(new, self.genre_flags))
+        routed = self.questions.write(batch, intents.with_topics(filtered, self.titles))
         asked = routed.selectExpr("date(asked_at) AS day", "explode(topics) AS topic", "session_id")
-        seen = self.sessions.read(self.sessions.batches(before=batch))
-        unseen = asked.where("session_id IS NOT NULL").distinct().join(seen, asked.columns, "left_anti")
+        sessions = first_arrivals(asked.where("session_id IS NOT NULL"), self.sessions, batch, asked.columns, "day")
         counts = asked.selectExpr("day", "topic", "1 AS questions", "0 AS sessions").union(
-            self.sessions.write(batch, unseen).selectExpr("day", "topic", "0", "1")
+            self.sessions.write(batch, sessions).selectExpr("day", "topic", "0", "1")
         )
         add_to_sums(self.daily, batch, counts, ["day", "topic"])
 

@@ -8,15 +8,20 @@ NAN = float("nan")
 GAMES = 900
 _START = datetime(2025, 3, 11)
 
-NAMES = [None, "", "Qx", "Ink", "INK", "Inkwell", "Inkwell II", " Inkwell ", "Éclat Ферма 🎲", 'The "Last" Kiln', "It's 100%"]
+NAMES = [None, "", "Qx", "Ink", "INK", "Inkwell", "Inkwell II", " Inkwell "]
+NAMES += ["Éclat Ферма 🎲", 'The "Last" Kiln', "It's 100%"]
 DATES = [None, "", "Coming soon", "2024", "2023-02-30", " 2020-01-01", "2020-1-1", "2020-01-01\n", "0000-01-01"]
-PRICES = [None, NAN, -1.0, 0.0, 0.0, 0.99, 4.99, 14.99, 14.995, 15.0, 49.99, 50.0, 84.99, 85.0, 100.0, 200.0, 201.0, 1e4]
-COUNTS = [(None, None), (None, 70), (70, None), (0, 0), (40, 10), (40, 9), (39, 11), (1, 0), (9, 1), (900, 100), (5, 995)]
+PRICES = [None, NAN, -1.0, 0.0, 0.0, 0.99, 4.99, 14.99, 14.995, 15.0]
+PRICES += [49.99, 50.0, 84.99, 85.0, 100.0, 200.0, 201.0, 1e4]
+COUNTS = [(None, None), (None, 70), (70, None), (0, 0)]
+COUNTS += [(40, 10), (40, 9), (39, 11), (1, 0), (9, 1), (900, 100), (5, 995)]
 OWNERS = [None, "0", "7500", "0 - 20000", "20,000 - 50,000", "hidden", "1 - 2 - 3", "10-20", ""]
 BROKEN_LISTS = [None, "", "[]", "Indie", "['Indie'", "['Indie'] and more", "[1, 2]", "['A' 'B']", "{'Indie': 3}"]
 BROKEN_TAGS = [None, "[]", "{}", "['Solo', 'Calm']", "{'Solo': 3, 'Ca", "{'Solo': many}"]
-MAKERS = ["", "Unknown", "hot shop", "Hot Shop ", "O'Neil, \"Big\" [Ltd]", "Back\\Slash", *map("Maker {}".format, range(40))]
-GENRES = ["Action", "action", "RPG", "Free To Play", "Builder's Tools", "Co-Op", "Logic & Riddles", "Early Access", "v2.5"]
+MAKERS = ["", "Unknown", "hot shop", "Hot Shop ", "O'Neil, \"Big\" [Ltd]", "Back\\Slash"]
+MAKERS += map("Maker {}".format, range(40))
+GENRES = ["Action", "action", "RPG", "Free To Play", "Builder's Tools"]
+GENRES += ["Co-Op", "Logic & Riddles", "Early Access", "v2.5"]
 CATEGORIES = ["Team-Up", "Team Up", "Collector's Cards", "Cloud `Saves`", *map("Category {}".format, range(14))]
 TAGS = ["Bash 'Em All", "Choices: 12", "{Braces}", "Ünïcode", *map("Tag {}".format, range(22))]
 
@@ -105,7 +110,8 @@ def _moment(draw: random.Random) -> datetime:
 
 
 def _view(draw: random.Random, number: int) -> dict:
-    labels = [None, "Opera", "Indie", "Rpg", "ACTION", "Free To Play", "Builder'S Tools", "Co-Op", "Co Op", "Early Access"]
+    labels = [None, "Opera", "Indie", "Rpg", "ACTION", "Free To Play"]
+    labels += ["Builder'S Tools", "Co-Op", "Co Op", "Early Access"]
     return {
         "view_id": number,
         "opened_at": _moment(draw),
@@ -135,10 +141,11 @@ def _request(draw: random.Random, number: int) -> dict:
 def _metric_files() -> list[dict]:
     best = {"best_roc_auc": 0.9, "best_params": {"n_estimators": 150, "max_depth": 4, "learning_rate": 5e-2}}
     boosting = "fold,leafwise_roc_auc,depthwise_roc_auc,depthwise_f1\r\n1,0.7,0.7,\r\n2,0.9,9e-1,0.5\r\n"
+    partial = json.dumps({"full_metrics": {"f1_mean": 0.3}}, indent=1)
     runs = [
         {"forest.csv": "fold,roc_auc,f1\n1,0.8,n/a\n", "boosting.csv": boosting, "tuning.json": json.dumps(best)},
         {"forest.csv": "fold,roc_auc\n", "neural.csv": "", "stacking.csv": None, "tuning.json": json.dumps(best)[:-1]},
-        {"neural.csv": "fold,f1\n1,NaN\n\n2,0.4", "tuning.json": json.dumps({"full_metrics": {"f1_mean": 0.3}}, indent=1)},
+        {"neural.csv": "fold,f1\n1,NaN\n\n2,0.4", "tuning.json": partial},
         {"boosting.csv": "fold,depthwise_roc_auc\n1,0\n", "tuning.json": json.dumps(best | {"full_metrics": None})},
         {"stacking.csv": "fold,ensemble_roc_auc,forest_roc_auc\n,,\n", "tuning.json": "{} {}"},
         {"notes.txt": "fold,roc_auc\n1,0.99\n", "tuning.json": "[1]"},

@@ -9,7 +9,13 @@ from launchodds.assistant.phrasing import phrase_answers
 from launchodds.operators.small import literal_table
 from tests.support import by, games
 
-QUESTIONS = ["Tell me about Inkwell Bay", "top 2 indie games", "best games of 1999", "Does price matter?", "And the model?"]
+QUESTIONS = [
+    "Tell me about Inkwell Bay",
+    "top 2 indie games",
+    "best games of 1999",
+    "Does price matter?",
+    "And the model?",
+]
 
 
 def asked(spark, texts):
@@ -84,7 +90,8 @@ def test_long_lists_are_whole_across_pages_and_slices(spark, as_if_large, monkey
         "int(id % 2) AS tag_count",
         "array('genre_indie') AS flags",
     )
-    filtered = intents.with_filters(asked(spark, ["top 99999", "top 1700 indie", "top 1", "top 5 of 2020"]), ["genre_indie"])
+    questions = asked(spark, ["top 99999", "top 1700 indie", "top 1", "top 5 of 2020"])
+    filtered = intents.with_filters(questions, ["genre_indie"])
     listed = ListRequests(filtered, catalog, ["genre_indie"]).top_games()
     in_order = F.sort_array(F.collect_list(F.struct("place", "appid")))["appid"]
     everyone = [*range(1, 3000, 2), *range(0, 3000, 2)]

@@ -47,7 +47,8 @@ def test_there_is_no_meta_model_without_both_classes(spark):
 def test_the_comparison_notes_what_it_skips(spark, awkward_dir, tmp_path):
     jobs.model_comparison(spark, awkward_dir, tmp_path)
     skipped = read_csv(spark, str(tmp_path / "skipped_files.csv"))
-    assert by("file_name", skipped.where("run_id = '0'"), "problem") == {"neural.csv": "missing", "stacking.csv": "missing"}
+    problems = by("file_name", skipped.where("run_id = '0'"), "problem")
+    assert problems == {"neural.csv": "missing", "stacking.csv": "missing"}
     problems = by("file_name", skipped.where("run_id = '1'"), "problem")
     assert problems.pop("boosting.csv") == "missing" and list(problems.values()) == ["unreadable"] * 4
     lines = by("value", spark.read.text(str(tmp_path / "best_models.md")))

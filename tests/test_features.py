@@ -45,7 +45,7 @@ def test_past_only_records_ignore_the_same_and_later_days(spark):
 
 
 def test_the_lighter_of_two_entries_defines_a_shared_flag(spark):
-    catalog = games(spark, {"categories": "['Co-Op', 'Co-Op']"}, {"categories": "['Co Op', \"Kid's\"]", "genres": "[\"It's\"]"})
+    catalog = games(spark, {"categories": repr(["Co-Op", "Co-Op", "Co Op", "Kid's"]), "genres": repr(["It's"])})
     assert Vocabulary.fit(catalog).terms == {
         "cat_co_op": ("categories", "Co Op"),
         "cat_kids": ("categories", "Kid's"),

@@ -77,7 +77,8 @@ def test_csv_survives_a_round_trip(spark, line_end):
 
 def test_numbers_are_read_strictly(spark):
     text = F.col("text")
-    check(spark, plain_integer(text), {"-7": -7, "007": 7} | dict.fromkeys([" 7", "+7", "7.0", "1,204", "7\n", "9" * 19]))
+    no_integers = [" 7", "+7", "7.0", "1,204", "7\n", "9" * 19]
+    check(spark, plain_integer(text), {"-7": -7, "007": 7} | dict.fromkeys(no_integers))
     check(spark, plain_decimal(text), {"4.99": 4.99, "-3": -3.0} | dict.fromkeys(["$9.99", "4,99", "1e3", "NaN", "."]))
     check(spark, measured_number(text), {"5e-2": 0.05, " 1.5 ": 1.5} | dict.fromkeys(["NaN", "Infinity", "1d", ""]))
     check(spark, plain_boolean(text), {"True": True, "False": False, "true": None, "1": None})

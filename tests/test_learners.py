@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from launchodds.features.matrix import Matrix
 from launchodds.operators.small import literal_table
 from launchodds.training import blocks, boosting, forest, network
+from launchodds.training.boosting import Fit
 from launchodds.training.oversampling import synthetic_rows
 from launchodds.training.parameters import (
     UNTUNED,
@@ -32,7 +33,8 @@ def sample():
     """Inputs with few distinct values, and a rare label that depends on them in part through an interaction."""
     draw, size = np.random.default_rng(8), 2400
     count, flag, level = draw.integers(0, 12, size), draw.random(size) < 0.7, draw.integers(-3, 4, size) / 2
-    inputs = np.column_stack([count, flag, level, np.ones(size), 4.0 ** draw.poisson(1, size), draw.integers(0, 5, size)])
+    long_tail, noise = 4.0 ** draw.poisson(1, size), draw.integers(0, 5, size)
+    inputs = np.column_stack([count, flag, level, np.ones(size), long_tail, noise])
     log_odds = 0.5 * count + np.where(flag, 1.5, -1.5) * level - 5
     return inputs, (draw.random(size) < 1 / (1 + np.exp(-log_odds))).astype(int)
 
@@ -97,7 +99,7 @@ def test_row_and_feature_samples_take_their_share(data, sample):
 
 
 LEARNERS = {
-    "boosting": lambda data, split: boosting.cross_validate(data, [boosting.Fit("b", split, BoostingParameters(12, 4))]),
+    "boosting": lambda data, split: boosting.cross_validate(data, [Fit("boosted", split, BoostingParameters(12, 4))]),
     "forest": lambda data, split: forest.cross_validate(data, [split], ForestParameters(n_estimators=15))[0],
     "network": lambda data, split: network.cross_validate(data, [split], NetworkParameters(max_passes=20))[0],
 }

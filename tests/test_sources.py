@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from launchodds.errors import MissingInputError
+from launchodds.errors import ForeignOutputError, MissingInputError
 from launchodds.operators.small import literal_table
 from launchodds.sources import deliveries, scratch, storage
 from launchodds.sources.batches import BatchTable
@@ -24,7 +24,8 @@ def test_nan_is_read_as_null(spark, tmp_path):
 
 
 def test_a_catalogue_survives_a_round_trip_through_csv(spark, tmp_path):
-    names = [None, "", " padded ", 'a "quote", a comma', "line\nbreak", "cr\r\nlf", "lone\rcr", "\\", '\\"', "#", '""', "🎲"]
+    names = [None, "", " padded ", 'a "quote", a comma']
+    names += ["line\nbreak", "cr\r\nlf", "lone\rcr", "\\", '\\"', "#", '""', "🎲"]
     rows = games(spark, *[{"name": name, "price": 1.2e7, "mac": False, "positive": -3} for name in names])
     Output(spark, tmp_path).csv("games", rows.repartition(3))
     assert_same_rows(read_games(spark, str(tmp_path)), rows)
@@ -79,9 +80,19 @@ def test_a_batch_is_stored_once_and_only_read_when_complete(spark, tmp_path):
     assert batches.batches() == [0, 1] and batches.read().count() == 7 and batches.last().count() == 4
 
 
-def test_current_rows_come_from_the_latest_batch_of_their_key(spark, tmp_path):
-    batches = BatchTable(spark, tmp_path)
+@pytest.mark.parametrize("compact_after", [None, 2, 10])
+def test_a_keys_row_comes_from_its_latest_batch(spark, tmp_path, compact_after):
+    batches = BatchTable(spark, tmp_path, key="id")
     for number, rows in {-1: [(1, "a"), (2, "a")], 2: [(2, "b"), (3, "b")], 10: [(3, "c")]}.items():
         batches.write(number, literal_table(spark, rows, "id int, version string"))
-    assert by("id", batches.current("id"), "version") == {1: "a", 2: "b", 3: "c"}
-    assert by("id", batches.current("id", before=10, among=spark.range(3, 9)), "version") == {3: "b"}
+        if number == compact_after:
+            batches.compact()
+    assert by("id", batches.read(), "version") == {1: "a", 2: "b", 3: "c"}
+    assert by("id", batches.read(before=10, among=spark.range(3, 9)), "version") == {3: "b"}
+
+
+def test_a_job_never_replaces_what_it_did_not_write(spark, tmp_path):
+    write_tables(tmp_path, games=[{"appid": 1}])
+    with pytest.raises(ForeignOutputError, match="games.parquet"):
+        Output(spark, tmp_path).parquet("games", spark.range(3))
+    assert read_games(spark, str(tmp_path)).count() == 1

@@ -10,7 +10,7 @@ from launchodds.catalog.labels import label
 from launchodds.sources.batches import BatchTable
 from launchodds.sources.deliveries import watch_files
 from launchodds.sources.tables import read_table
-from launchodds.streaming import jobs
+from launchodds.streaming import base, jobs
 from launchodds.streaming.base import watch_table
 from launchodds.streaming.crawls import LabelChanges
 from launchodds.streaming.files import FileLabelling
@@ -46,7 +46,8 @@ def stopped_and_resumed(job, spark, data_dir, folder, table):
         ("stream_question_topics", "sessions"),
     ],
 )
-def test_a_stop_between_two_writes_changes_nothing(spark, awkward_dir, tmp_path, name, table):
+def test_a_stop_between_two_writes_changes_nothing(spark, awkward_dir, tmp_path, monkeypatch, name, table):
+    monkeypatch.setattr(base, "BATCHES_PER_COMPACTION", 2)
     result = stopped_and_resumed(getattr(jobs, name), spark, awkward_dir, tmp_path, table)
     assert_same_rows(result, stated(name, awkward_dir))
     assert BatchTable(spark, tmp_path / table).batches()[-3:] == [0, 1, 2]
