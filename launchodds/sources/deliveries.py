@@ -1,4 +1,8 @@
-"""Folders of delivered files, as a table of ``file_name`` and ``body``."""
+"""Folders of delivered files, as a table of ``file_name`` and ``body``.
+
+Spark can neither write a file of a given name nor see an empty one. For these two things PyArrow opens the folder,
+so it must be on a file system that PyArrow knows: a mounted one, HDFS, S3, GCS or Azure.
+"""
 
 import uuid
 from collections.abc import Iterator
@@ -80,7 +84,7 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     return _as_deliveries(filled).unionByName(empty_files(spark, folder))
 
 
-def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """A stream of the files that land in the folder, without the empty ones."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark would skip files whose modification time lies a week behind the newest.

@@ -4,10 +4,9 @@ Run again with the same ``output_dir``, a job resumes from its checkpoint. To fo
 the same classes on ``watch_table`` or ``watch_files``.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
+from launchodds.operators.sampling import random_parts
 from launchodds.scoring.model import Model
 from launchodds.sources.deliveries import land_files, watch_files
 from launchodds.sources.output import Output
@@ -25,10 +24,11 @@ def stream_file_labelling(
 ) -> DataFrame:
     """Load and label CSV exports as they land in a folder, keeping a log of each file's fate."""
     output = Output(spark, output_dir)
-    files, landing = read_table(spark, data_dir, "catalog_files"), output.path("landing")
-    land_files(files, landing)
-    stream = watch_files(spark, landing, max(1, math.ceil(files.count() / batches)))
-    return FileLabelling(spark, output.folder, landing).catch_up(stream)
+    job = FileLabelling(spark, output.folder, output.path("landing"))
+    for delivery in random_parts(read_table(spark, data_dir, "catalog_files"), "file_name", batches):
+        land_files(delivery, job.landing)
+        job.catch_up(watch_files(spark, job.landing))
+    return job.read()
 
 
 def stream_label_changes(

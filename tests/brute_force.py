@@ -92,3 +92,36 @@ def _tree_values(inputs: np.ndarray, gradients: np.ndarray, weights: np.ndarray,
         leaves += [leaf(part, split["depth"] + 1) for part in split["parts"]]
         leaves.sort(key=lambda found: found["gain"])
     return sum(-settings.learning_rate * step(found["rows"]) * found["rows"] for found in leaves)
+
+
+def random_forest(
+    inputs: np.ndarray, labels: np.ndarray, is_training: np.ndarray, trees: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The test scores and feature importances of a textbook balanced forest, grown node by node."""
+    draw, features = np.random.default_rng(0), inputs.shape[1]
+    importance = is_training * (is_training.sum() / 2 / np.bincount(labels[is_training]))[labels]
+    votes, removed = np.zeros(len(labels)), np.zeros((trees, features))
+
+    def grow(tree: int, weights: np.ndarray, rows: np.ndarray) -> None:
+        def impurity(part: np.ndarray) -> float:
+            succeeded, total = weights[part] @ labels[part], weights[part].sum()
+            return 2 * succeeded * (total - succeeded) / total
+
+        bagged, splits = rows[weights[rows] > 0], []
+        for tried, feature in enumerate(draw.permutation(features) if np.ptp(labels[bagged]) else [], start=1):
+            for threshold in np.unique(inputs[bagged, feature])[:-1]:
+                goes_left = inputs[rows, feature] <= threshold
+                splits.append((impurity(rows[goes_left]) + impurity(rows[~goes_left]), feature, threshold))
+            if splits and tried >= math.isqrt(features):
+                break
+        if not splits:
+            votes[rows] += np.average(labels[rows], weights=weights[rows])
+            return
+        remaining, feature, threshold = min(splits)
+        removed[tree, feature] += impurity(rows) - remaining
+        grow(tree, weights, rows[inputs[rows, feature] <= threshold])
+        grow(tree, weights, rows[inputs[rows, feature] > threshold])
+
+    for tree in range(trees):
+        grow(tree, importance * draw.poisson(size=len(labels)), np.arange(len(labels)))
+    return votes[~is_training] / trees, (removed / removed.sum(axis=1, keepdims=True)).mean(axis=0)

@@ -105,18 +105,39 @@ LEARNERS = {
 }
 
 
-@pytest.mark.parametrize("learner", LEARNERS)
-def test_learners_find_the_signal_and_never_see_held_out_labels(data, learner):
-    split = fold_splits()[0]
-    scores = LEARNERS[learner](data, split)
-    assert set(by("appid", scores)) == set(by("appid", data.rows.where(split.test)))
+@pytest.mark.parametrize("learner", ["boosting", "network"])
+def test_learners_find_the_signal(data, learner):
+    scores = LEARNERS[learner](data, fold_splits()[0])
     assert brute_force.roc_auc(in_order(scores, "success"), in_order(scores, "score")) > 0.84
 
+
+@pytest.mark.parametrize("learner", LEARNERS)
+def test_learners_never_see_held_out_labels(data, learner):
+    split = fold_splits()[0]
     flipped = data.rows.withColumn("success", F.when(split.test, 1 - F.col("success")).otherwise(F.col("success")))
-    again = LEARNERS[learner](Matrix(flipped, NAMES), split)
+    scores, again = (LEARNERS[learner](Matrix(rows, NAMES), split) for rows in (data.rows, flipped))
+    assert set(by("appid", scores)) == set(by("appid", data.rows.where(split.test)))
     assert in_order(again, "score") == pytest.approx(in_order(scores, "score"))
 
 
+def test_the_forest_agrees_with_a_textbook_forest(data, sample, monkeypatch):
+    is_training, splits, parameters = in_order(data.rows, "fold") != 1, fold_splits()[:1], ForestParameters(60)
+    labels = sample[1][~is_training]
+    expected_scores, expected_shares = brute_force.random_forest(*sample, is_training, trees=60)
+    expected_roc_auc = brute_force.roc_auc(labels, expected_scores)
+
+    scores, importances = forest.cross_validate(data, splits, parameters)
+    shares = by("feature", importances, "importance")
+    assert np.corrcoef(in_order(scores, "score"), expected_scores)[0, 1] > 0.98
+    assert brute_force.roc_auc(labels, in_order(scores, "score")) == pytest.approx(expected_roc_auc, abs=0.015)
+    assert [shares[name] for name in NAMES] == pytest.approx(expected_shares, abs=0.02) and shares["constant"] == 0
+
+    monkeypatch.setattr(forest, "SHARD_ROWS", 150)
+    monkeypatch.setattr(forest, "_CROWN_DEPTHS", (2, 3))
+    in_shards, _ = forest.cross_validate(data, splits, parameters)
+    assert brute_force.roc_auc(labels, in_order(in_shards, "score")) > expected_roc_auc - 0.015
+
+
 def test_the_networks_gradient_equals_finite_differences():
     draw, widths = np.random.default_rng(9), (3, 4, 2, 1)
     weights, inputs, labels = draw.normal(size=29), draw.normal(size=(10, 3)), draw.random(10) < 0.5

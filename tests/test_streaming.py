@@ -80,7 +80,7 @@ def test_a_running_job_logs_files_as_they_land(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     job = FileLabelling(spark, tmp_path, str(landing))
-    query = job.start(watch_files(spark, str(landing), 10), processingTime="100 milliseconds")
+    query = job.start(watch_files(spark, str(landing)), processingTime="100 milliseconds")
     try:
         for name, body in {"a.csv": "appid,positive,negative\n1,99,0\nx,1,1\n", "empty.csv": ""}.items():
             (tmp_path / name).write_text(body)
