@@ -20,7 +20,7 @@ from launchodds.functions.text import count_text, percent_text, price_text
 from launchodds.operators.joins import Lookup
 from launchodds.operators.small import pin
 from launchodds.session import in_parallel
-from launchodds.sources.scratch import materialize, store
+from launchodds.sources.scratch import materialize
 
 # The blocks of an answer, in the order in which they are shown, with their captions.
 BLOCKS = {
@@ -86,7 +86,7 @@ def ground(questions: DataFrame, catalog: DataFrame) -> Grounding:
     filtered = materialize(intents.with_filters(questions, genre_flags))
 
     def answer_lists() -> tuple[DataFrame, DataFrame, DataFrame]:
-        games = store(features.rows)
+        games = features.materialized().rows
         requests = ListRequests(filtered, games, genre_flags)
         return games, requests.matches(), materialize(requests.top_games())
 

@@ -1 +1 @@
-"""Judging models: exact metrics and curves from scores, and comparisons across training runs."""
+"""Evaluating models: exact metrics and curves from scores, and comparisons across training runs."""

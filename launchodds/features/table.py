@@ -1,7 +1,7 @@
 """The feature table, or just the part of it that a job needs."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,9 @@ from launchodds.features.track_records import MAKER_COLUMNS, TRACK_RECORD_FEATUR
 from launchodds.features.vocabulary import SIZES, Vocabulary
 from launchodds.operators.layout import use_all_cores
 from launchodds.operators.quantiles import quantiles
-from launchodds.operators.reshape import indicators
 from launchodds.operators.small import collect_small
 from launchodds.session import in_parallel
+from launchodds.sources.scratch import store
 
 IDENTIFIERS = ("appid", "name")
 
@@ -99,15 +99,6 @@ def flag_of_column(name: str) -> str:
     return name.removesuffix(" flag")
 
 
-def with_flag_columns(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The rows with one 0/1 column for each flag in place of the array ``flags``."""
-    position = rows.columns.index("flags")
-    before, after = rows.columns[:position], rows.columns[position + 1 :]
-    prepared, tests = indicators(rows, "flags", vocabulary.flags())
-    names = map(flag_column_name, vocabulary.flags())
-    return prepared.selectExpr(*before, *tests, *after).toDF(*before, *names, *after)
-
-
 @dataclass(frozen=True)
 class Features:
     """Engineered rows without missing values, and what was fitted on the catalogue to get them."""
@@ -116,22 +107,30 @@ class Features:
     vocabulary: Vocabulary
     medians: Mapping[str, float]
 
+    def materialized(self) -> "Features":
+        """The same features, computed once into a scratch table from which each reader takes its columns."""
+        return replace(self, rows=store(self.rows.drop("flags")).withColumn("flags", self.vocabulary.set_flags()))
+
     def wide(self) -> DataFrame:
         """The layout that is published: identifiers, label, model features with flags, post-launch columns."""
-        present = [name for name in LAYOUT if name in self.rows.columns]
-        return with_flag_columns(self.rows.selectExpr(*present), self.vocabulary)
+        flags = {flag_column_name(flag): test for flag, test in self.vocabulary.tests().items()}
+        columns = {}
+        for name in LAYOUT:
+            if name in self.rows.columns:
+                columns |= flags if name == "flags" else {name: name}
+        return self.rows.selectExpr(*columns.values()).toDF(*columns)
 
 
 def engineer(
     games: DataFrame, names: Sequence[str] = ALL_COLUMNS, sizes: Mapping[str, int] = SIZES, **extra: Column
 ) -> Features:
-    """Like ``game_features``, with medians for missing values and the array ``flags``.
+    """Like ``game_features``, with medians for missing values and the flags, as bits and as the array ``flags``.
 
     ``sizes`` says which vocabularies are encoded; a job that needs few pays only for these.
     """
     vocabulary, medians = in_parallel(
         games.sparkSession, [lambda: Vocabulary.fit(games, sizes), lambda: fit_medians(games, names)]
     )
-    rows = game_features(games, names, flags=vocabulary.encode(), **extra)
+    rows = game_features(games, names, **vocabulary.encode(), **extra)
     filled = {name: F.coalesce(F.col(name).cast("double"), F.lit(median)) for name, median in medians.items()}
-    return Features(rows.withColumns(filled), vocabulary, medians)
+    return Features(rows.withColumns({**filled, "flags": vocabulary.set_flags()}), vocabulary, medians)

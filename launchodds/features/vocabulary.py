@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchodds.features.listing import list_entries
+from launchodds.functions.bitsets import PackedSet
 from launchodds.functions.conditions import first_that_holds
 from launchodds.functions.constants import texts
 from launchodds.functions.text import capitalize_words
@@ -22,8 +23,10 @@ GENRES_ONLY = {"genres": SIZES["genres"]}
 
 def flag_name(field: str, entry: Column) -> Column:
     """The entry in lower case with underscores for spaces and hyphens. Only genres keep their apostrophes."""
-    replaced = " -" if field == "genres" else " -'"
-    return F.concat(F.lit(PREFIXES[field]), F.translate(F.lower(entry), replaced, "__"))
+    name = F.lower(entry)
+    for old, new in {" ": "_", "-": "_", **({} if field == "genres" else {"'": ""})}.items():
+        name = F.replace(name, F.lit(old), F.lit(new))
+    return F.concat(F.lit(PREFIXES[field]), name)
 
 
 def flag_field(flag: Column) -> Column:
@@ -82,16 +85,22 @@ class Vocabulary:
         """The flags of one field, or of all."""
         return [flag for flag, (source, _) in self.terms.items() if field in (None, source)]
 
-    def encode(self) -> Column:
-        """The flags that are set for a row of the parsed catalogue, in code point order."""
+    def _packed(self) -> dict[str, PackedSet]:
         fields = dict.fromkeys(field for field, _ in self.terms.values())
-        return F.concat(F.array().cast("array<string>"), *map(self._encode_field, fields))
+        return {field: PackedSet(field, [self.terms[flag][1] for flag in self.flags(field)]) for field in fields}
 
-    def _encode_field(self, field: str) -> Column:
-        flags = self.flags(field)
-        known = texts(self.terms[flag][1] for flag in flags)
-        flag_of = F.map_from_arrays(known, texts(flags))
-        return F.transform(F.array_intersect(known, field), lambda entry: flag_of[entry])
+    def encode(self) -> dict[str, Column]:
+        """The columns that hold the flags of a row of the parsed catalogue, as bits."""
+        return {name: bits for field, packed in self._packed().items() for name, bits in packed.pack(field).items()}
+
+    def set_flags(self) -> Column:
+        """An array of the flags that are set in an encoded row, in code point order."""
+        return F.concat(texts([]), *[packed.unpack(self.flags(field)) for field, packed in self._packed().items()])
+
+    def tests(self) -> dict[str, str]:
+        """For each flag, SQL that gives its value in an encoded row, 0 or 1."""
+        tests = [test for packed in self._packed().values() for test in packed.tests()]
+        return dict(zip(self.terms, tests, strict=True))
 
 
 def coverage(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

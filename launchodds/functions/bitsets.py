@@ -32,3 +32,32 @@ def subsets(column: str) -> Column:
     remaining = f"({column} - element_at(found, -1))"
     doubled = f"concat(found, transform(found, subset -> subset + ({remaining} & -{remaining})))"
     return F.expr(f"aggregate(array_repeat(0, bit_count({column})), array(0L), (found, step) -> {doubled})")
+
+
+class PackedSet:
+    """Which members of a universe of any size an array holds, as the bitset columns ``<name>_bits_0`` and so on.
+
+    A row crosses a shuffle with a few bytes in place of a list of strings or a column for each member.
+    """
+
+    def __init__(self, name: str, universe: Sequence[str]):
+        starts = range(0, len(universe), MAX_MEMBERS)
+        self.universe = list(universe)
+        self.words = {f"{name}_bits_{word}": slice(start, start + MAX_MEMBERS) for word, start in enumerate(starts)}
+
+    def pack(self, values: Column | str) -> dict[str, Column]:
+        """The columns, computed from the array."""
+        return {word: bitset(values, self.universe[part]) for word, part in self.words.items()}
+
+    def tests(self) -> list[str]:
+        """For each member, SQL over the columns that gives 1 if it is held, else 0."""
+        sizes = {word: len(self.universe[part]) for word, part in self.words.items()}
+        return [f"int(shiftright({word}, {bit}) & 1)" for word, size in sizes.items() for bit in range(size)]
+
+    def unpack(self, labels: Sequence[str]) -> Column:
+        """An array of the labels of the held members, given a label for each member."""
+
+        def held(word: str, part: slice) -> Column:
+            return F.filter(texts(labels[part]), lambda _, bit: F.bit_get(word, bit) == 1)
+
+        return F.concat(texts([]), *[held(word, part) for word, part in self.words.items()])

@@ -5,7 +5,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from launchodds.functions.bitsets import MAX_MEMBERS, bitset
 from launchodds.operators.small import literal_table
 
 
@@ -14,17 +13,6 @@ def stacked(values: Mapping[str, Column], name: str, value: str) -> Column:
     return F.inline(F.array(*[F.struct(F.lit(key).alias(name), item.alias(value)) for key, item in values.items()]))
 
 
-def indicators(rows: DataFrame, array: str, universe: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """The rows with helper columns, and for each member of the universe SQL that is 1 if the array holds it.
-
-    A test of the array for each member would generate more code than the JVM compiles; a test of one bit doesn't.
-    """
-    starts = range(0, len(universe), MAX_MEMBERS)
-    words = {f"_bits_{start // MAX_MEMBERS}": bitset(array, universe[start : start + MAX_MEMBERS]) for start in starts}
-    tests = [f"int(shiftright(_bits_{i // MAX_MEMBERS}, {i % MAX_MEMBERS}) & 1)" for i in range(len(universe))]
-    return rows.withColumns(words), tests
-
-
 def latest_rows(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     """Each key's last row in the order. An aggregate, not a window: a hot key shrinks before the shuffle."""
     others = [name for name in rows.columns if name != key]

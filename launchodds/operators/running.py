@@ -19,7 +19,7 @@ from launchodds.session import UNSLICED_ROWS, shuffle_partitions
 from launchodds.sources.scratch import materialize
 
 SLICE = "_slice"
-MAX_CUTS = 2**18
+MAX_CUTS = 250_000
 
 _SLICES_PER_PARTITION = 12
 # A group with fewer cut points fills only a small part of one shuffle partition and stays whole.
@@ -27,6 +27,11 @@ _CUTS_OF_A_HOT_GROUP = 4
 _FAN_OUT = 64
 
 
+def _search_steps(cuts: int) -> list[int]:
+    """The strides, from long to short, of a search among this many cut points."""
+    return [_FAN_OUT**level for level in reversed(range(cuts.bit_length())) if _FAN_OUT**level <= cuts]
+
+
 class Slices:
     """Cut points that divide the hot groups of a table into slices along an order.
 
@@ -37,23 +42,30 @@ class Slices:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]):
         self.keys = list(keys)
         self.cuts: DataFrame | None = None
+        self.steps: list[int] = []
         count = rows.count()
         if count <= UNSLICED_ROWS.of(rows.sparkSession):
             return
         self.position = F.struct(*[column.alias(f"by_{i}") for i, column in enumerate(order)])
+        cuts = materialize(self._sample_cuts(rows, order, count))
+        if most_cuts := cuts.agg(F.max("_cuts")).first()[0]:
+            self.cuts, self.steps = cuts, _search_steps(most_cuts)
+
+    def _sample_cuts(self, rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
+        """The hot groups' numbered cut points, each with the positions of those a search step further on."""
         wanted = min(MAX_CUTS // 2, _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
         # A draw on a tie-breaking id alone is made in the scan, before keys and order are computed.
-        draw = F.xxhash64(F.lit("cut"), order[-1], *(keys if len(order) == 1 else []))
-        sample = rows.where(F.pmod(draw, F.lit(math.ceil(count / wanted))) == 0)
-        group = Window.partitionBy(*keys)
-        cuts = materialize(
-            sample.select(*keys, self.position.alias("_from"))
+        draw = F.xxhash64(F.lit("cut"), order[-1], *(self.keys if len(order) == 1 else []))
+        group = Window.partitionBy(*self.keys)
+        in_order = group.orderBy("_from")
+        return (
+            rows.where(F.pmod(draw, F.lit(math.ceil(count / wanted))) == 0)
+            .select(*self.keys, self.position.alias("_from"))
             .limit(MAX_CUTS)
-            .withColumns({"_cut": F.row_number().over(group.orderBy("_from")), "_cuts": F.count("*").over(group)})
+            .withColumns({"_cut": F.row_number().over(in_order), "_cuts": F.count("*").over(group)})
+            .withColumns({f"_until_{step}": F.lead("_from", step).over(in_order) for step in _search_steps(MAX_CUTS)})
             .where(F.col("_cuts") >= _CUTS_OF_A_HOT_GROUP)
         )
-        if most_cuts := cuts.agg(F.max("_cuts")).first()[0]:
-            self.cuts, self.levels = cuts, math.ceil(math.log(most_cuts + 1, _FAN_OUT))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``, the number of the group's cut points at or before each row.
@@ -61,9 +73,8 @@ class Slices:
         The search narrows by a factor of 64 with each join, so no row meets all cut points of a hot group.
         """
         rows = rows.withColumn(SLICE, F.lit(0))
-        if self.cuts is not None:
-            for level in reversed(range(self.levels)):
-                rows = self._narrow(rows, _FAN_OUT**level)
+        for step in self.steps:
+            rows = self._narrow(rows, step)
         return rows
 
     def totals(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
@@ -79,7 +90,7 @@ class Slices:
             (cut - cut % (step * _FAN_OUT)).alias("_within"),
             "_cut",
             "_from",
-            F.lead("_from", step).over(Window.partitionBy(*self.keys).orderBy("_cut")).alias("_until"),
+            F.col(f"_until_{step}").alias("_until"),
         ).where((cut % step == 0) & (cut != F.col("_within")))
         inside = [
             *[F.col(key) == F.col(f"_key_{key}") for key in self.keys],

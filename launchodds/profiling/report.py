@@ -55,7 +55,8 @@ def publish_profiles(games: DataFrame, output: Output) -> DataFrame:
     """
     spark = games.sparkSession
     vocabulary = Vocabulary.fit(games)
-    features = scratch.store(game_features(games, _PROFILED, flags=vocabulary.encode()))
+    encoded = scratch.store(game_features(games, _PROFILED, **vocabulary.encode()))
+    features = encoded.withColumn("flags", vocabulary.set_flags())
     profiles = {
         "class_balance": class_balance,
         "skewness": distributions.skewness,

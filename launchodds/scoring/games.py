@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from launchodds.catalog.labels import BASE_RATE
 from launchodds.features.table import PLAIN_FEATURES, engineer, flag_of_column
 from launchodds.features.vocabulary import all_flags
-from launchodds.functions.constants import texts
+from launchodds.functions.bitsets import PackedSet
 from launchodds.operators.quantiles import medians
-from launchodds.operators.reshape import indicators, with_empty_groups
+from launchodds.operators.reshape import with_empty_groups
 from launchodds.scoring.model import BANDS, Model
 from launchodds.sources.scratch import materialize
 
@@ -20,10 +20,9 @@ def encode_for(model: Model, games: DataFrame, *also: str) -> DataFrame:
     """
     plain = [name for name in model.features if name in PLAIN_FEATURES]
     flags = [name for name in model.features if name not in PLAIN_FEATURES]
-    known = list(map(flag_of_column, flags))
-    features = engineer(games, [*plain, *also], sizes={}, named=F.array_intersect(texts(known), all_flags()))
-    rows, tests = indicators(features.rows, "named", known)
-    value_of = dict(zip(flags, tests, strict=True))
+    packed = PackedSet("flag", list(map(flag_of_column, flags)))
+    rows = engineer(games, [*plain, *also], sizes={}, **packed.pack(all_flags())).rows
+    value_of = dict(zip(flags, packed.tests(), strict=True))
     values = ", ".join(f"double({value_of.get(name, name)})" for name in model.features)
     return rows.selectExpr("appid", "success", *also, f"array({values}) AS features")
 

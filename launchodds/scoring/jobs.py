@@ -83,5 +83,5 @@ def attribution_ranking(spark: SparkSession, data_dir: str, model_dir: str | Non
 
 
 def hypothesis_verdicts(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Judge the five business hypotheses by where their features rank in the model's attributions."""
+    """Rate the five business hypotheses by where their features rank in the model's attributions."""
     return attributions.verdicts(attribution_ranking(spark, data_dir, model_dir))

@@ -1,4 +1,4 @@
-"""Which games a model learns from and which it is judged on. All models share the same folds."""
+"""Which games a model learns from and which it is tested on. All models share the same folds."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from launchodds.functions import csv_text
-from launchodds.functions.bitsets import bitset, subsets
+from launchodds.functions.bitsets import PackedSet, bitset, subsets
 from launchodds.functions.literals import list_items, tag_names, tag_votes
 from launchodds.functions.numbers import iso_day, measured_number, plain_boolean, plain_decimal, plain_integer
 from launchodds.functions.text import capitalize_words, strip
@@ -98,3 +98,11 @@ def test_bitsets_and_their_subsets(spark):
     sets = literal_table(spark, [(["d", "x", None, "a", "d", "c"],), ([],)], "members array<string>")
     found = sets.select(bitset("members", "abcd").alias("bits")).select("bits", F.sort_array(subsets("bits")))
     assert dict(found.collect()) == {0b1101: [0, 1, 4, 5, 8, 9, 12, 13], 0: [0]}
+
+
+def test_a_packed_set_has_more_members_than_one_number_has_bits(spark):
+    universe, held = [f"member {number}" for number in range(130)], [0, 61, 62, 124, 129]
+    members, packed = [universe[number] for number in held], PackedSet("some", universe)
+    rows = literal_table(spark, [(members[::-1],)], "members array<string>").withColumns(packed.pack("members"))
+    assert [number for number, bit in enumerate(rows.selectExpr(*packed.tests()).first()) if bit] == held
+    assert rows.select(packed.unpack(universe)).first()[0] == members

@@ -13,7 +13,6 @@ from launchodds.operators.joins import Lookup
 from launchodds.operators.moments import column_correlations, sample_skewness
 from launchodds.operators.neighbours import nearest_neighbours
 from launchodds.operators.quantiles import quantiles
-from launchodds.operators.reshape import indicators
 from launchodds.operators.running import SLICE, Slices, running_totals
 from launchodds.operators.sampling import exact_sample, random_parts
 from launchodds.operators.small import collect_small, literal_table, pin
@@ -136,14 +135,6 @@ def test_moments_of_constant_and_tiny_samples(spark):
     assert tuple(rows.agg(sample_skewness(F.col("constant")), sample_skewness(F.col("lonely"))).first()) == (0, None)
 
 
-def test_indicators_cover_more_members_than_one_number_has_bits(spark):
-    universe = [f"member {number}" for number in range(130)]
-    held = [0, 61, 62, 124, 129]
-    rows = literal_table(spark, [([universe[i] for i in held],)], "members array<string>")
-    prepared, tests = indicators(rows, "members", universe)
-    assert np.flatnonzero(prepared.selectExpr(*tests).first()).tolist() == held
-
-
 def test_exact_sample_is_even_and_ignores_the_layout(spark):
     rows = spark.range(100_000)
     sample = set(by("id", exact_sample(rows, "id", 5000, seed=42)))
