@@ -13,6 +13,7 @@ from launchodds.assistant.intents import GENRE_KEYWORDS
 from launchodds.functions.bitsets import bitset, subsets
 from launchodds.functions.conditions import first_that_holds
 from launchodds.operators.joins import Lookup
+from launchodds.operators.layout import before_fan_out
 from launchodds.operators.running import running_totals
 from launchodds.sources.scratch import materialize
 
@@ -117,5 +118,6 @@ class ListRequests:
             .where("top_n > 0 AND successes > 0")
             .select("question_id", "top_n", "successes", *_FILTER, F.explode(all_pages).alias("page"))
         )
+        pages = before_fan_out(pages, ["question_id", "page"])
         listed = Lookup(placed, [*_FILTER, "page"]).join_to(pages, ["question_id"]).where("place <= top_n")
         return listed.selectExpr("question_id", "place", "appid", *LISTED_FEATURES, "successes AS successful_matches")
