@@ -13,7 +13,7 @@ from launchodds.assistant.intents import GENRE_KEYWORDS
 from launchodds.functions.bitsets import bitset, subsets
 from launchodds.functions.conditions import first_that_holds
 from launchodds.operators.joins import Lookup
-from launchodds.operators.layout import before_fan_out
+from launchodds.operators.layout import spread_out
 from launchodds.operators.running import running_totals
 from launchodds.sources.scratch import materialize
 
@@ -67,7 +67,8 @@ class ListRequests:
         """For each requested filter that has games: their totals, the ``longest`` list asked for, and a cutoff.
 
         Games are grouped into cells, each led by its first successful game. A list of n games can't reach past the
-        n-th of these leaders, so that one's position is a safe cutoff; with fewer leaders there is none.
+        n-th of these leaders, so that one's position is a safe cutoff; with fewer leaders there is none. The window
+        runs over cells, whose number is bounded by those of genre sets, years and tag counts.
         """
         cells = self.games.groupBy(*_FILTER, "tag_count").agg(
             F.count("*").alias("games"),
@@ -118,6 +119,6 @@ class ListRequests:
             .where("top_n > 0 AND successes > 0")
             .select("question_id", "top_n", "successes", *_FILTER, F.explode(all_pages).alias("page"))
         )
-        pages = before_fan_out(pages, ["question_id", "page"])
+        pages = spread_out(pages, ["question_id", "page"])
         listed = Lookup(placed, [*_FILTER, "page"]).join_to(pages, ["question_id"]).where("place <= top_n")
         return listed.selectExpr("question_id", "place", "appid", *LISTED_FEATURES, "successes AS successful_matches")

@@ -15,7 +15,7 @@ from launchodds.features.vocabulary import GENRES_ONLY, PREFIXES, genre_label
 from launchodds.functions.bitsets import bitset, subsets
 from launchodds.functions.constants import texts
 from launchodds.operators.joins import Lookup
-from launchodds.operators.layout import before_fan_out
+from launchodds.operators.layout import spread_out
 from launchodds.sources.scratch import materialize
 
 DEFAULT_YEAR_FROM = 2018
@@ -80,7 +80,7 @@ class Dashboard:
         ``by`` must have few values; it may be a generator, for games that count towards several items.
         """
         own_subsets = F.when(F.col("any_genre"), F.array(F.lit(0))).otherwise(F.array_remove(subsets("genres"), 0))
-        filters = before_fan_out(self.views.select(*FILTER).distinct(), FILTER)
+        filters = spread_out(self.views.select(*FILTER).distinct(), FILTER)
         terms = materialize(filters.withColumn("subset", F.explode(own_subsets)))
         cells = self._cells(by, where, wanted=terms.select("subset").distinct())
 
@@ -113,7 +113,7 @@ class Dashboard:
         keys = ["year", "band", "success", "item"]
         exact = described.groupBy(*keys, "held").agg(F.count("*").alias("games"), F.sum("price").alias("prices"))
         return (
-            before_fan_out(exact, keys)
+            spread_out(exact, keys)
             .withColumn("subset", F.explode(subsets("held")))
             .join(F.broadcast(wanted), "subset", "left_semi")
             .groupBy(*keys, "subset")

@@ -28,8 +28,8 @@ def use_all_cores(table: DataFrame, key: str) -> DataFrame:
     return table.repartition(shares, key)
 
 
-def before_fan_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Spread rows that are about to multiply. Adaptive execution would merge their partitions by present size."""
+def spread_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Spread rows that will multiply or cost much. Adaptive execution would merge partitions by present size."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
 
 

@@ -30,9 +30,13 @@ UNSLICED_ROWS = Limit("spark.launchodds.unslicedRows", 100_000)
 # Lookup tables up to this measured size are broadcast.
 BROADCAST_BYTES = Limit("spark.launchodds.broadcastBytes", 32 * 2**20)
 
-# No result depends on these; they suit the jobs' many short passes and long-lived streaming state.
-DEFAULT_SETTINGS = {
+# No result depends on any of these settings.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -40,19 +44,17 @@ DEFAULT_SETTINGS = {
     # Estimates ignore exploded rows, so Spark may broadcast only what it has measured.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the default settings. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("launchodds").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session. ``settings`` and ``spark-submit`` override the SQL defaults; the latter may set the master."""
+    builder = SparkSession.builder.appName("launchodds").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = dict(spark.sparkContext.getConf().getAll()) | dict(settings or {})
+    for setting in _SQL_DEFAULTS.keys() - given.keys():
+        spark.conf.set(setting, _SQL_DEFAULTS[setting])
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -84,8 +84,12 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     return _as_deliveries(filled).unionByName(empty_files(spark, folder))
 
 
+def watch_folder(spark: SparkSession, folder: str, file_format: str, schema: str, files_per_batch: int) -> DataFrame:
+    """A stream of all files that land in the folder. By default Spark would skip those that seem a week old."""
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.load(str(folder), file_format, schema, **options)
+
+
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """A stream of the files that land in the folder, without the empty ones."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark would skip files whose modification time lies a week behind the newest.
-    return _as_deliveries(reader.option("maxFileAge", "36500d").load(str(folder)).where("length > 0"))
+    return _as_deliveries(watch_folder(spark, folder, "binaryFile", _FILE_SCHEMA, files_per_batch).where("length > 0"))

@@ -18,14 +18,16 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, named = spark.sparkContext, spark.conf.get(_SETTING, None)
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get(_SETTING, None)
-            if not folder and context.master.partition("[")[0] != "local":
+        current = context.getCheckpointDir()
+        if named and not (current or "").startswith(storage.join(storage.qualified(spark, named), "")):
+            context.setCheckpointDir(named)
+        elif current is None:
+            if context.master.partition("[")[0] != "local":
                 raise MissingInputError(f"Set {_SETTING} to a folder that all executors share.")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="launchodds-"))
-    return context.getCheckpointDir()
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="launchodds-"))
+        return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from launchodds.sources import schemas, storage
 from launchodds.sources.batches import BatchTable
+from launchodds.sources.deliveries import watch_folder
 from launchodds.sources.tables import conform, read_table
 
 # The batch under which a job stores what it starts from; a stream's own batches count from 0.
@@ -22,8 +23,7 @@ _ROWS_PER_FILE = 1_000_000
 def watch_table(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """A stream of the Parquet files that land in a folder, read with the declared schema of the input table."""
     declared = schemas.TABLES[table]
-    reader = spark.readStream.schema(schemas.ddl(declared)).option("maxFilesPerTrigger", files_per_batch)
-    return conform(reader.parquet(str(folder)), declared)
+    return conform(watch_folder(spark, folder, "parquet", schemas.ddl(declared), files_per_batch), declared)
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, inbox: str, batches: int) -> DataFrame:

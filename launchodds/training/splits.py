@@ -37,8 +37,10 @@ def stratified_folds(labelled: DataFrame, folds: int = FOLDS, seed: int = SEED)
 
 def training_set(matrix: Matrix, seed: int = SEED) -> Matrix:
     """The matrix with each game's ``fold``, laid out and materialized for many passes."""
-    rows = matrix.rows.join(stratified_folds(matrix.rows, seed=seed).drop("success"), "appid")
-    return Matrix(materialize(repeatable_layout(rows, ["appid"], MIN_TASK_GAMES, matrix.rows.count())), matrix.names)
+    folds, games = stratified_folds(matrix.rows, seed=seed).drop("success"), matrix.rows.count()
+    # Both sides get the final layout first, so the join needs no shuffle of its own.
+    wide, narrow = (repeatable_layout(rows, ["appid"], MIN_TASK_GAMES, games) for rows in (matrix.rows, folds))
+    return Matrix(materialize(wide.join(narrow.hint("merge"), "appid")), matrix.names)
 
 
 def fold_splits() -> list[Split]:
