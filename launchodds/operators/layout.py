@@ -5,8 +5,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from launchodds.session import shuffle_partitions
-
 MAX_PARTITION_ROWS = 500_000
 
 _SHARE_BYTES = 2**18
@@ -28,9 +26,13 @@ def use_all_cores(table: DataFrame, key: str) -> DataFrame:
     return table.repartition(shares, key)
 
 
-def spread_out(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Spread rows that will multiply or cost much. Adaptive execution would merge partitions by present size."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
+def spread_out(rows: DataFrame, key: Sequence[str], count: int = 0) -> DataFrame:
+    """Give all cores a share of rows that will multiply or cost much; a known large ``count`` gets more partitions.
+
+    Adaptive execution would merge their partitions by present size.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(count / MAX_PARTITION_ROWS)), *key)
 
 
 def repeatable_layout(rows: DataFrame, key: Sequence[str], min_rows: int, count: int | None = None) -> DataFrame:

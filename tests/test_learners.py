@@ -60,6 +60,10 @@ def test_folds_are_even_shuffled_and_ignore_the_layout(spark, request):
     assert_same_rows(stratified_folds(labelled.repartition(3)), folds.to_dict("records"))
 
 
+def test_a_training_set_is_partitioned_by_its_size_not_by_the_shuffle_setting(spark, data):
+    assert data.rows.rdd.getNumPartitions() == min(2, spark.sparkContext.defaultParallelism)
+
+
 @pytest.mark.parametrize(
     "settings",
     [
