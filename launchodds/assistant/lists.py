@@ -80,7 +80,7 @@ class ListRequests:
         is_cutoff = F.col("appid").isNotNull() & (F.col("leader_no") >= F.col("longest"))
         return (
             Lookup(wanted, _FILTER)
-            .join_to(_fitting(cells), ["tag_count", "appid"])
+            .join_to(_fitting(spread_out(cells, _FILTER)), ["tag_count", "appid"])
             .withColumn("leader_no", leader_no)
             .groupBy(*_FILTER, "longest")
             .agg(

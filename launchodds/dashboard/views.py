@@ -80,9 +80,9 @@ class Dashboard:
         ``by`` must have few values; it may be a generator, for games that count towards several items.
         """
         own_subsets = F.when(F.col("any_genre"), F.array(F.lit(0))).otherwise(F.array_remove(subsets("genres"), 0))
-        filters = spread_out(self.views.select(*FILTER).distinct(), FILTER)
-        terms = materialize(filters.withColumn("subset", F.explode(own_subsets)))
-        cells = self._cells(by, where, wanted=terms.select("subset").distinct())
+        selections = self.views.select("any_genre", "genres").distinct()
+        cells = self._cells(by, where, wanted=selections.select(F.explode(own_subsets).alias("subset")).distinct())
+        terms = spread_out(self.views.select(*FILTER).distinct(), FILTER).withColumn("subset", F.explode(own_subsets))
 
         sign = F.when((F.col("subset") == 0) | (F.bit_count("subset") % 2 == 1), 1).otherwise(-1)
         games, is_paid = sign * F.col("games"), F.col("band") != "free"

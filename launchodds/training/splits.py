@@ -16,7 +16,7 @@ from launchodds.sources.scratch import materialize
 FOLDS = 5
 
 # Below this many games a training task spends more time starting than working.
-MIN_TASK_GAMES = 2_000
+MIN_TASK_GAMES = 1_200
 
 
 @dataclass(frozen=True, eq=False)

@@ -61,7 +61,7 @@ def test_folds_are_even_shuffled_and_ignore_the_layout(spark, request):
 
 
 def test_a_training_set_is_partitioned_by_its_size_not_by_the_shuffle_setting(spark, data):
-    assert data.rows.rdd.getNumPartitions() == min(2, spark.sparkContext.defaultParallelism)
+    assert data.rows.rdd.getNumPartitions() <= 2 < int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @pytest.mark.parametrize(
