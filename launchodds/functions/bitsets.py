@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from launchodds.functions.constants import texts
+from launchodds.functions.constants import name_at, texts
 from launchodds.functions.numbers import or_zero
 
 MAX_MEMBERS = 62
@@ -55,9 +55,16 @@ class PackedSet:
         return [f"int(shiftright({word}, {bit}) & 1)" for word, size in sizes.items() for bit in range(size)]
 
     def unpack(self, labels: Sequence[str]) -> Column:
-        """An array of the labels of the held members, given a label for each member."""
+        """An array of the labels of the held members, given a label for each member.
+
+        The bits enter the lambda as its argument. A captured column would be inlined by the optimizer, and all the
+        parsing behind it repeated for every member.
+        """
 
         def held(word: str, part: slice) -> Column:
-            return F.filter(texts(labels[part]), lambda _, bit: F.bit_get(word, bit) == 1)
+            def label(bits: Column, position: Column) -> Column:
+                return F.when(F.bit_get(bits, position) == 1, name_at(labels[part], position))
+
+            return F.array_compact(F.transform(F.array_repeat(word, len(labels[part])), label))
 
         return F.concat(texts([]), *[held(word, part) for word, part in self.words.items()])

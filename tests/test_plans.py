@@ -57,3 +57,8 @@ def test_no_step_pairs_all_rows_or_leaves_the_jvm(spark, small_dir, monkeypatch,
     plans.append(plan_of(jobs()[name](spark, small_dir)))
     assert len(plans) > 1
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", "".join(plans))
+
+
+def test_unpacking_flags_does_not_parse_again_for_each_flag(spark, awkward_dir, whole_plans):
+    plan = plan_of(engineer(read_games(spark, awkward_dir), []).rows.select("flags"))
+    assert plan.count("bit_get(lambda ") == plan.count("bit_get(") == 3
