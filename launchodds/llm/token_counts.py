@@ -95,7 +95,8 @@ class Counter:
             is_unknown = not is_piece and scores[-1] + self.unknown_score > best
             if is_unknown:
                 best = scores[-1] + self.unknown_score
-                count = counts[-1] + (len(character.encode()) if self.byte_fallback else not after_unknown)
+                size = len(character.replace(" ", _SPACE_SIGN).encode())
+                count = counts[-1] + (size if self.byte_fallback else not after_unknown)
             after_unknown = is_unknown
             scores.append(best)
             counts.append(count)
