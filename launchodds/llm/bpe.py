@@ -10,9 +10,11 @@ of their own text. Each pair of neighbours in the result comes from the left hal
 
 import json
 import os
+import re
 import string
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import compress, pairwise
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ LEAF_CHARS = 2**14
 _IDS = pa.list_(pa.int32())
 _FIRST_REACH = 128
 _CALL_BYTES = 2**16
+# Latin, Greek and Cyrillic lie below this code point. Their letters don't compose with each other.
+_ALPHABETS_END = 0x530
 # Pre-tokenizers and normalizers that never look across the start of a chunk; see ``ChunkCache``.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLITS = (
@@ -86,7 +90,28 @@ class Encoder:
         # A window's edge may garble an added token or a contraction, so agreement must reach further than that.
         self.margin = 8 + max(map(len, added), default=0)
         marks = "".join(set(string.punctuation).difference(*added))
-        self.cache = chunks.ChunkCache(self._lists, marks) if _works_word_by_word(parsed) else None
+        self.cache = None
+        if _works_word_by_word(parsed):
+            self.spelling = self._spelling()
+            self.plain_word = re.compile(f" ?[{''.join(map(chr, self.spelling)).strip()}]+")
+            self.cache = chunks.ChunkCache(self._chunk_lists, marks)
+
+    def _spelling(self) -> dict[int, str]:
+        """What normalizer and pre-tokenizer make of a letter within a word, and of a space before one."""
+
+        def pieces(text: str) -> list[str]:
+            normal = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+            return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+        words = {point: pieces(chr(point) + "a") for point in range(_ALPHABETS_END) if chr(point).isalpha()}
+        return {point: word[0][:-1] for point, word in (words | {ord(" "): pieces(" a")}).items() if len(word) == 1}
+
+    def _chunk_lists(self, texts: list[str]) -> pa.Array:
+        """A word of plain letters goes straight to the merges, which saves most of the tokenizer's time."""
+        merge, is_plain = self.tokenizer.model.tokenize, [bool(self.plain_word.fullmatch(text)) for text in texts]
+        words = ([token.id for token in merge(word.translate(self.spelling))] for word in compress(texts, is_plain))
+        others = self._lists(list(compress(texts, map(not_, is_plain))))
+        return pa.concat_arrays([others, pa.array(words, _IDS)]).take(np.argsort(np.argsort(is_plain, kind="stable")))
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

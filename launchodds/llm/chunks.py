@@ -5,11 +5,12 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-SLICE_BYTES = 2**22
+SLICE_BYTES = 2**21
 
-_MAX_KNOWN = 2**20
-_MAX_KNOWN_BYTES = 2**26
+_SLOTS = 2**22
+_MAX_KNOWN_BYTES = 48 * 2**20
 # First bytes of the UTF-8 forms of all white space.
 _SPACE_LEADS = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
 
@@ -31,8 +32,9 @@ class ChunkCache:
         self.is_blank = _byte_table(b" \n")
         self.is_letter = _byte_table(string.ascii_letters.encode())
         self.may_be_space = _byte_table(_SPACE_LEADS)
-        self.known = pa.array([], pa.large_string())
-        self.results = compute([])
+        self.known, self.results = pa.array([""], pa.large_string()), compute([""])
+        # By a chunk's hash, its place among the known ones. Another chunk may have taken the slot since.
+        self.places = np.zeros(_SLOTS, np.int32)
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         texts = pa.concat_arrays([texts]).cast(pa.large_string())
@@ -40,7 +42,7 @@ class ChunkCache:
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8, edges[-1])
         opens = np.zeros(len(data) + 1, bool)
         opens[edges] = True
-        at = np.flatnonzero((self.is_blank | self.is_mark)[data[1:-1]]) + 1
+        at = np.flatnonzero((self.is_blank | self.is_mark).take(data[1:-1])) + 1
         before, here, after = data[at - 1], data[at], data[at + 1]
         lone_blank = self.is_blank[here] & (before > 0x20) & ~self.may_be_space[after] & ~opens[at + 1]
         opens[at[lone_blank | (self.is_mark[here] & self.is_letter[before])]] = True
@@ -51,13 +53,18 @@ class ChunkCache:
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The results of all chunks in order, and the offsets of each text's chunks."""
         chunks, offsets = self._cut(texts)
-        seen = len(self.known)
-        numbered = pa.concat_arrays([self.known, chunks]).dictionary_encode()
-        self.results = pa.concat_arrays([self.results, self.compute(numbered.dictionary[seen:].to_pylist())])
-        self.known = numbered.dictionary
-        results = self.results.take(numbered.indices[seen:])
+        numbered = chunks.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(hash, distinct), np.int64, len(distinct)) % _SLOTS
+        places = self.places[slots]
+        new = np.flatnonzero(pc.not_equal(self.known.take(places), numbered.dictionary))
+        places[new] = self.places[slots[new]] = len(self.known) + np.arange(len(new))
+        self.results = pa.concat_arrays([self.results, self.compute(distinct[new].tolist())])
+        self.known = pa.concat_arrays([self.known, numbered.dictionary.take(new)])
+        results = self.results.take(places).take(numbered.indices)
         # Common words are met early, so the older half is the one worth keeping.
-        while len(self.known) > _MAX_KNOWN or self.known.nbytes + self.results.nbytes > _MAX_KNOWN_BYTES:
+        while len(self.known) > 1 and self.known.nbytes + self.results.nbytes > _MAX_KNOWN_BYTES:
             half = len(self.known) // 2
             self.known, self.results = self.known[:half], self.results[:half]
+            self.places[self.places >= half] = 0
         return results, offsets
