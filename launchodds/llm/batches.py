@@ -21,6 +21,7 @@ T = TypeVar("T")
 SLICE_BYTES = 2**18
 _ROW_BYTES = 16
 _BATCH_BYTES = 2**22
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class PerWorker(Generic[T]):
@@ -93,6 +94,20 @@ def batched(items: Iterable[T], size: Callable[[T], int], budget: int = _BATCH_B
         yield held
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark hand Python small batches; both sides hold each several times."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], fields: str
+) -> DataFrame:
+    """``mapInArrow`` over batches of bounded size."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(function, fields)
+
+
 def annotate(
     rows: DataFrame,
     source: Column,
@@ -107,6 +122,7 @@ def annotate(
     """
     struct, schema = StructType.fromDDL(fields), arrow_schema(fields)
     worker = PerWorker(rows.sparkSession, build)
+    _limit_batches(rows.sparkSession)
 
     @F.arrow_udf(struct)
     def annotations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from launchodds.llm.batches import PerWorker, arrow_schema, slices, text_or_empty
+from launchodds.llm.batches import PerWorker, arrow_schema, map_batches, slices, text_or_empty
 from launchodds.llm.templates import NAME, WORD, Templater, Tokens
 from launchodds.llm.words import windows
 from launchodds.operators.arrays import from_matrix
@@ -105,7 +105,7 @@ def _windows(texts: DataFrame, widths: Sequence[int], wanted: _BloomFilter | Non
                     if len(owner):
                         yield pa.record_batch([part["owner"].take(owner), *columns], schema=schema)
 
-    return texts.mapInArrow(cut, _WINDOWS)
+    return map_batches(texts, cut, _WINDOWS)
 
 
 def _item_windows(benchmark: DataFrame, rule: Overlap) -> DataFrame:

@@ -1,17 +1,12 @@
 """The corpus operators as jobs over a data folder."""
 
 import os
-import zlib
-from collections.abc import Iterator
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchodds.errors import MissingInputError
 from launchodds.llm import bpe, warc
-from launchodds.llm.batches import annotate, flat
 from launchodds.llm.decontamination import flag_contamination
 from launchodds.llm.language import fit_languages, label_languages
 from launchodds.llm.near_duplicates import SIMILARITY, duplicate_classes
@@ -131,19 +126,19 @@ def convert_archives(spark: SparkSession, data_dir: str, output_dir: str | None
     return warc.convert(warc.list_archives(spark, data_dir, "*.{arc,arc.gz}"), Output(spark, output_dir).path("warc"))
 
 
-def _id_checksums(lists: pa.Array) -> Iterator[list[int]]:
-    ids, offsets = flat(lists)
-    yield [zlib.crc32(ids[start:stop].astype("<u4")) for start, stop in pairwise(offsets)]
-
-
 def token_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_file: str | None = None, end_id: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tokenizer_file: str | None = None,
+    end_id: int = 2,
 ) -> DataFrame:
     """Write all documents' token ids as binary records, read them back, and give each one's place and checksum."""
     folder, docs = Output(spark, output_dir).path("tokens"), read_corpus_table(spark, data_dir, "documents")
     write_records(docs, folder, vocabulary_path(tokenizer_file, BPE_FILE), end_id)
-    records = annotate(read_records(spark, folder), F.col("ids"), "ids_crc32 long", lambda: _id_checksums)
-    return records.select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), "ids_crc32")
+    return read_records(spark, folder, packed=True).selectExpr(
+        "doc_id", "start", "length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32"
+    )
 
 
 def near_duplicates(spark: SparkSession, data_dir: str, similarity: float = SIMILARITY) -> DataFrame:

@@ -16,7 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchodds.llm.batches import PerWorker, annotate, arrow_schema, as_lists, offsets_of, slices, text_or_empty
+from launchodds.llm.batches import (
+    PerWorker,
+    annotate,
+    arrow_schema,
+    as_lists,
+    map_batches,
+    offsets_of,
+    slices,
+    text_or_empty,
+)
 from launchodds.llm.words import IDEOGRAPH, LETTER, Runs, Splitter, character_table, owners
 from launchodds.operators.sampling import uniform
 from launchodds.operators.small import collect_arrow, collect_small, literal_table
@@ -148,8 +157,7 @@ def fit_languages(docs: DataFrame, sample_size: int = 5_000, seed: int = SEED) -
             yield pa.record_batch([np.full(len(seen), language), seen, total[seen]], schema=schema)
 
     summed = (
-        sample.select("language", "text")
-        .mapInArrow(count, _COUNTS)
+        map_batches(sample.select("language", "text"), count, _COUNTS)
         .groupBy("language", "feature")
         .agg(F.sum("occurrences").alias("occurrences"))
     )

@@ -22,7 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchodds.llm import chunks, files
-from launchodds.llm.batches import PerWorker, arrow_schema, as_lists, batched, offsets_of, slices, text_or_empty
+from launchodds.llm.batches import (
+    PerWorker,
+    arrow_schema,
+    as_lists,
+    batched,
+    map_batches,
+    offsets_of,
+    slices,
+    text_or_empty,
+)
 from launchodds.llm.bpe import Encoder, read_tokenizer
 from launchodds.llm.framing import CorruptRecordError, Framer
 from launchodds.operators.joins import Lookup
@@ -35,6 +44,7 @@ from launchodds.sources.tables import read_parquet
 _PREFIX = "<q?B"
 _INDEX = "doc_id long, file int, offset long, length long, n_tokens long, start long"
 _DOCUMENTS = "doc_id long, start long, ids array<int>"
+_PACKED_DOCUMENTS = "doc_id long, start long, ids binary"
 
 
 def _file_path(folder: str, number: int) -> str:
@@ -57,6 +67,10 @@ def _deserialize(payloads: Sequence[bytes]) -> tuple[list[int | None], np.ndarra
     return doc_ids, np.concatenate(sequences).astype(np.int32), offsets_of([len(ids) for ids in sequences])
 
 
+def _as_bytes(ids: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    return [ids[start:stop].astype("<u4").tobytes() for start, stop in pairwise(offsets)]
+
+
 def write_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> None:
     """Encode the whole ``text`` of every row, append ``end_id``, and write the records into an empty folder.
 
@@ -88,7 +102,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     order = [F.col("doc_id"), F.xxhash64("text")]
-    placed = store(texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, _INDEX))
+    placed = store(map_batches(texts.repartitionByRange(*order).sortWithinPartitions(*order), write, _INDEX))
     sizes = placed.groupBy("file").agg(F.count("*").alias("records"), F.sum("n_tokens").alias("tokens"))
     listing = running_totals(sizes.withColumn("all", F.lit(0)), ["all"], [F.col("file")], {"before": F.col("tokens")})
     starts = Lookup(listing.drop("all"), ["file"])
@@ -97,12 +111,14 @@ def write_records(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
     starts.table.withColumnRenamed("before", "start").write.parquet(storage.join(folder, "files.parquet"))
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
     """``doc_id``, ``start`` and ``ids`` of all records, each file streamed by one task.
 
+    If ``packed``, ids are not a list but bytes, as a training loop takes them: little-endian 32-bit integers.
     The job fails on a record that differs from its checksums, and on a file that lacks records.
     """
-    folder, schema = storage.qualified(spark, folder), arrow_schema(_DOCUMENTS)
+    fields, as_column = (_PACKED_DOCUMENTS, _as_bytes) if packed else (_DOCUMENTS, as_lists)
+    folder, schema = storage.qualified(spark, folder), arrow_schema(fields)
     listing = read_parquet(spark, storage.join(folder, "files.parquet"), "list of record files")
     framer = PerWorker(spark, Framer)
 
@@ -112,12 +128,12 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
             with files.reading(path) as stream:
                 for frames in batched(framer.get().split(stream, path), len):
                     doc_ids, ids, offsets = _deserialize(framer.get().payloads(frames, path))
-                    yield pa.record_batch([doc_ids, start + offsets[:-1], as_lists(ids, offsets)], schema=schema)
+                    yield pa.record_batch([doc_ids, start + offsets[:-1], as_column(ids, offsets)], schema=schema)
                     start, records = start + offsets[-1], records + len(frames)
             if records != file["records"]:
                 raise CorruptRecordError(f"{path} has {records} records instead of {file['records']}.")
 
-    return files.task_for_each(listing).mapInArrow(read, _DOCUMENTS)
+    return files.task_for_each(listing).mapInArrow(read, fields)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:

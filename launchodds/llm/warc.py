@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from launchodds.errors import InputError
 from launchodds.llm import arc, files
-from launchodds.llm.batches import arrow_schema, batched, slices
+from launchodds.llm.batches import arrow_schema, batched, map_batches, slices
 from launchodds.operators.joins import Lookup
 from launchodds.sources import storage
 from launchodds.sources.scratch import store
@@ -101,7 +101,7 @@ def _scan(archives: DataFrame, parse: Callable[[BinaryIO, str], Iterator[dict]],
             yield pa.RecordBatch.from_pylist(held, schema)
 
     if "content" in archives.columns:
-        return archives.select("path", F.col("content").cast("binary")).mapInArrow(scan, fields)
+        return map_batches(archives.select("path", F.col("content").cast("binary")), scan, fields)
     return files.task_for_each(archives.select("path").distinct()).mapInArrow(scan, fields)
 
 
@@ -191,7 +191,7 @@ def convert(archives: DataFrame, folder: str, precedence: Column | None = None,
     earliest = -F.regexp_replace("date", r"\D", "").cast("long")
     records = _with_revisits(parsed.where("damage IS NULL"), earliest if precedence is None else precedence)
     manifest = storage.join(folder, "manifest.parquet")
-    records.select(*_FIELDS, "http_head", "payload").mapInArrow(write, _MANIFEST).write.parquet(manifest)
+    map_batches(records.select(*_FIELDS, "http_head", "payload"), write, _MANIFEST).write.parquet(manifest)
     return spark.read.schema(_MANIFEST).parquet(manifest)
 
 
