@@ -19,7 +19,7 @@ class Components:
         self._roots: Lookup | None = None
 
     def label(self, rows: DataFrame, node: str, name: str, spread_by: str | None = None) -> DataFrame:
-        """Put the class of the column ``node`` into the column ``name``; ``spread_by`` tells a hot node's rows apart."""
+        """Put the class of the column ``node`` into ``name``; ``spread_by`` tells a hot node's rows apart."""
         if self._roots is None:
             return rows.withColumn(name, F.col(node))
         found = self._roots.join_to(rows.withColumn("_member", F.col(node)), [spread_by or node], "left")

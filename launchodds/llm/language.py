@@ -136,7 +136,7 @@ def fit_languages(docs: DataFrame, sample_size: int = 5_000, seed: int = SEED) -
     """Learn from ``text`` and ``lang``, ignoring rows where either is null.
 
     A language with more than ``sample_size`` documents is learned from about that many, drawn by a hash of their
-    text. Executors count the features; only the model, whose size is fixed for each language, is collected.
+    text; copies count once. Executors count the features, and only the model, of fixed size a language, is collected.
     """
     spark, schema = docs.sparkSession, arrow_schema(_COUNTS)
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
@@ -157,7 +157,7 @@ def fit_languages(docs: DataFrame, sample_size: int = 5_000, seed: int = SEED) -
             yield pa.record_batch([np.full(len(seen), language), seen, total[seen]], schema=schema)
 
     summed = (
-        map_batches(sample.select("language", "text"), count, _COUNTS)
+        map_batches(sample.select("language", "text").distinct(), count, _COUNTS)
         .groupBy("language", "feature")
         .agg(F.sum("occurrences").alias("occurrences"))
     )

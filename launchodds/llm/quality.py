@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from launchodds.errors import TooLargeError
 from launchodds.llm.batches import annotate, as_lists, flat, offsets_of, text_or_empty
-from launchodds.llm.words import GAP, Splitter, chain, character_table, mix, owners
+from launchodds.llm.words import GAP, Splitter, character_table, mix, owners, windows
 from launchodds.operators.joins import Lookup
 from launchodds.operators.sampling import exact_sample, uniform
 from launchodds.operators.small import collect_arrow
@@ -59,7 +59,8 @@ class _Featurizer:
         words, gaps = runs.where(runs.kinds != GAP), runs.where(runs.kinds == GAP)
         owner, sizes = owners(words.offsets), np.diff(words.offsets)
         bags = [self._bag(words.hashes, owner), self._bag(gaps.hashes, owners(gaps.offsets))]
-        pairs, _ = self._bag(mix(chain(words.hashes[:-1], words.hashes[1:]))[np.diff(owner) == 0], _followers(owner))
+        pair_hashes, firsts = windows(words.hashes, words.offsets, 2)
+        pairs, _ = self._bag(pair_hashes, owner[firsts])
         tallies = (
             bags[0][0] >> _HASH_BITS,
             pairs >> _HASH_BITS,
@@ -80,10 +81,6 @@ class _Featurizer:
         return [as_lists(features, offsets), as_lists(values, offsets)]
 
 
-def _followers(owner: np.ndarray) -> np.ndarray:
-    return owner[1:][np.diff(owner) == 0]
-
-
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
@@ -93,7 +90,9 @@ def _ordered(free: np.ndarray) -> np.ndarray:
     return np.cumsum(np.concatenate([free[:1], np.exp(free[1:])]))
 
 
-def cumulative_link_loss(places: np.ndarray, ranks: np.ndarray, free: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def cumulative_link_loss(
+    places: np.ndarray, ranks: np.ndarray, free: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The negative log-likelihood of grades numbered from 0, and its gradients by ``places`` and by ``free``."""
     edges = np.concatenate([[-np.inf], _ordered(free), [np.inf]])
     low, high = edges[ranks] - places, edges[ranks + 1] - places

@@ -75,7 +75,12 @@ class VectorIndex:
     """
 
     def __init__(
-        self, vectors: DataFrame, tables: int = 16, bucket_rows: int = 256, block_rows: int = BLOCK_ROWS, seed: int = SEED
+        self,
+        vectors: DataFrame,
+        tables: int = 16,
+        bucket_rows: int = 256,
+        block_rows: int = BLOCK_ROWS,
+        seed: int = SEED,
     ):
         usable = store(_usable(vectors))
         count, dimensions = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()

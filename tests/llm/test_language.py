@@ -29,7 +29,8 @@ def test_paths_are_the_best_of_all_paths():
     path = languages[np.searchsorted(firsts, np.arange(len(scores)), side="right") - 1]
 
     def worth(start: int, steps) -> float:
-        return sum(scores[start + at, lang] for at, lang in enumerate(steps)) - penalty * np.count_nonzero(np.diff(steps))
+        switches = np.count_nonzero(np.diff(steps))
+        return sum(scores[start + at, lang] for at, lang in enumerate(steps)) - penalty * switches
 
     for start, stop in pairwise(offsets):
         best = max(worth(start, steps) for steps in product(range(3), repeat=stop - start))

@@ -35,7 +35,8 @@ def by_patterns(text: str) -> list[tuple[str, int, int]]:
 
 
 def test_anchors_find_what_searching_the_whole_text_finds():
-    parts = [*"@@..  -+()_a:é😀İ٣\n", "1", "0", "25", "256", "007", "10.1.", CARD, "4111 1111", "+1 (555) ", "b.org", "x@y"]
+    parts = [*"@@..  -+()_a:é😀İ٣\n", "1", "0", "25", "256", "007", "10.1."]
+    parts += [CARD, "4111 1111", "+1 (555) ", "b.org", "x@y"]
     draw = random.Random(5)
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(20_000)]
     expected = list(map(by_patterns, texts))

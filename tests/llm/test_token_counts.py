@@ -30,11 +30,11 @@ def test_a_tie_goes_to_the_longer_last_piece_even_if_that_takes_more_pieces():
 
 
 @pytest.mark.parametrize("byte_fallback", [False, True])
-@pytest.mark.parametrize("inner_signs", ["abc", "abc▁.\n"])
-def test_vocabularies_full_of_ties_and_gaps(byte_fallback, inner_signs):
+@pytest.mark.parametrize("signs", ["abc", "abc▁.\n"])
+def test_vocabularies_full_of_ties_and_gaps(byte_fallback, signs):
     for seed in range(40):
         draw = random.Random(seed)
-        pieces = {draw.choice("abc▁.\n") + "".join(draw.choices(inner_signs, k=draw.randint(0, 3))) for _ in range(50)}
+        pieces = {draw.choice("abc▁.\n") + "".join(draw.choices(signs, k=draw.randint(0, 3))) for _ in range(50)}
         vocabulary = UnigramVocabulary({piece: -float(draw.randint(1, 4)) for piece in sorted(pieces)}, byte_fallback)
         texts = ["".join(draw.choices("aabbcc  ▁.\né中", k=draw.randint(0, 40))) for _ in range(40)]
         assert counts(vocabulary, texts) == [len(found) for found in unigram_tokenizer(vocabulary).encode_batch(texts)]

@@ -69,4 +69,5 @@ def test_odd_vectors_take_no_part_and_few_candidates_all_appear(spark):
 
 
 def test_an_empty_index_finds_nothing(spark):
-    assert VectorIndex(rows_table(spark, [], VECTORS)).search(rows_table(spark, [(1, [0.0, 1.0])], VECTORS)).count() == 0
+    index = VectorIndex(rows_table(spark, [], VECTORS))
+    assert index.search(rows_table(spark, [(1, [0.0, 1.0])], VECTORS)).count() == 0

@@ -67,7 +67,8 @@ def test_files_are_converted_and_read_back(spark, tmp_path):
     members = [archive(2), record(2, "http://early.example/", HEAD + TRICKY), record(2, "http://empty.example/", HEAD)]
     (source / "two.arc.gz").write_bytes(b"".join(map(gzip.compress, members)))
     written = convert_archives(spark, str(source), str(tmp_path / "out"))
-    found = by("url", warc.with_originals(warc.read_warc(written), "payload").withColumn("by", warc.http_header("server")))
+    read_back = warc.with_originals(warc.read_warc(written), "payload")
+    found = by("url", read_back.withColumn("by", warc.http_header("server")))
 
     early, late = found["http://early.example/"], found["http://late.example/a%20b"]
     assert (early["record_type"], early["date"], early["payload"]) == ("response", "1996-11-04T14:21:03Z", TRICKY)
