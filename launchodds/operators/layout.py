@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 MAX_PARTITION_ROWS = 500_000
 
+_FEW_PARTITIONS = 8
 _SHARE_BYTES = 2**18
 _ROW_GROUP_BYTES = 2**25
 
@@ -38,11 +39,10 @@ def spread_out(rows: DataFrame, key: Sequence[str], count: int = 0) -> DataFrame
 def repeatable_layout(rows: DataFrame, key: Sequence[str], min_rows: int, count: int | None = None) -> DataFrame:
     """Partition and sort rows by a unique key, whatever their order or files were.
 
-    All cores get a share as long as each has ``min_rows``, and no partition is meant to exceed
-    ``MAX_PARTITION_ROWS``. Seeded algorithms that draw partition by partition are repeatable on this layout.
-    A known ``count`` of the rows saves a pass.
+    The layout follows from the data alone, so seeded algorithms that draw partition by partition give the same result
+    on any cluster. A small table gets a few partitions as long as each has ``min_rows``, and no partition is meant to
+    exceed ``MAX_PARTITION_ROWS``. A known ``count`` of the rows saves a pass.
     """
     count = rows.count() if count is None else count
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, math.ceil(count / MAX_PARTITION_ROWS), min(cores, math.ceil(count / min_rows)))
+    partitions = max(1, math.ceil(count / MAX_PARTITION_ROWS), min(_FEW_PARTITIONS, math.ceil(count / min_rows)))
     return rows.repartition(partitions, *key).sortWithinPartitions(*key)

@@ -28,14 +28,18 @@ class Tree(NamedTuple):
         """Whether the node has no children."""
         return self.left[node] == node
 
+    def descend(self, matrix: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The node to which each row of the matrix goes next, from the one that it is at."""
+        cells = np.arange(0, matrix.size, matrix.shape[1])
+        cells += _gather(self.feature, nodes)
+        return _gather(self.left, nodes) + (_gather(matrix.ravel(), cells) >= _gather(self.threshold, nodes))
+
     def leaves(self, matrix: np.ndarray) -> np.ndarray:
         """The leaf that each row of the matrix reaches."""
-        cells, row_starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
-        node = np.zeros(len(matrix), np.intp)
+        nodes = np.zeros(len(matrix), np.intp)
         for _ in range(self.depth):
-            values = _gather(cells, row_starts + _gather(self.feature, node))
-            node = _gather(self.left, node) + (values >= _gather(self.threshold, node))
-        return node
+            nodes = self.descend(matrix, nodes)
+        return nodes
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         """The leaf value of each row."""

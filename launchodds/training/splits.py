@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchodds.features.matrix import Matrix
+from launchodds.functions.conditions import as_flag
 from launchodds.operators.layout import repeatable_layout
 from launchodds.operators.running import running_totals
 from launchodds.operators.sampling import uniform
@@ -14,6 +15,7 @@ from launchodds.session import SEED
 from launchodds.sources.scratch import materialize
 
 FOLDS = 5
+SPLIT_FEATURE = ["split_no", "feature_no"]
 
 # Below this many games a training task spends more time starting than working.
 MIN_TASK_GAMES = 1_200
@@ -55,3 +57,15 @@ def class_sizes(rows: DataFrame, splits: Sequence[Split]) -> list[tuple[int, int
     """For each split, its numbers of unsuccessful and of successful training rows."""
     sizes = [F.struct(*[F.count_if(split.train & (F.col("success") == label)) for label in (0, 1)]) for split in splits]
     return [tuple(pair) for pair in rows.agg(*sizes).first()]
+
+
+def training_value_counts(matrix: Matrix, splits: Sequence[Split]) -> DataFrame:
+    """How often (``n``) each feature has each ``value`` in the training rows of each split, from a single pass."""
+    membership = sum(as_flag(split.train) * 2**split_no for split_no, split in enumerate(splits))
+    shared = matrix.values(membership.alias("membership")).groupBy("membership", "feature_no", "value").count()
+    return materialize(
+        shared.withColumn("split_no", F.explode(F.lit(list(range(len(splits))))))
+        .where("bit_get(membership, split_no) = 1")
+        .groupBy(*SPLIT_FEATURE, "value")
+        .agg(F.sum("count").alias("n"))
+    )

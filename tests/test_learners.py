@@ -4,13 +4,17 @@ import json
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from launchodds.features.matrix import Matrix
 from launchodds.operators.small import literal_table
-from launchodds.training import blocks, boosting, forest, network
+from launchodds.training import blocks, boosting, forest, network, tuning
+from launchodds.training.binning import fit_binnings
 from launchodds.training.boosting import Fit
+from launchodds.training.full_trees import Sample
+from launchodds.training.jobs import feature_ablation, minority_oversampling
 from launchodds.training.oversampling import synthetic_rows
 from launchodds.training.parameters import (
     UNTUNED,
@@ -23,7 +27,7 @@ from launchodds.training.parameters import (
 from launchodds.training.scaling import apply_scaling, apply_to_block, as_arrays, fit_scaling
 from launchodds.training.splits import fold_splits, stratified_folds, train_on, training_set
 from tests import brute_force
-from tests.support import assert_same_rows, by, records
+from tests.support import assert_same_rows, by, records, stated
 
 NAMES = ["count", "flag", "level", "constant", "long_tail", "noise"]
 
@@ -72,15 +76,13 @@ def test_a_training_set_is_partitioned_by_its_size_not_by_the_shuffle_setting(sp
         BoostingParameters(n_estimators=3, max_depth=4, l1_penalty=4.0, l2_penalty=9.0, min_split_gain=5.0),
     ],
 )
-def test_boosting_without_overlap_is_the_textbook_algorithm(data, sample, settings):
-    model = boosting.train(data, settings, overlap=1)
+def test_boosting_is_the_textbook_algorithm(data, sample, settings):
+    model = boosting.train(data, settings)
     margins = in_order(model.score(data.rows), "margin")
     assert margins == pytest.approx(brute_force.boosted_margins(*sample, settings), abs=1e-5)
 
 
-def test_overlapping_trees_keep_their_limits_and_get_exact_leaf_values(data, sample, monkeypatch):
-    monkeypatch.setattr(blocks, "_UPDATES_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(blocks, "_FAN_IN", 3)
+def test_trees_keep_their_limits_and_get_exact_leaf_values(data, sample):
     (inputs, labels), settings = sample, BoostingParameters(n_estimators=20, max_depth=5, max_leaves=9)
     trees = boosting.train(Matrix(data.rows.repartition(9), NAMES), settings).trees
     assert len(trees) == 20 and max(len(tree.left) for tree in trees) == 17 and max(tree.depth for tree in trees) <= 5
@@ -95,6 +97,52 @@ def test_overlapping_trees_keep_their_limits_and_get_exact_leaf_values(data, sam
         margins += tree.predict(inputs)
 
 
+def test_many_shards_grow_the_same_trees_as_one(data, monkeypatch):
+    levelwise = BoostingParameters(n_estimators=5, max_depth=3, subsample=0.7, feature_share=0.7)
+    leafwise = BoostingParameters(n_estimators=2, max_depth=4, max_leaves=5, max_bins=4)
+    fits = [Fit(repr(settings), split, settings) for settings in (levelwise, leafwise) for split in fold_splits()[:2]]
+
+    def results():
+        return sorted(boosting.cross_validate(data, fits).collect()), boosting.train(data, leafwise).trees
+
+    scores, trees = results()
+    monkeypatch.setattr(blocks, "SHARD_ROWS", 800)
+    monkeypatch.setattr(blocks, "_UPDATES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(blocks, "_FAN_IN", 2)
+    sharded_scores, sharded_trees = results()
+    assert sharded_scores == scores
+    np.testing.assert_equal(list(map(tuple, sharded_trees)), list(map(tuple, trees)))
+
+
+def test_a_feature_gets_as_many_bins_as_allowed(spark):
+    rows = spark.range(3000).selectExpr("id AS appid", "array(id * id, id % 255, 1D) AS features")
+    fine, coarse = fit_binnings(Matrix(rows, list("abc")), [train_on(F.lit(True))] * 2, [UNTUNED.max_bins, 8])
+    assert (np.diff(fine.first_split).tolist(), np.diff(coarse.first_split).tolist()) == ([254, 254, 0], [7, 7, 0])
+
+
+def test_a_barred_feature_is_as_good_as_absent(data):
+    split, settings = fold_splits()[0], BoostingParameters(8, 3)
+    barred = boosting.cross_validate(data, [Fit("boosted", split, settings, without=frozenset(["count"]))])
+    narrower = Matrix(data.rows.withColumn("features", F.slice("features", 2, 5)), NAMES[1:])
+    assert_same_rows(barred, boosting.cross_validate(narrower, [Fit("boosted", split, settings)]))
+
+
+def test_any_trial_may_draw_from_the_whole_search_space():
+    drawn = [trial.parameters for trial in tuning.propose(np.random.default_rng(1), [], 400, tuning.SEARCH_SPACE, 42)]
+    assert {settings.n_estimators for settings in drawn} == set(range(100, 601, 50))
+    assert {settings.max_depth for settings in drawn} == set(range(3, 11))
+    assert {settings.min_child_weight for settings in drawn} == set(range(1, 11))
+    spans = {
+        "learning_rate": (0.01, 0.3),
+        **dict.fromkeys(["subsample", "feature_share"], (0.6, 1)),
+        **dict.fromkeys(["l1_penalty", "l2_penalty"], (1e-8, 10)),
+        "min_split_gain": (1e-8, 5),
+    }
+    for name, (low, high) in spans.items():
+        values = np.log([getattr(settings, name) / low for settings in drawn]) / np.log(high / low)
+        assert 0 <= values.min() < 0.05 and 0.95 < values.max() <= 1
+
+
 def test_row_and_feature_samples_take_their_share(data, sample):
     trees = boosting.train(data, BoostingParameters(n_estimators=6, subsample=0.6, feature_share=0.5)).trees
     used = [frozenset(tree.feature[~np.isnan(tree.threshold)]) for tree in trees]
@@ -124,7 +172,28 @@ def test_learners_never_see_held_out_labels(data, learner):
     assert in_order(again, "score") == pytest.approx(in_order(scores, "score"))
 
 
-def test_the_forest_agrees_with_a_textbook_forest(data, sample, monkeypatch):
+@pytest.mark.parametrize("learner", LEARNERS)
+def test_held_out_features_shape_no_model(data, learner):
+    split, is_distorted = fold_splits()[0], F.expr("fold = 1 AND appid % 2 = 0")
+    jitter = F.abs(F.hash("appid")) / 2**31
+    rows = data.rows.withColumn("features", F.transform("features", lambda value: value + jitter))
+    far_off = F.transform("features", lambda value: F.when(is_distorted, 1000 * value).otherwise(value))
+    scores, again = (
+        LEARNERS[learner](Matrix(version, NAMES), split).where(~is_distorted)
+        for version in (rows, rows.withColumn("features", far_off))
+    )
+    assert in_order(again, "score") == pytest.approx(in_order(scores, "score"))
+
+
+def test_the_networks_last_pass_counts(data):
+    untrained, trained = (
+        network.cross_validate(data, fold_splits()[:1], NetworkParameters(max_passes=passes))[0] for passes in (0, 1)
+    )
+    labels = in_order(trained, "success")
+    assert np.abs(in_order(trained, "score") - labels).mean() < np.abs(in_order(untrained, "score") - labels).mean()
+
+
+def test_the_forest_agrees_with_a_textbook_forest(data, sample):
     is_training, splits, parameters = in_order(data.rows, "fold") != 1, fold_splits()[:1], ForestParameters(60)
     labels = sample[1][~is_training]
     expected_scores, expected_shares = brute_force.random_forest(*sample, is_training, trees=60)
@@ -136,10 +205,17 @@ def test_the_forest_agrees_with_a_textbook_forest(data, sample, monkeypatch):
     assert brute_force.roc_auc(labels, in_order(scores, "score")) == pytest.approx(expected_roc_auc, abs=0.015)
     assert [shares[name] for name in NAMES] == pytest.approx(expected_shares, abs=0.02) and shares["constant"] == 0
 
-    monkeypatch.setattr(forest, "SHARD_ROWS", 150)
-    monkeypatch.setattr(forest, "_CROWN_DEPTHS", (2, 3))
-    in_shards, _ = forest.cross_validate(data, splits, parameters)
-    assert brute_force.roc_auc(labels, in_order(in_shards, "score")) > expected_roc_auc - 0.015
+    bounded, _ = forest.cross_validate(data, splits, replace(parameters, max_samples=400))
+    assert brute_force.roc_auc(labels, in_order(bounded, "score")) > expected_roc_auc - 0.015
+
+
+def test_a_full_tree_separates_all_rows_that_differ():
+    draw = np.random.default_rng(3)
+    inputs = np.column_stack([draw.random(500), np.zeros((500, 15))]).astype(np.float32)
+    labels = (draw.random(500) < 0.3).astype(int)
+    tree, removed = Sample(inputs, labels, np.ones(2)).grow(np.random.default_rng(4))
+    is_drawn = np.random.default_rng(4).poisson(size=500) > 0
+    assert (tree.predict(inputs) == labels)[is_drawn].all() and removed[0] > 0 == removed[1:].sum()
 
 
 def test_the_networks_gradient_equals_finite_differences():
@@ -184,6 +260,35 @@ def test_synthetic_rows_lie_between_near_training_rows(data, sample):
     assert_same_rows(again, found.drop(columns="features").to_dict("records"))
 
 
+def test_the_balanced_training_set_holds_the_older_games_and_the_synthetic_ones(spark, small_dir, tmp_path):
+    synthetic = minority_oversampling(spark, small_dir, tmp_path).count()
+    balanced = pd.read_parquet(tmp_path / "balanced_training_set.parquet")
+    older = stated("feature_table", small_dir).to_pandas().query("release_year < 2022")
+    assert sorted(balanced.appid.dropna()) == sorted(older.appid) and len(balanced) == len(older) + synthetic
+    assert balanced.success.mean() == 0.5 and balanced.features.map(len).nunique() == 1
+
+
+def test_dropping_the_tags_costs_most(spark, medium_dir, tmp_path):
+    scores = feature_ablation(spark, medium_dir, tmp_path).toArrow().to_pandas()
+    groups = scores.groupby("dropped").first()
+    assert (72 - groups.n_features).to_dict() == {
+        "none": 0,
+        **dict.fromkeys(["price_tier", "raw_price", "platforms"], 1),
+        **dict.fromkeys(["pricing", "track_record"], 3),
+        "genres": 17,
+        "tags": 22,
+    }
+    for dropped, games in scores.groupby("dropped"):
+        mean = np.mean([brute_force.roc_auc(fold.success, fold.probability) for _, fold in games.groupby("fold")])
+        assert len(games) == 4000 and groups.roc_auc[dropped] == pytest.approx(mean)
+        assert groups.delta[dropped] == pytest.approx(mean - groups.roc_auc["none"])
+    assert groups.delta["tags"] < -0.03 and groups.roc_auc["tags"] >= 0.65
+    assert groups.roc_auc.drop("tags").between(0.74, 0.95).all()
+    assert pd.read_csv(tmp_path / "ablation.csv").dropped[0] == "tags"
+    assert len(pd.read_csv(tmp_path / "ablation_folds.csv")) == 40
+    assert "The price tier adds" in (tmp_path / "report.md").read_text()
+
+
 def test_a_class_of_one_game_is_not_oversampled(data):
     first_hit = data.rows.where("success = 1").first().appid
     assert not records(synthetic_rows(data.rows, [train_on(F.expr(f"success = 0 OR appid = {first_hit}"))]))
