@@ -54,7 +54,7 @@ def request_explanations(spark: SparkSession, data_dir: str, model_dir: str | No
 
 
 def preset_outcomes(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Score the form's presets and compare each with the requests that started from it."""
+    """Recover the form's presets from the log, and compare each with the requests that started from it."""
     return presets.preset_outcomes(_requests(spark, data_dir), Model.load(spark, model_dir or data_dir))
 
 

@@ -1,62 +1,44 @@
-"""The scenarios from which users of the scoring form can start."""
+"""The scenarios from which users of the scoring form start, as the log of requests reveals them.
 
-from pyspark.sql import DataFrame, SparkSession
+Users change few fields of a preset, so its value of a field is the one that most of its requests have.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchodds.functions.numbers import or_zero
-from launchodds.operators.small import literal_table, pin
+from launchodds.operators.joins import Lookup
 from launchodds.scoring.model import Model
-from launchodds.scoring.requests import score
-from launchodds.sources import schemas
-
-# The form's values for a blockbuster, a polished small game, a free game and a first release.
-PRESETS = {
-    "preset": ("big_budget", "small_gem", "no_charge", "debut"),
-    "price": (59.99, 19.99, 0.0, 9.99),
-    "release_year": (2024, 2024, 2024, 2024),
-    "required_age": (17, 0, 13, 0),
-    "achievements": (80, 35, 50, 15),
-    "dlc_count": (3, 0, 5, 0),
-    "description_length": (4500, 2500, 3000, 1200),
-    "windows": (True, True, True, True),
-    "mac": (True, True, False, False),
-    "linux": (False, True, False, False),
-    "supported_language_count": (18, 12, 15, 2),
-    "full_audio_language_count": (8, 1, 3, 0),
-    "genre_count": (2, 3, 2, 2),
-    "category_count": (10, 7, 8, 4),
-    "tag_count": (35, 28, 25, 8),
-    "developer_game_count": (15, 4, 6, 0),
-    "developer_historical_success": (0.75, 0.50, 0.40, 0.0),
-    "publisher_historical_success": (0.80, 0.50, 0.45, 0.0),
-    "selected_genres": (
-        ["action", "adventure"],
-        ["indie", "adventure", "rpg"],
-        ["action", "casual"],
-        ["indie", "casual"],
-    ),
-}
-
-
-def preset_requests(spark: SparkSession) -> DataFrame:
-    """The presets as requests, ready to be scored or explained."""
-    columns = {name: schemas.SCORE_REQUESTS[name] for name in PRESETS}
-    return literal_table(spark, zip(*PRESETS.values(), strict=True), schemas.ddl(columns))
+from launchodds.scoring.requests import FORM_FIELDS, score
+
+
+def preset_requests(requests: DataFrame) -> DataFrame:
+    """Each ``preset`` of the distinct requests as a request of its own, ready to be scored or explained.
+
+    Leaving a field empty counts as a value. Of equally frequent values the smallest wins, and empty comes last.
+    """
+    by_field = [["preset", field] for field in FORM_FIELDS]
+    counted = F.array_position(F.array(*map(F.grouping, FORM_FIELDS)), F.lit(0).cast("byte"))
+    counts = (
+        requests.where("preset IS NOT NULL")
+        .groupingSets(by_field, "preset", *FORM_FIELDS)
+        .agg(F.count("*").alias("requests"), counted.alias("field_no"))
+    )
+    favourites = [
+        F.expr(f"min((-requests, isnull({field}), {field})) FILTER (WHERE field_no = {number})")[field].alias(field)
+        for number, field in enumerate(FORM_FIELDS, start=1)
+    ]
+    return counts.groupBy("preset").agg(*favourites)
 
 
 def preset_outcomes(requests: DataFrame, model: Model) -> DataFrame:
     """Each preset's own score, and how the requests that started from it fared after their users' changes."""
-    presets = pin(
-        score(preset_requests(requests.sparkSession), model).select(
-            "preset", F.col("probability").alias("preset_probability"), F.col("band").alias("preset_band")
-        )
+    presets = score(preset_requests(requests), model).selectExpr(
+        "preset", "probability AS preset_probability", "band AS preset_band"
     )
-    started = score(requests.join(F.broadcast(presets), "preset"), model)
-    outcomes = started.groupBy("preset").agg(
+    started = score(Lookup(presets, ["preset"]).join_to(requests, ["request_id"]), model)
+    return started.groupBy(*presets.columns).agg(
         F.count("*").alias("requests"),
         F.avg("probability").alias("mean_probability"),
         F.count_if(F.col("probability") > F.col("preset_probability")).alias("improved"),
         F.count_if(F.col("band") != F.col("preset_band")).alias("changed_band"),
     )
-    counts = {name: or_zero(name) for name in ("requests", "improved", "changed_band")}
-    return presets.join(outcomes, "preset", "left").withColumns(counts)

@@ -30,6 +30,7 @@ LIMITS = {
     "publisher_historical_success": (0, 1),
 }
 GENRE_CHOICES = ["action", "adventure", "casual", "indie", "rpg", "simulation", "strategy", "sports", "racing"]
+FORM_FIELDS = (*LIMITS, *PLATFORMS, "selected_genres")
 
 # The features that follow from the form, in SQL; null where the field behind one was left out.
 STATED_FEATURES = {
