@@ -1,10 +1,14 @@
 """Turning delivered CSV exports into typed catalogue rows.
 
-All steps work file by file and record by record, without a shuffle, on batches and streams alike.
+Tasks stream each file's records in batches of bounded size, so a file may be larger than any executor's memory. Spark
+then splits, checks and types the records, once, and without a shuffle.
 """
 
+import io
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +16,14 @@ from launchodds.functions import csv_text
 from launchodds.functions.constants import texts
 from launchodds.functions.numbers import plain_boolean, plain_decimal, plain_integer
 from launchodds.sources import schemas
+from launchodds.sources.deliveries import open_delivery
+from launchodds.sources.scratch import store
 
 REQUIRED_COLUMNS = ["appid", "positive", "negative"]
 EMPTY_FILE = "the file is empty"
 
+_LOT_CHARS = 2**20
+_LOTS = "file_name string, header string, first_no bigint, records array<string>"
 _READERS = {"bigint": plain_integer, "double": plain_decimal, "boolean": plain_boolean, "string": lambda text: text}
 
 
@@ -23,6 +31,7 @@ _READERS = {"bigint": plain_integer, "double": plain_decimal, "boolean": plain_b
 class Ingested:
     """The fate of a delivery. Every record of a file that isn't refused is either loaded or quarantined."""
 
+    files: DataFrame
     refused: DataFrame
     quarantined: DataFrame
     loaded: DataFrame
@@ -52,26 +61,53 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _lots_of(file: dict) -> Iterator[dict]:
+    """A file's records, a lot at a time, each lot with the header. Even an empty file has one."""
+    name, text = open_delivery(file["path"]) if "path" in file else (file["file_name"], io.StringIO(file["body"], ""))
+    with text:
+        records = csv_text.stream_records(text)
+        lot = {"file_name": name, "header": next(records, None), "first_no": 1, "records": [], "chars": 0}
+        for record in records:
+            if lot["chars"] >= _LOT_CHARS:
+                yield lot
+                lot = lot | {"first_no": lot["first_no"] + len(lot["records"]), "records": [], "chars": 0}
+            lot["records"].append(record)
+            lot["chars"] += len(record)
+        yield lot
+
+
+def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    text = pa.string()
+    schema = pa.schema({"file_name": text, "header": text, "first_no": pa.int64(), "records": pa.list_(text)})
+    held, chars = [], 0
+    for lot in (lot for batch in batches for file in batch.to_pylist() for lot in _lots_of(file)):
+        held.append(lot)
+        chars += lot["chars"] + len(lot["header"] or "")
+        if chars >= _LOT_CHARS:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, chars = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)
+
+
 def ingest(files: DataFrame) -> Ingested:
-    """Sort the files (``file_name``, ``body``) and their records by the declared schema of the catalogue."""
+    """Sort files, given by ``path`` or as ``file_name`` and ``body``, by the declared schema of the catalogue."""
     header = F.col("header")
-    opened = (
-        files.select("file_name", _once(csv_text.records(F.col("body"))).alias("records"))
-        .withColumn("header", _once(csv_text.fields(F.get("records", 0))))
-        .withColumn("reason", _refusal(header))
-    )
     layout = F.transform(texts(schemas.GAMES), lambda name: (F.array_position(header, name) - 1).cast("int"))
-    records = (
-        opened.where("reason IS NULL")
-        .select("file_name", "records", layout.alias("layout"), F.size(header).alias("width"))
-        .select("file_name", "layout", "width", F.posexplode("records").alias("record_no", "record"))
-        .where("record_no > 0")
+    judged = (
+        files.mapInArrow(_lots, _LOTS)
+        .withColumn("header", _once(csv_text.fields(header)))
+        .withColumns({"refusal": _refusal(header), "layout": layout, "width": F.size(header)})
+        .select("*", F.posexplode_outer(F.when(F.col("refusal").isNull(), F.col("records"))).alias("place", "record"))
         .withColumn("fields", _once(csv_text.fields(F.col("record"))))
-        .withColumn("reason", _offence())
+        .withColumns({"record_no": F.expr("first_no + coalesce(place, 0)"), "reason": _offence()})
     )
     typed = [_READERS[data_type](_field(name)).alias(name) for name, data_type in schemas.GAMES.items()]
+    bad_record = F.when(F.col("reason").isNotNull(), F.col("record")).alias("record")
+    rows = store(judged.select("file_name", "refusal", "record_no", "reason", bad_record, *typed))
+    delivered = rows.where("record_no = 1").select("file_name", "refusal")
     return Ingested(
-        refused=opened.where("reason IS NOT NULL").select("file_name", "reason"),
-        quarantined=records.where("reason IS NOT NULL").select("file_name", "record_no", "reason", "record"),
-        loaded=records.where("reason IS NULL").select("file_name", *typed),
+        files=delivered,
+        refused=delivered.where("refusal IS NOT NULL").toDF("file_name", "reason"),
+        quarantined=rows.where("record IS NOT NULL").select("file_name", "record_no", "reason", "record"),
+        loaded=rows.where("reason IS NULL").select("file_name", *schemas.GAMES),
     )

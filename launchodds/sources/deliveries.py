@@ -1,11 +1,14 @@
-"""Folders of delivered files, as a table of ``file_name`` and ``body``.
+"""Folders of delivered files.
 
-Spark can neither write a file of a given name nor see an empty one. For these two things PyArrow opens the folder,
-so it must be on a file system that PyArrow knows: a mounted one, HDFS, S3, GCS or Azure.
+Spark can neither write a file of a given name, nor see an empty one, nor hand a task part of a file whose header
+decides how to read it. PyArrow therefore opens the folder, which must be on a file system that it knows: a mounted
+one, HDFS, S3, GCS or Azure.
 """
 
+import io
 import uuid
 from collections.abc import Iterator
+from typing import TextIO
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchodds.errors import MissingInputError
-from launchodds.operators.small import literal_table
+from launchodds.session import shuffle_partitions
 from launchodds.sources import storage
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -24,7 +27,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
     scheme, _, rest = folder.partition(":")
     if scheme == "file":
-        return fs.LocalFileSystem(), rest
+        return fs.LocalFileSystem(), rest.removeprefix("//")
     return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
 
 
@@ -56,32 +59,31 @@ def land_files(files: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
-def _as_deliveries(files: DataFrame) -> DataFrame:
-    name = F.substring_index("path", "/", -1)
-    unescaped = F.try_url_decode(F.replace(F.replace(name, F.lit("%00")), F.lit("+"), F.lit("%2B")))
-    return files.select(
-        F.coalesce(unescaped, name).alias("file_name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )
+def open_delivery(path: str) -> tuple[str, TextIO]:
+    """A delivered file's name, and its text as a stream. What is no UTF-8 is replaced."""
+    folder, _, name = path.rpartition("/")
+    file_system, base = _open(folder)
+    content = file_system.open_input_stream(f"{base}/{name}", compression=None)
+    return unquote(name.replace("%00", "")), io.TextIOWrapper(content, "utf-8", "replace", newline="")
 
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's files of no bytes, which Spark's readers pass over in silence."""
-    file_system, base = _open(storage.qualified(spark, folder))
-    names = [
-        unquote(file.base_name.replace("%00", ""))
-        for file in file_system.get_file_info(fs.FileSelector(base))
-        if file.is_file and file.size == 0 and not file.base_name.startswith((".", "_"))
-    ]
-    return literal_table(spark, [(name, "") for name in names], "file_name string, body string")
+def _dealt_out(paths: DataFrame) -> DataFrame:
+    return paths.repartition(shuffle_partitions(paths.sparkSession))
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """All files of the folder, empty ones included."""
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each file of the folder, empty ones included. An executor lists them."""
     if not storage.exists(spark, folder):
         raise MissingInputError(f"The folder of deliveries is missing: there is nothing at {folder}.")
-    filled = spark.read.format("binaryFile").load(str(folder)).where("length > 0")
-    return _as_deliveries(filled).unionByName(empty_files(spark, folder))
+    location = storage.qualified(spark, folder)
+
+    def paths(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = _open(location)
+        names = (file.base_name for file in file_system.get_file_info(fs.FileSelector(base)) if file.is_file)
+        visible = [f"{location}/{name}" for name in names if not name.startswith((".", "_"))]
+        yield from pa.table({"path": pa.array(visible, pa.string())}).to_batches(10_000)
+
+    return _dealt_out(spark.range(0, 1, numPartitions=1).mapInArrow(paths, "path string"))
 
 
 def watch_folder(spark: SparkSession, folder: str, file_format: str, schema: str, files_per_batch: int) -> DataFrame:
@@ -91,5 +93,18 @@ def watch_folder(spark: SparkSession, folder: str, file_format: str, schema: str
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """A stream of the files that land in the folder, without the empty ones."""
-    return _as_deliveries(watch_folder(spark, folder, "binaryFile", _FILE_SCHEMA, files_per_batch).where("length > 0"))
+    """A stream with a batch for each lot of files that lands in the folder; ``files_of_batch`` names them."""
+    return watch_folder(spark, folder, "binaryFile", _FILE_SCHEMA, files_per_batch).select("path")
+
+
+def files_of_batch(spark: SparkSession, checkpoint: str, batch: int) -> DataFrame:
+    """The ``path`` of each file in a batch of ``watch_files``.
+
+    An empty file gives the batch no row, but the checkpoint lists it with the others, so the folder needn't be listed
+    again. Now and then Spark writes that list together with all earlier ones.
+    """
+    listing = storage.join(checkpoint, "sources", "0", str(batch))
+    lines = spark.read.text(listing if storage.exists(spark, listing) else f"{listing}.compact")
+    entries = lines.select(F.from_json("value", "path string, batchId long").alias("entry"))
+    decoded = F.url_decode(F.replace("entry.path", F.lit("+"), F.lit("%2B")))
+    return _dealt_out(entries.where(F.col("entry.batchId") == batch).select(decoded.alias("path")))

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchodds.catalog.ingest import EMPTY_FILE, ingest
+from launchodds.catalog.ingest import ingest
 from launchodds.catalog.labels import label
 from launchodds.session import in_parallel
-from launchodds.sources.deliveries import empty_files
-from launchodds.sources.scratch import materialize
+from launchodds.sources.deliveries import files_of_batch
 from launchodds.streaming.base import StreamJob
 
 _LOG = "file_name string, refusal string, loaded bigint, quarantined bigint, successes bigint"
@@ -16,18 +15,14 @@ _LOG = "file_name string, refusal string, loaded bigint, quarantined bigint, suc
 class FileLabelling(StreamJob):
     """Appends the labelled records of a watched folder to ``games``, and logs each file's fate."""
 
-    def __init__(self, spark: SparkSession, folder: str, landing: str):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.landing = landing
         self.games = self.table("games")
         self.quarantine = self.table("quarantine")
         self.log = self.table("log", _LOG)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        rows = materialize(rows)
-        logged = self.log.read(before=batch)
-        unlogged_empty = empty_files(self.spark, self.landing).join(logged, "file_name", "left_anti")
-        delivery = ingest(rows)
+        delivery = ingest(files_of_batch(self.spark, self.checkpoint, batch))
         loaded, quarantined = in_parallel(
             self.spark,
             [
@@ -35,10 +30,8 @@ class FileLabelling(StreamJob):
                 lambda: self.quarantine.write(batch, delivery.quarantined),
             ],
         )
-        refused = delivery.refused.union(unlogged_empty.select("file_name", F.lit(EMPTY_FILE)))
         events = (
-            rows.selectExpr("file_name", "string(NULL) AS refusal", "0 AS loaded", "0 AS quarantined", "0 AS successes")
-            .union(refused.selectExpr("file_name", "reason", "0", "0", "0"))
+            delivery.files.selectExpr("file_name", "refusal", "0 AS loaded", "0 AS quarantined", "0 AS successes")
             .union(loaded.selectExpr("file_name", "NULL", "1", "0", "success"))
             .union(quarantined.selectExpr("file_name", "NULL", "0", "1", "0"))
         )

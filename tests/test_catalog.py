@@ -4,15 +4,18 @@ import csv
 import io
 import logging
 import re
+import tracemalloc
 from datetime import datetime
 
 import pytest
 
+from launchodds.catalog import ingest as ingest_module
 from launchodds.catalog import jobs
 from launchodds.catalog.ingest import ingest
 from launchodds.catalog.labels import label, success_definitions
 from launchodds.catalog.upsert import CatalogStore
 from launchodds.errors import MissingColumnError
+from launchodds.functions import csv_text
 from launchodds.sources import schemas
 from launchodds.sources.tables import conform, read_csv, read_games, read_table
 from tests.support import assert_same_rows, by, games, records, stated, table
@@ -72,6 +75,33 @@ def test_every_file_and_record_has_one_fate(spark):
     assert sorted(loaded) == [(1, 7, ' a\r\n"b" \\', None, None), (2, 7, None, None, None), (3, -5, None, 2, None)]
 
 
+@pytest.mark.parametrize("chunk_chars", [1, 2, 3, 5, 8, 1000])
+def test_records_are_the_same_wherever_a_chunk_ends(chunk_chars):
+    lines = ["a,b", '"x\r\n""y""\n",2', '"",""""', 'lone\rreturn,5" disk', ",", '"\n\n"']
+    text = "\ufeff" + "\r\n".join(lines) + "\n\n" + "\n".join(lines)
+    assert list(csv_text.stream_records(io.StringIO(text, ""), chunk_chars)) == lines * 2
+
+
+def test_a_file_is_never_held_whole_even_after_an_unclosed_quote(tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_text, "MAX_RECORD_CHARS", 100_000)
+    (tmp_path / "large.csv").write_text('1,"unclosed\n' + f"2,{'x' * 200}\n" * 50_000)
+    tracemalloc.start()
+    with open(tmp_path / "large.csv", newline="") as text:
+        count = sum(1 for _ in csv_text.stream_records(text, 10_000))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 50_001 and peak < 2_000_000
+
+
+def test_records_keep_their_numbers_across_lots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest_module, "_LOT_CHARS", 50)
+    (tmp_path / "in").mkdir()
+    lines = [f"{number},1,1" if number % 100 else "bad" for number in range(1, 301)]
+    (tmp_path / "in" / "one.csv").write_text("\n".join(["appid,positive,negative", *lines]))
+    assert jobs.ingest_folder(spark, str(tmp_path / "in"), tmp_path).count() == 297
+    assert set(by("record_no", spark.read.parquet(str(tmp_path / "quarantine.parquet")))) == {100, 200, 300}
+
+
 def test_the_label_at_its_edges(spark):
     counts = {(40, 10): 1, (40, 9): 0, (39, 11): 0, (50, None): 1, (None, 60): 0, (0, 0): 0, (None, None): 0}
     labelled = label(games(spark, *[{"positive": p, "negative": n, "num_reviews_total": 999} for p, n in counts]))
