@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from launchodds.assistant.lookup import find_games
 from launchodds.functions.conditions import all_that_hold, first_that_holds
 from launchodds.functions.text import contains_any
+from launchodds.operators.substrings import SubstringIndex
 
 # Words that ask for a list of games.
 LIST_KEYWORDS = (
@@ -96,7 +97,7 @@ def with_filters(questions: DataFrame, genre_flags: Sequence[str]) -> DataFrame:
     return questions.withColumn("_text", _lower_case()).withColumns(filters).drop("_text")
 
 
-def with_topics(filtered: DataFrame, titles: DataFrame) -> DataFrame:
+def with_topics(filtered: DataFrame, titles: SubstringIndex) -> DataFrame:
     """Add to ``with_filters`` the game that a question speaks of, if any, and the array of its ``topics``."""
     raised = {topic: contains_any(F.col("_text"), keywords) for topic, keywords in TOPIC_KEYWORDS.items()}
     raised["genre"] |= F.col("genre_filters") != ""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from launchodds.functions.text import starts_with_any, strip
 from launchodds.operators.joins import Lookup
-from launchodds.operators.substrings import best_containing
+from launchodds.operators.substrings import SubstringIndex
 from launchodds.sources.scratch import materialize
 
 # Where a title may stand in a question: in quotes, or after one of these words.
@@ -19,11 +19,11 @@ SHORTEST_TITLE = 3
 SHORTEST_PART = 4
 
 
-def title_index(games: DataFrame) -> DataFrame:
+def title_index(games: DataFrame) -> SubstringIndex:
     """The distinct lower-cased names, each with the game that stands for it: shortest name, then lowest appid."""
     rank = F.struct(F.length("name").alias("length"), "appid", "name")
     named = games.where("name IS NOT NULL").groupBy(F.lower("name").alias("text"))
-    return materialize(named.agg(F.min(rank).alias("rank")))
+    return SubstringIndex.of(materialize(named.agg(F.min(rank).alias("rank"))), SHORTEST_PART)
 
 
 def _candidates(question: Column) -> dict[str, Column]:
@@ -40,7 +40,7 @@ def _candidates(question: Column) -> dict[str, Column]:
     }
 
 
-def find_games(filtered: DataFrame, titles: DataFrame) -> DataFrame:
+def find_games(filtered: DataFrame, titles: SubstringIndex) -> DataFrame:
     """``strategy``, ``appid`` and ``name`` for each question that names a game and doesn't ask for a list.
 
     The first candidate that equals a name, or is long enough and lies within one, decides.
@@ -55,10 +55,7 @@ def find_games(filtered: DataFrame, titles: DataFrame) -> DataFrame:
         .select("question_id", "trust", "strategy", F.posexplode("texts"))
         .select("question_id", "trust", "pos", "strategy", F.lower(strip(F.col("col"))).alias("phrase"))
     )
-    is_short = F.length("text").between(SHORTEST_TITLE, SHORTEST_PART - 1)
-    matches = best_containing(titles, candidates, SHORTEST_PART).unionByName(
-        titles.where(is_short).withColumnRenamed("text", "phrase")
-    )
+    matches = titles.best_containing(candidates.where(F.length("phrase") >= SHORTEST_TITLE))
     first = F.min(F.struct("trust", "pos", "strategy", "rank.appid", "rank.name")).alias("first")
     found = Lookup(matches, ["phrase"]).join_to(candidates, ["question_id"]).groupBy("question_id").agg(first)
     return found.select("question_id", "first.strategy", "first.appid", "first.name")

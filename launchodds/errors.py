@@ -19,3 +19,7 @@ class TooLargeError(InputError):
 
 class ForeignOutputError(InputError):
     """A result would replace a file or folder that no job of this library wrote."""
+
+
+class ChangedInputError(InputError):
+    """A job would resume on top of results that it built from other input."""

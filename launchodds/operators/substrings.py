@@ -1,33 +1,55 @@
-"""Finding which texts contain which phrases, by equi-joins alone."""
+"""Finding which texts contain which phrases, by equi-joins alone.
+
+Texts never meet phrases pair by pair. The phrases are reduced to their opening characters, each with the lengths
+that occur. Wherever a text shows such an opening, the pieces of these lengths are cut out of it, and whole pieces are
+then compared with whole phrases. A text thus gives at most as many pieces as it has substrings, however many phrases
+start alike.
+"""
+
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchodds.operators.joins import Lookup
+from launchodds.session import STATE_BUCKETS
+from launchodds.sources.buckets import BUCKET, Buckets
+from launchodds.sources.scratch import new_folder
+
+
+@dataclass(frozen=True)
+class SubstringIndex:
+    """Each ``text`` and its ``rank``, with the ``opening`` of ``shortest`` characters at every ``start``."""
+
+    starts: DataFrame
+    shortest: int
+    buckets: Buckets | None = None
+
+    @classmethod
+    def of(cls, texts: DataFrame, shortest: int) -> "SubstringIndex":
+        """The index as a plan. A shorter text is its own and only opening."""
+        starts = texts.selectExpr("*", f"explode(sequence(1, greatest(1, length(text) - {shortest - 1}))) AS start")
+        return cls(starts.selectExpr("*", f"substring(text, start, {shortest}) AS opening"), shortest)
 
+    def stored(self) -> "SubstringIndex":
+        """The index computed once, for many searches, of which each reads only the buckets of its openings."""
+        spark = self.starts.sparkSession
+        buckets, folder = Buckets("opening", STATE_BUCKETS.of(spark)), new_folder(spark, "substrings")
+        buckets.writer(self.starts).parquet(folder)
+        schema = self.starts.withColumn(BUCKET, F.lit(0)).schema
+        return replace(self, starts=spark.read.schema(schema).parquet(folder), buckets=buckets)
 
-def best_containing(texts: DataFrame, phrases: DataFrame, shortest: int) -> DataFrame:
-    """For each ``phrase`` of at least ``shortest`` characters, the least ``rank`` of a ``text`` that contains it.
-
-    Texts never meet phrases pair by pair. The phrases are reduced to their opening characters, each with the
-    lengths that occur. Wherever a text shows such an opening, the pieces of these lengths are cut out of it, and
-    whole pieces are then compared with whole phrases. A text thus gives at most as many pieces as it has
-    substrings, however many phrases start alike.
-    """
-    wanted = Lookup(phrases.select("phrase").where(F.length("phrase") >= shortest).distinct(), ["phrase"])
-    openings = wanted.table.groupBy(F.substring("phrase", 1, shortest).alias("opening")).agg(
-        F.collect_set(F.length("phrase")).alias("lengths")
-    )
-    starts = (
-        texts.where(F.length("text") >= shortest)
-        .selectExpr("*", f"explode(sequence(1, length(text) - {shortest - 1})) AS start")
-        .selectExpr("*", f"substring(text, start, {shortest}) AS opening")
-    )
-    pieces = (
-        Lookup(openings, ["opening"])
-        .join_to(starts, spread_by=["text"])
-        .selectExpr("text", "rank", "start", "explode(lengths) AS length")
-        .where("start + length - 1 <= length(text)")
-        .selectExpr("substring(text, start, length) AS phrase", "rank")
-    )
-    return wanted.join_to(pieces, ["rank"], "left_semi").groupBy("phrase").agg(F.min("rank").alias("rank"))
+    def best_containing(self, phrases: DataFrame) -> DataFrame:
+        """For each ``phrase``, the least ``rank`` of a text that contains it or, below ``shortest``, equals it."""
+        wanted = Lookup(phrases.select("phrase").distinct(), ["phrase"])
+        opening = F.substring("phrase", 1, self.shortest).alias("opening")
+        lengths = F.collect_set(F.length("phrase")).alias("lengths")
+        openings = Lookup(wanted.table.groupBy(opening).agg(lengths), ["opening"])
+        starts = self.buckets.touched(self.starts, openings.table) if self.buckets else self.starts
+        pieces = (
+            openings.join_to(starts, spread_by=["text"])
+            .selectExpr("text", "rank", "start", "explode(lengths) AS length")
+            .where("start + length - 1 <= length(text)")
+            .selectExpr("substring(text, start, length) AS phrase", "rank")
+        )
+        return wanted.join_to(pieces, ["rank"], "left_semi").groupBy("phrase").agg(F.min("rank").alias("rank"))

@@ -29,6 +29,8 @@ class Limit:
 UNSLICED_ROWS = Limit("spark.launchodds.unslicedRows", 100_000)
 # Lookup tables up to this measured size are broadcast.
 BROADCAST_BYTES = Limit("spark.launchodds.broadcastBytes", 32 * 2**20)
+# Tables that are looked up by key, such as the state of a stream, are created with this many folders.
+STATE_BUCKETS = Limit("spark.launchodds.stateBuckets", 16)
 
 # No result depends on any of these settings.
 _STARTUP_SETTINGS = {

@@ -2,6 +2,7 @@
 
 import math
 import re
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from launchodds.errors import MissingInputError
 from launchodds.operators.joins import Lookup
 from launchodds.operators.reshape import latest_rows
 from launchodds.operators.small import literal_table
+from launchodds.session import STATE_BUCKETS
 from launchodds.sources import storage
+from launchodds.sources.buckets import BUCKET, Buckets
 
 _FOLDER = re.compile(r"batch=(-?\d+)")
 
@@ -21,12 +24,23 @@ class BatchTable:
     Readers therefore never see half a batch, and a batch that is delivered again is stored only once. That is
     all that a ``foreachBatch`` sink needs to be exactly-once. A table has one writer at a time.
 
-    With a declared ``schema`` the table can be read, as empty, before its first batch. With a ``key``, a batch's
-    rows replace earlier rows of the same key; without one they are added.
+    With a declared ``schema`` the table can be read, as empty, before its first batch. With a ``key``, rows are
+    stored in buckets by it and, unless ``replaces`` is off, replace earlier rows of the same key. Otherwise a batch's
+    rows are added.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str | None = None, key: str | None = None):
-        self.spark, self.folder, self.schema, self.key = spark, str(folder), schema, key
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str | None = None, key: str | None = None, replaces: bool = True
+    ):
+        self.spark, self.folder, self.schema, self.key, self.replaces = spark, str(folder), schema, key, replaces
+
+    @cached_property
+    def _buckets(self) -> Buckets:
+        """The session's setting decides when the table is first written, and that number holds from then on."""
+        note = storage.join(self.folder, "_buckets")
+        if not (count := storage.read_text(self.spark, note)):
+            storage.write_text(self.spark, note, count := str(STATE_BUCKETS.of(self.spark)))
+        return Buckets(self.key, int(count))
 
     def _path(self, batch: int) -> str:
         return storage.join(self.folder, f"batch={batch}")
@@ -49,9 +63,10 @@ class BatchTable:
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store the batch unless it is there already, and return it as stored."""
         if not self._has(batch):
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer = self._buckets.writer(rows) if self.key else rows.write
+            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(self._path(batch), mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(self._path(batch))
+        return self.spark.read.schema(rows.schema).parquet(self._path(batch)).select(*rows.columns)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Store the rows as the next batch, and return them as stored."""
@@ -59,8 +74,8 @@ class BatchTable:
         return self.write(0 if latest is None else latest + 1, rows)
 
     def rows_of(self, batches: list[int]) -> DataFrame:
-        """The rows of just these batches, each with the number of its ``batch``."""
-        schema = self.schema and f"{self.schema}, batch int"
+        """The rows of just these batches, each with the number of its ``batch`` and, given a key, of its bucket."""
+        schema = self.schema and f"{self.schema}, batch int" + (f", {BUCKET} int" if self.key else "")
         if batches:
             return self.spark.read.load(list(map(self._path, batches)), "parquet", schema, basePath=self.folder)
         if schema:
@@ -68,12 +83,12 @@ class BatchTable:
         raise MissingInputError(f"The table at {self.folder} has no complete batch.")
 
     def last(self, before: float = math.inf) -> DataFrame:
-        """The rows of the latest batch alone: for tables whose every batch is a full version."""
+        """The rows of the latest batch alone: for tables without key whose every batch is a full version."""
         latest = self.latest(before)
         return self.rows_of([] if latest is None else [latest]).drop("batch")
 
     def read(self, before: float = math.inf, among: DataFrame | None = None) -> DataFrame:
-        """The table as it stood before a batch. With ``among``, a table of distinct keys, only these are read."""
+        """The table as it stood before a batch. With distinct keys as ``among``, only their buckets are read."""
         through = self._compacted().latest(before)
         if through is None:
             rows = self.rows_of(self.batches(before=before))
@@ -81,9 +96,13 @@ class BatchTable:
             rows = self._compacted().rows_of([through])
             if since := self.batches(through, before):
                 rows = rows.unionByName(self.rows_of(since))
+        if not self.key:
+            return rows.drop("batch")
         if among is not None:
-            rows = Lookup(among.select(self.key), [self.key]).join_to(rows, ["batch"], "left_semi")
-        return (latest_rows(rows, self.key, [F.col("batch")]) if self.key else rows).drop("batch")
+            wanted = Lookup(among.select(self.key), [self.key])
+            rows = self._buckets.touched(rows, wanted.table)
+            rows = wanted.join_to(rows, rows.columns, "left_semi")
+        return (latest_rows(rows, self.key, [F.col("batch")]) if self.replaces else rows).drop("batch", BUCKET)
 
     def compact(self) -> None:
         """Write the table out in one piece, from which later reads start. Nothing is deleted."""
@@ -92,4 +111,7 @@ class BatchTable:
             self._compacted().write(latest, self.read())
 
     def _compacted(self) -> "BatchTable":
-        return BatchTable(self.spark, storage.join(self.folder, "compacted"), self.schema)
+        whole = BatchTable(self.spark, storage.join(self.folder, "compacted"), self.schema, self.key)
+        if self.key:
+            whole._buckets = self._buckets
+        return whole

@@ -9,13 +9,15 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from launchodds.errors import ForeignOutputError
+from launchodds.errors import ChangedInputError, ForeignOutputError
 from launchodds.operators.small import collect_small, pin
 from launchodds.sources import scratch, storage
+from launchodds.sources.tables import table_version
 
 log = logging.getLogger(__name__)
 
 _NOTES = "_written"
+_INPUTS = "_inputs"
 
 
 def _cell(value: Any) -> str:
@@ -47,6 +49,16 @@ class Output:
         """Where the named result lies."""
         return storage.join(self.folder, name)
 
+    def build_on(self, data_dir: str, *tables: str) -> "Output":
+        """For jobs that resume from what they find here: note the input, and stop if it has changed since."""
+        for table in tables:
+            note, version = storage.join(self.folder, _INPUTS, table), table_version(self.spark, data_dir, table)
+            if not (noted := storage.read_text(self.spark, note)):
+                storage.write_text(self.spark, note, version)
+            elif noted != version:
+                raise ChangedInputError(f"{self.folder} was built from another {table}; choose a new output folder.")
+        return self
+
     def _claim(self, name: str) -> str:
         """The path of a result that is about to be written. A note beside it says that it may be replaced."""
         path, note = self.path(name), storage.join(self.folder, _NOTES, name)

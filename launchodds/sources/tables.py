@@ -56,16 +56,25 @@ def conform(table: DataFrame, declared: Mapping[str, str]) -> DataFrame:
     )
 
 
+def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    parquet, csv = (storage.join(data_dir, f"{name}.{ending}") for ending in ("parquet", "csv"))
+    for path in (parquet, csv):
+        if storage.exists(spark, path):
+            return path
+    raise MissingInputError(f"The table {name} is missing: there is neither {parquet} nor {csv}.")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table stored in the folder as ``<name>.parquet`` or, failing that, ``<name>.csv``."""
-    parquet, csv = (storage.join(data_dir, f"{name}.{ending}") for ending in ("parquet", "csv"))
-    if storage.exists(spark, parquet):
-        table = spark.read.parquet(parquet)
-    elif storage.exists(spark, csv):
-        table = read_csv(spark, csv)
-    else:
-        raise MissingInputError(f"The table {name} is missing: there is neither {parquet} nor {csv}.")
-    return conform(table, schemas.TABLES[name])
+    path = _table_path(spark, data_dir, name)
+    return conform(read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path), schemas.TABLES[name])
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A text that changes whenever a file of the table is added, removed or written anew. No row is read for it."""
+    files = spark.read.format("binaryFile").load(_table_path(spark, data_dir, name), recursiveFileLookup=True)
+    count, digest = files.selectExpr("count(*)", "hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
+    return f"{name}: {count} files, {digest}"
 
 
 def read_games(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,11 +48,12 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
+        self.checkpoint = storage.join(self.folder, "checkpoint")
         self._growing: list[BatchTable] = []
 
-    def table(self, name: str, schema: str | None = None, key: str | None = None) -> BatchTable:
+    def table(self, name: str, schema: str | None = None, key: str | None = None, replaces: bool = True) -> BatchTable:
         """A table that each batch adds to or, with a key, updates. It is compacted now and then."""
-        self._growing.append(BatchTable(self.spark, storage.join(self.folder, name), schema, key))
+        self._growing.append(BatchTable(self.spark, storage.join(self.folder, name), schema, key, replaces))
         return self._growing[-1]
 
     def sums(self, name: str, schema: str) -> BatchTable:
@@ -74,7 +75,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job with a trigger such as ``processingTime="1 minute"``."""
         writer = self.prepare(stream).writeStream.foreachBatch(self._deliver).trigger(**trigger)
-        return writer.option("checkpointLocation", storage.join(self.folder, "checkpoint")).start()
+        return writer.option("checkpointLocation", self.checkpoint).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from launchodds.catalog.labels import success
 from launchodds.catalog.upsert import as_uncrawled, deciding_crawls, supersedes
 from launchodds.features.listing import entries
-from launchodds.operators.joins import Lookup
 from launchodds.operators.running import SLICE, Slices
 from launchodds.sources.scratch import materialize
 from launchodds.streaming.base import START, StreamJob, add_to_sums
@@ -56,7 +55,7 @@ class LabelChanges(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.log = self.table("crawls", f"{_CRAWL}, success int")
+        self.log = self.table("crawls", f"{_CRAWL}, success int", key="appid", replaces=False)
         self.histories = self.table("histories", _STRETCH, key="appid")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -67,8 +66,7 @@ class LabelChanges(StreamJob):
         touched = rows.groupBy("appid").agg(F.min(F.struct(*_POSITION)).alias("earliest"))
         known = self.histories.read(before=batch, among=touched).join(touched, "appid")
         known = materialize(known.withColumn("is_late", F.col("earliest") <= F.struct(*_POSITION)).drop("earliest"))
-        disturbed = Lookup(known.where("is_late").select("appid"), ["appid"])
-        earlier = disturbed.join_to(self.log.read(before=batch), ["update_id"], "left_semi")
+        earlier = self.log.read(before=batch, among=known.where("is_late"))
         crawls = rows.unionByName(earlier).distinct()
         singles = crawls.selectExpr(
             "appid", *_POSITION, "1L crawls", "success first_success", "success last_success", "0L gains", "0L losses"

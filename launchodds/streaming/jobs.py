@@ -1,7 +1,7 @@
 """Backfills: each job replays a table of ``data_dir`` through a streaming job and returns the final result.
 
-Run again with the same ``output_dir``, a job resumes from its checkpoint. To follow a live folder instead, start
-the same classes on ``watch_table`` or ``watch_files``.
+Run again with the same ``output_dir``, a job resumes from its checkpoint, or stops if its input has changed. To follow
+a live folder instead, start the same classes on ``watch_table`` or ``watch_files``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +23,11 @@ def stream_file_labelling(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Load and label CSV exports as they land in a folder, keeping a log of each file's fate."""
-    output = Output(spark, output_dir)
-    job = FileLabelling(spark, output.folder, output.path("landing"))
+    output = Output(spark, output_dir).build_on(data_dir, "catalog_files")
+    job, landing = FileLabelling(spark, output.folder), output.path("landing")
     for delivery in random_parts(read_table(spark, data_dir, "catalog_files"), "file_name", batches):
-        land_files(delivery, job.landing)
-        job.catch_up(watch_files(spark, job.landing))
+        land_files(delivery, landing)
+        job.catch_up(watch_files(spark, landing))
     return job.read()
 
 
@@ -35,7 +35,7 @@ def stream_label_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Follow each game's success label through the crawls and count how often it was won and lost."""
-    output = Output(spark, output_dir)
+    output = Output(spark, output_dir).build_on(data_dir, "game_updates")
     stream = replay_table(spark, data_dir, "game_updates", output.path("inbox"), batches)
     return LabelChanges(spark, output.folder).catch_up(stream)
 
@@ -44,7 +44,7 @@ def stream_genre_rates(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep the genres' success rates current as crawls change labels, move games and remove them."""
-    output = Output(spark, output_dir)
+    output = Output(spark, output_dir).build_on(data_dir, "game_updates", "games")
     stream = replay_table(spark, data_dir, "game_updates", output.path("inbox"), batches)
     return GenreRates(spark, output.folder, read_games(spark, data_dir)).catch_up(stream)
 
@@ -57,15 +57,17 @@ def stream_request_scoring(
     batches: int = BATCHES,
 ) -> DataFrame:
     """Score form requests as they arrive and keep daily figures for each decision band."""
-    output = Output(spark, output_dir)
+    model = Model.load(spark, model_dir or data_dir)
+    output = Output(spark, output_dir).build_on(data_dir, "score_requests")
+    output.build_on(model_dir or data_dir, "model_inputs", "model_trees")
     stream = replay_table(spark, data_dir, "score_requests", output.path("inbox"), batches)
-    return RequestScoring(spark, output.folder, Model.load(spark, model_dir or data_dir)).catch_up(stream)
+    return RequestScoring(spark, output.folder, model).catch_up(stream)
 
 
 def stream_question_topics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Route questions as they arrive and keep daily counts of what users ask about."""
-    output = Output(spark, output_dir)
+    output = Output(spark, output_dir).build_on(data_dir, "questions", "games")
     stream = replay_table(spark, data_dir, "questions", output.path("inbox"), batches)
     return QuestionRouting(spark, output.folder, read_games(spark, data_dir)).catch_up(stream)

@@ -42,7 +42,7 @@ class QuestionRouting(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, games: DataFrame):
         super().__init__(spark, folder)
         self.genre_flags = Vocabulary.fit(games, GENRES_ONLY).flags()
-        self.titles = title_index(games)
+        self.titles = title_index(games).stored()
         self.questions = self.table("questions")
         self.sessions = self.table("sessions", "day date, topic string, session_id bigint")
         self.daily = self.sums("daily", "day date, topic string, questions bigint, sessions bigint")

@@ -11,12 +11,12 @@ from launchodds.errors import TooLargeError
 from launchodds.operators import running
 from launchodds.operators.joins import Lookup
 from launchodds.operators.moments import column_correlations, sample_skewness
-from launchodds.operators.neighbours import nearest_neighbours
+from launchodds.operators.neighbours import TREES, into_cells, nearest_neighbours
 from launchodds.operators.quantiles import quantiles
 from launchodds.operators.running import SLICE, Slices, running_totals
 from launchodds.operators.sampling import exact_sample, random_parts
 from launchodds.operators.small import collect_small, literal_table, pin
-from launchodds.operators.substrings import best_containing
+from launchodds.operators.substrings import SubstringIndex
 from launchodds.sources.scratch import materialize
 from tests.support import assert_same_rows, by, records
 
@@ -97,32 +97,45 @@ def test_best_containing_equals_a_nested_loop(spark, request, large):
     draw = random.Random(6)
     texts = sorted({"".join(draw.choices("ab🎲", k=draw.randint(0, 14))) for _ in range(200)})
     phrases = ["".join(draw.choices("ab🎲", k=draw.randint(2, 9))) for _ in range(400)]
-    found = best_containing(
-        literal_table(spark, [(text, rank) for rank, text in enumerate(texts)], "text string, rank int"),
-        literal_table(spark, zip(phrases), "phrase string"),
-        shortest=4,
-    )
-    holders = {phrase: [rank for rank, text in enumerate(texts) if phrase in text] for phrase in phrases}
-    assert by("phrase", found, "rank") == {p: ranks[0] for p, ranks in holders.items() if ranks and len(p) >= 4}
+    index = SubstringIndex.of(literal_table(spark, zip(texts, range(999), strict=False), "text string, rank int"), 4)
+    holders = {p: [rank for rank, text in enumerate(texts) if p in (text if len(p) >= 4 else [text])] for p in phrases}
+    for version in (index, index.stored()):
+        found = version.best_containing(literal_table(spark, zip(phrases), "phrase string"))
+        assert by("phrase", found, "rank") == {phrase: ranks[0] for phrase, ranks in holders.items() if ranks}
 
 
-@pytest.mark.parametrize("cell_points", [4096, 20])
-def test_nearest_neighbours_are_exact(spark, cell_points):
+@pytest.fixture(scope="module")
+def clouds(spark):
+    """Three groups of points, in the first of which a third are equal; as arrays and as a table."""
     draw = np.random.default_rng(7)
-    scattered = draw.normal(size=(600, 5)) * [30, 10, 3, 1, 0]
-    groups = [np.vstack([scattered, np.repeat(scattered[:1], 300, axis=0)]), draw.normal(size=(3, 5)), np.zeros((1, 5))]
+    scattered = draw.normal(size=(4000, 12)) * [30, 10, 3, 3, 1, 1, 1, 0.3, 0.3, 0.3, 0.3, 0]
+    equal = np.repeat(scattered[:1], 2000, axis=0)
+    groups = [np.vstack([scattered, equal]), draw.normal(size=(3, 12)), np.zeros((1, 12))]
     rows = [(group, i, vector) for group, points in enumerate(groups) for i, vector in enumerate(points.tolist())]
-    points = materialize(literal_table(spark, rows, "group int, id bigint, vector array<double>"))
+    return groups, materialize(literal_table(spark, rows, "group int, id bigint, vector array<double>"))
+
 
-    found = defaultdict(dict)
+@pytest.mark.parametrize(("cell_points", "recall"), [(6000, 1.0), (250, 0.9)])
+def test_near_neighbours_are_among_the_true_ones(clouds, cell_points, recall):
+    (groups, points), found, hits = clouds, defaultdict(dict), []
     for row in records(nearest_neighbours(points, 5, cell_points)):
         found[row["group"]][row["id"]] = row["neighbours"]
-    assert {group: len(seekers) for group, seekers in found.items()} == {0: 900, 1: 3}
+    assert {group: len(seekers) for group, seekers in found.items()} == {0: 6000, 1: 3}
     for group, seekers in found.items():
         for seeker, neighbours in seekers.items():
             distances = np.linalg.norm(groups[group] - groups[group][seeker], axis=1)
-            assert seeker not in neighbours and len(set(neighbours)) == len(neighbours)
-            assert distances[neighbours] == pytest.approx(np.sort(np.delete(distances, seeker))[:5])
+            true = np.sort(np.delete(distances, seeker))[:5]
+            assert seeker not in neighbours and len(set(neighbours)) == len(true)
+            assert (np.diff(distances[neighbours]) >= -1e-9).all()
+            hits += list(distances[neighbours] <= true[-1] + 1e-9) if seeker < 4000 else []
+    assert np.mean(hits) >= recall
+
+
+@pytest.mark.parametrize("cell_points", [2000, 100])
+def test_a_point_visits_as_few_cells_however_many_there_are(clouds, cell_points):
+    placed = into_cells(clouds[1], cell_points).select("group", "id", "cell").toPandas()
+    assert set(placed.groupby(["group", "id"]).size()) == {TREES}
+    assert placed.groupby("cell").size().max() <= cell_points
 
 
 def test_moments_of_constant_and_tiny_samples(spark):

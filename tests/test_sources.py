@@ -64,7 +64,10 @@ def test_any_file_name_lands_inside_the_folder_and_reads_back(spark, tmp_path):
     files = table(spark, "catalog_files", [{"file_name": name, "body": body} for name, body in bodies.items()])
     deliveries.land_files(files, str(tmp_path / "landing"))
     assert [path.name for path in tmp_path.iterdir()] == ["landing"]
-    found = by("file_name", deliveries.read_files(spark, str(tmp_path / "landing")), "body")
+    found, paths = {}, by("path", deliveries.list_files(spark, str(tmp_path / "landing")))
+    for name, text in map(deliveries.open_delivery, paths):
+        with text:
+            found[name] = text.read()
     assert found == {name: body or "" for name, body in bodies.items()}
 
 
@@ -96,3 +99,18 @@ def test_a_job_never_replaces_what_it_did_not_write(spark, tmp_path):
     with pytest.raises(ForeignOutputError, match="games.parquet"):
         Output(spark, tmp_path).parquet("games", spark.range(3))
     assert read_games(spark, str(tmp_path)).count() == 1
+
+
+@pytest.mark.parametrize("compacted", [False, True])
+def test_looking_keys_up_reads_only_their_buckets(spark, tmp_path, compacted):
+    batches = BatchTable(spark, tmp_path, "id bigint, version int", key="id")
+    for version in range(2):
+        batches.write(version, spark.range(1000).selectExpr("id", f"{version} AS version"))
+    if compacted:
+        batches.compact()
+    [(own,)] = batches.rows_of([0]).where("id = 7").select("bucket").collect()
+    # Files that a read must not open are damaged on purpose.
+    others = [path for path in tmp_path.rglob("*.parquet") if path.parent.name != f"bucket={own}"]
+    for path in others:
+        path.write_bytes(b"damaged")
+    assert len(others) >= 30 and batches.read(among=spark.range(7, 8)).collect() == [(7, 1)]

@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from launchodds.catalog.ingest import ingest
+from launchodds.catalog.jobs import catalog_upsert
 from launchodds.catalog.labels import label
+from launchodds.errors import ChangedInputError
 from launchodds.sources.batches import BatchTable
 from launchodds.sources.deliveries import watch_files
 from launchodds.sources.tables import read_table
@@ -14,7 +16,7 @@ from launchodds.streaming import base, jobs
 from launchodds.streaming.base import watch_table
 from launchodds.streaming.crawls import LabelChanges
 from launchodds.streaming.files import FileLabelling
-from tests.support import assert_same_rows, stated, write_file
+from tests.support import assert_same_rows, stated, write_file, write_tables
 
 
 def stop_after_writing(patch, table):
@@ -79,7 +81,7 @@ def test_streamed_files_equal_the_batch_load(spark, medium_dir, tmp_path):
 def test_a_running_job_logs_files_as_they_land(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
-    job = FileLabelling(spark, tmp_path, str(landing))
+    job = FileLabelling(spark, tmp_path)
     query = job.start(watch_files(spark, str(landing)), processingTime="100 milliseconds")
     try:
         for name, body in {"a.csv": "appid,positive,negative\n1,99,0\nx,1,1\n", "empty.csv": ""}.items():
@@ -105,3 +107,38 @@ def test_a_late_crawl_is_slotted_into_the_history(spark, tmp_path):
     assert arrive(0, (1, 99), (5, 99)) == (2, 1, 1, 0, 0)
     assert arrive(1, (9, 0)) == (3, 1, 0, 0, 1)
     assert arrive(2, (3, 0), (9, 0)) == (4, 1, 0, 1, 2)
+
+
+def test_files_are_found_when_spark_compacts_its_list_of_them(spark, tmp_path):
+    landing, setting = tmp_path / "landing zone", "spark.sql.streaming.fileSource.log.compactInterval"
+    landing.mkdir()
+    names, job = ["first.csv", "a+b c.csv", "é.csv"], FileLabelling(spark, tmp_path)
+    spark.conf.set(setting, "2")
+    try:
+        for name in names:
+            (landing / name).write_text("")
+            job.catch_up(watch_files(spark, str(landing)))
+    finally:
+        spark.conf.unset(setting)
+    assert sorted(row.file_name for row in job.read().collect()) == sorted(names)
+
+
+def crawls(count):
+    crawl = {"crawled_at": datetime(2025, 3, 1), "listed": True}
+    return [{**crawl, "update_id": number, "appid": number} for number in range(count)]
+
+
+def test_a_stream_refuses_to_resume_on_changed_input(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", game_updates=crawls(2))
+    assert jobs.stream_label_changes(spark, folder, tmp_path / "out", batches=1).count() == 2
+    with pytest.raises(ChangedInputError, match="another game_updates"):
+        jobs.stream_label_changes(spark, write_tables(tmp_path / "in", game_updates=crawls(5)), tmp_path / "out")
+
+
+def test_an_upsert_takes_new_crawls_but_refuses_another_catalogue(spark, tmp_path):
+    def upsert(**tables):
+        return catalog_upsert(spark, write_tables(tmp_path / "in", **tables), tmp_path / "out", batches=1).count()
+
+    assert [upsert(games=[{"appid": 99}], game_updates=crawls(2)), upsert(game_updates=crawls(5))] == [3, 6]
+    with pytest.raises(ChangedInputError, match="another games"):
+        upsert(games=[{"appid": 98}, {"appid": 99}])
