@@ -1,9 +1,13 @@
 """Totals over the games of many views, without ever pairing a view with a game.
 
 Views are reduced to their distinct filters, and games to cells of year, price band, outcome and genres. A filter
-wants games with *any* of its genres, which no equi-join can express. By inclusion and exclusion, though, that
-total is a signed sum over the subsets of its genres of the games that have *all* of the subset, and those totals
-join by equality.
+wants games with *any* of its genres, which no equi-join can express. That total is, though, a signed sum of *terms*
+that do join by equality, and it is worked out once for each distinct selection of genres:
+
+- for few genres, by inclusion and exclusion: the games that have *all* of a subset, over the selection's subsets;
+- for many, by the complement: all games, less those that have *exactly* a subset of the other genres.
+
+With 15 genres, a selection thus has at most 129 terms.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +26,11 @@ DEFAULT_YEAR_FROM = 2018
 PRICE_FILTERS = ("free", "paid", "budget", "mid", "premium", "aaa")
 SUCCESS_FILTERS = ("successful", "unsuccessful")
 
-FILTER = ["year_from", "year_to", "price_filter", "success_filter", "any_genre", "genres"]
+_SELECTION = ["any_genre", "genres"]
+FILTER = ["year_from", "year_to", "price_filter", "success_filter", *_SELECTION]
 
+_PAID_BANDS = PRICE_FILTERS[2:]
+_CELL = ["year", "band", "success", "item"]
 _NO_LAST_YEAR = 2**31 - 1
 
 
@@ -47,14 +54,26 @@ def _normalized(views: DataFrame, genre_flags: list[str]) -> DataFrame:
     )
 
 
-def _passes() -> Column:
-    """Whether a cell meets a filter's year, price and outcome."""
-    price, outcome, band = F.col("price_filter"), F.col("success_filter"), F.col("band")
-    return (
-        F.col("year").between(F.col("year_from"), F.col("year_to"))
-        & ((price == "all") | (price == band) | ((price == "paid") & (band != "free")))
-        & ((outcome == "all") | ((outcome == "successful") == (F.col("success") == 1)))
+def _admitted(filters: DataFrame) -> DataFrame:
+    """Each filter once for every ``band`` and ``success`` that it admits."""
+    price, outcome = F.col("price_filter"), F.col("success_filter")
+    bands = F.when(price == "all", texts(["free", *_PAID_BANDS])).when(price == "paid", texts(_PAID_BANDS))
+    outcomes = F.when(outcome == "all", F.lit([0, 1])).otherwise(F.array((outcome == "successful").cast("int")))
+    with_bands = filters.withColumn("band", F.explode(bands.otherwise(F.array(price))))
+    return with_bands.withColumn("success", F.explode(outcomes))
+
+
+def selection_terms(selections: DataFrame, genre_count: int) -> DataFrame:
+    """Each selection with every ``term`` and its ``sign``: a subset for "all of", its bitwise not for "exactly"."""
+    term, is_large = F.col("term"), 2 * F.bit_count("genres") > genre_count
+    terms = (
+        F.when(F.col("any_genre"), F.array(F.lit(0)))
+        .when(is_large, F.array_append(F.transform(subsets("others"), lambda subset: F.bitwise_not(subset)), 0))
+        .otherwise(F.array_remove(subsets("genres"), 0))
     )
+    sign = F.when((term == 0) | ((term > 0) & (F.bit_count(term) % 2 == 1)), 1).otherwise(-1)
+    completed = selections.withColumn("others", 2**genre_count - 1 - F.col("genres"))
+    return completed.withColumn("term", F.explode(terms)).withColumn("sign", sign).drop("others")
 
 
 class Dashboard:
@@ -79,28 +98,37 @@ class Dashboard:
 
         ``by`` must have few values; it may be a generator, for games that count towards several items.
         """
-        own_subsets = F.when(F.col("any_genre"), F.array(F.lit(0))).otherwise(F.array_remove(subsets("genres"), 0))
-        selections = self.views.select("any_genre", "genres").distinct()
-        cells = self._cells(by, where, wanted=selections.select(F.explode(own_subsets).alias("subset")).distinct())
-        terms = spread_out(self.views.select(*FILTER).distinct(), FILTER).withColumn("subset", F.explode(own_subsets))
-
-        sign = F.when((F.col("subset") == 0) | (F.bit_count("subset") % 2 == 1), 1).otherwise(-1)
-        games, is_paid = sign * F.col("games"), F.col("band") != "free"
+        filters = _admitted(self.views.select(*FILTER).distinct())
+        wishes = Lookup(filters, [*_SELECTION, "band", "success"])
+        in_years = F.col("year").between(F.col("year_from"), F.col("year_to"))
+        needs = wishes.table.groupBy(*wishes.keys).agg(
+            F.min("year_from").alias("year_from"), F.max("year_to").alias("year_to")
+        )
+        terms = selection_terms(spread_out(needs, wishes.keys), len(self.genre_flags))
+        wanted = selection_terms(wishes.table.select(*_SELECTION).distinct(), len(self.genre_flags))
+        selected = (
+            Lookup(self._cells(by, where, wanted.select("term").distinct()), ["term", "band", "success"])
+            .join_to(terms, spread_by=_SELECTION)
+            .where(in_years)
+            .groupBy(*_SELECTION, *_CELL)
+            .agg(*[F.sum(F.col("sign") * F.col(name)).alias(name) for name in ("games", "prices")])
+            .where("games > 0")
+        )
+        games, is_paid = F.col("games"), F.col("band") != "free"
         return (
-            Lookup(cells, ["subset"])
-            .join_to(terms, spread_by=FILTER)
-            .where(_passes())
+            wishes.join_to(spread_out(selected, [*_SELECTION, *_CELL]), spread_by=["year", "item"])
+            .where(in_years)
             .groupBy(*FILTER, "item")
             .agg(
                 F.sum(games).alias("games"),
                 F.sum(games * F.col("success")).alias("successes"),
                 F.sum(F.when(is_paid, games)).alias("paid_games"),
-                F.sum(F.when(is_paid, sign * F.col("prices"))).alias("paid_prices"),
+                F.sum(F.when(is_paid, F.col("prices"))).alias("paid_prices"),
             )
         )
 
     def _cells(self, by: Column, where: Column | None, wanted: DataFrame) -> DataFrame:
-        """For each wanted genre subset, of which 15 genres have 32,768, the totals of the games with all of it."""
+        """The totals of the games under each wanted term, of which 15 genres have fewer than 65,536."""
         games = self.games if where is None else self.games.where(where)
         described = games.select(
             F.col("release_year").alias("year"),
@@ -110,13 +138,12 @@ class Dashboard:
             bitset("flags", self.genre_flags).alias("held"),
             by.alias("item"),
         )
-        keys = ["year", "band", "success", "item"]
-        exact = described.groupBy(*keys, "held").agg(F.count("*").alias("games"), F.sum("price").alias("prices"))
+        exact = described.groupBy(*_CELL, "held").agg(F.count("*").alias("games"), F.sum("price").alias("prices"))
         return (
-            spread_out(exact, keys)
-            .withColumn("subset", F.explode(subsets("held")))
-            .join(F.broadcast(wanted), "subset", "left_semi")
-            .groupBy(*keys, "subset")
+            spread_out(exact, _CELL)
+            .withColumn("term", F.explode(F.array_append(subsets("held"), F.bitwise_not("held"))))
+            .join(F.broadcast(wanted), "term", "left_semi")
+            .groupBy(*_CELL, "term")
             .agg(F.sum("games").alias("games"), F.sum("prices").alias("prices"))
         )
 

@@ -70,7 +70,7 @@ def game_features(games: DataFrame, names: Iterable[str], **extra: Column) -> Da
     columns += [column.alias(name) for name, column in extra.items()]
     rows = parsed(with_success(source)).select("appid", "success", *columns)
     if needs_makers:
-        rows = with_track_records(rows, basis=releases(games))
+        rows = with_track_records(rows, basis=store(releases(games)))
     return rows.selectExpr("appid", "success", *names, *extra)
 
 

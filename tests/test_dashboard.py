@@ -1,10 +1,12 @@
 """What the dashboard needs beside its panels."""
 
 import json
+import random
 
 import pytest
 
 from launchodds.dashboard.jobs import dashboard_kpis
+from launchodds.dashboard.views import selection_terms
 from launchodds.errors import MissingInputError
 from tests.support import by, write_tables
 
@@ -26,3 +28,19 @@ def test_a_game_of_several_selected_genres_counts_once(spark, tmp_path):
 def test_the_dashboard_stops_without_a_catalogue(spark, tmp_path):
     with pytest.raises(MissingInputError, match="games"):
         dashboard_kpis(spark, write_tables(tmp_path, dashboard_views=[]))
+
+
+def test_selections_of_any_size_count_the_right_games(spark, tmp_path):
+    draw, genres = random.Random(1), [f"G{letter}" for letter in "abcdefghijklmno"]
+    held = [draw.sample(genres, draw.randint(0, 4)) for _ in range(300)]
+    catalog = [{"appid": n, "release_date": "2020-01-01", "genres": repr(own)} for n, own in enumerate(held)]
+    views = [{"view_id": size, "selected_genres": draw.sample(genres, size)} for size in range(1, 16)]
+    figures = dashboard_kpis(spark, write_tables(tmp_path, games=catalog, dashboard_views=views))
+    expected = {view["view_id"]: sum(bool({*own} & {*view["selected_genres"]}) for own in held) for view in views}
+    assert by("view_id", figures, "games") == expected
+
+
+def test_many_genres_take_as_few_terms_as_few_genres(spark):
+    selections = spark.range(1, 16).selectExpr("id", "false AS any_genre", "shiftleft(1L, int(id)) - 1 AS genres")
+    terms = by("id", selection_terms(selections, 15).groupBy("id").count(), "count")
+    assert (terms[2], terms[13], max(terms.values())) == (3, 5, 129)
