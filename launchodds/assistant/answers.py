@@ -39,8 +39,8 @@ BLOCKS = {
 _FILTER_TOPICS = ("genre", "price", "year")
 _STATISTICS_TOPICS = ("developer", "platform", "language", "tags")
 
-# A context spells out this many places of a list and points to the full table for the rest.
-PLACES_IN_TEXT = 100
+# A longer list goes on in further parts of the context, so that no cell grows with the catalogue.
+PLACES_PER_PART = 10_000
 
 
 @dataclass(frozen=True)
@@ -117,9 +117,9 @@ def item_label() -> Column:
     return F.when(F.col("block") == "genre", genre_label(F.col("item"))).otherwise(F.col("item"))
 
 
-def _lines(rows: DataFrame, section: Column, position: Column, text: Column) -> DataFrame:
+def _lines(rows: DataFrame, section: Column, position: Column, text: Column, part: Column | int = 1) -> DataFrame:
     line = F.struct(section.alias("section"), position.cast("double").alias("position"), text.alias("text"))
-    return rows.select("question_id", line.alias("line"))
+    return rows.select("question_id", F.lit(part).cast("int").alias("part"), line.alias("line"))
 
 
 def _figure_lines(figures: DataFrame) -> DataFrame:
@@ -137,8 +137,7 @@ def _list_lines(top_games: DataFrame) -> DataFrame:
     entry = F.format_string(
         "%d. %s (%d), %s, %d tags", place, "name", F.floor("release_year"), price_text(F.col("price")), "tag_count"
     )
-    text = F.when(place <= PLACES_IN_TEXT, entry).otherwise("The list goes on in the table of top games.")
-    return _lines(top_games.where(place <= PLACES_IN_TEXT + 1), block_order("top_n"), place, text)
+    return _lines(top_games, block_order("top_n"), place, entry, F.ceil(place / PLACES_PER_PART))
 
 
 def _sheet_lines(sheets: DataFrame) -> DataFrame:
@@ -161,6 +160,7 @@ def _sheet_lines(sheets: DataFrame) -> DataFrame:
 def contexts(grounding: Grounding, notes: Mapping[str, str] | None = None) -> DataFrame:
     """One readable ``context`` for each question, with its figures, ranked list and fact sheet.
 
+    That is its ``part`` 1; a list of more than ``PLACES_PER_PART`` games goes on in parts 2 and up.
     ``notes`` holds text to add for topics that the catalogue can't answer, such as ``model`` and ``features``.
     """
     parts = [_figure_lines(grounding.figures), _list_lines(grounding.top_games), _sheet_lines(grounding.fact_sheets)]
@@ -168,4 +168,4 @@ def contexts(grounding: Grounding, notes: Mapping[str, str] | None = None) -> Da
         asking = grounding.intents.where(F.array_contains("topics", topic))
         parts.append(_lines(asking, F.lit(len(BLOCKS)), F.lit(0), F.lit(note)))
     text = F.array_join(F.sort_array(F.collect_list("line"))["text"], "\n")
-    return reduce(DataFrame.union, parts).groupBy("question_id").agg(text.alias("context"))
+    return reduce(DataFrame.union, parts).groupBy("question_id", "part").agg(text.alias("context"))

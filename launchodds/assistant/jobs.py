@@ -1,18 +1,25 @@
 """The assistant's jobs. Each reads the tables of ``data_dir``; those that write take an ``output_dir``."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from launchodds.assistant import answers, facts, intents
+from launchodds.assistant import answers, facts, intents, model_facts
 from launchodds.assistant.lists import LISTED_FEATURES, ListRequests
 from launchodds.assistant.lookup import find_games, title_index
 from launchodds.assistant.phrasing import phrase_answers
+from launchodds.errors import MissingInputError
+from launchodds.evaluation.runs import compare_models
 from launchodds.features.table import engineer
 from launchodds.features.vocabulary import GENRES_ONLY, Vocabulary
-from launchodds.plans.results import model_notes
+from launchodds.plans.results import saved_rankings
+from launchodds.scoring.jobs import attribution_ranking
 from launchodds.session import in_parallel
 from launchodds.sources.output import Output
 from launchodds.sources.tables import read_games, read_table
 
+log = logging.getLogger(__name__)
+
 
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "questions").select("question_id", "question").distinct()
@@ -22,6 +29,19 @@ def _filtered(spark: SparkSession, data_dir: str, games: DataFrame) -> DataFrame
     return intents.with_filters(_questions(spark, data_dir), Vocabulary.fit(games, GENRES_ONLY).flags())
 
 
+def _routed(spark: SparkSession, data_dir: str) -> DataFrame:
+    games = read_games(spark, data_dir)
+    return intents.with_topics(_filtered(spark, data_dir, games), title_index(games))
+
+
+def _model_facts(spark: SparkSession, data_dir: str, rebuild_dir: str | None) -> DataFrame:
+    """The facts of a finished rebuild or, without one, of the logged training runs and the deployed model."""
+    if rebuild_dir:
+        return model_facts.model_facts(*saved_rankings(spark, rebuild_dir))
+    comparison = compare_models(read_table(spark, data_dir, "metric_files"))
+    return model_facts.model_facts(comparison, attribution_ranking(spark, data_dir))
+
+
 def question_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract from each question the list length, year, genres and free-or-paid filter that it asks for."""
     return _filtered(spark, data_dir, read_games(spark, data_dir)).select("question_id", *intents.FILTER_COLUMNS)
@@ -35,9 +55,13 @@ def question_game_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each question into the topics whose statistics can answer it."""
-    games = read_games(spark, data_dir)
-    routed = intents.with_topics(_filtered(spark, data_dir, games), title_index(games))
-    return routed.selectExpr("question_id", "explode_outer(topics) AS topic")
+    return _routed(spark, data_dir).selectExpr("question_id", "explode_outer(topics) AS topic")
+
+
+def question_model_facts(spark: SparkSession, data_dir: str, rebuild_dir: str | None = None) -> DataFrame:
+    """Give questions about the models and their features the models by ROC AUC and the ten leading features."""
+    actions = [lambda: _routed(spark, data_dir), lambda: _model_facts(spark, data_dir, rebuild_dir)]
+    return model_facts.for_questions(*in_parallel(spark, actions))
 
 
 def question_top_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +90,7 @@ def question_answers(
     With the ``rebuild_dir`` of a finished rebuild, contexts also tell of its models and strongest features.
     """
     output = Output(spark, output_dir)
-    notes = model_notes(spark, rebuild_dir) if rebuild_dir else None
+    notes = model_facts.as_sentences(_model_facts(spark, data_dir, rebuild_dir)) if rebuild_dir else None
     grounding = answers.ground(_questions(spark, data_dir), read_games(spark, data_dir))
     in_parallel(
         spark,
@@ -80,6 +104,18 @@ def question_answers(
 
 
 def answer_phrasing(spark: SparkSession, data_dir: str, rebuild_dir: str | None = None) -> DataFrame:
-    """Phrase a short answer to each question, falling back to its plain figures."""
-    notes = model_notes(spark, rebuild_dir) if rebuild_dir else None
-    return phrase_answers(answers.ground(_questions(spark, data_dir), read_games(spark, data_dir)), notes=notes)
+    """Phrase a short answer to each question, falling back to its plain figures.
+
+    Models and features are those of the ``rebuild_dir`` or else, if the data has them, the logged and deployed ones.
+    """
+
+    def notes() -> dict[str, str]:
+        try:
+            return model_facts.as_sentences(_model_facts(spark, data_dir, rebuild_dir))
+        except MissingInputError as problem:
+            log.warning("Answers say nothing of the models. %s", problem)
+            return {}
+
+    actions = [lambda: answers.ground(_questions(spark, data_dir), read_games(spark, data_dir)), notes]
+    grounding, known = in_parallel(spark, actions)
+    return phrase_answers(grounding, notes=known)

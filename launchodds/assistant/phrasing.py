@@ -1,18 +1,20 @@
 """Putting the grounding figures into a few sentences."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from launchodds.assistant.answers import Grounding, block_caption, block_order, contexts, item_label
+from launchodds.assistant.answers import BLOCKS, Grounding, block_caption, block_order, contexts, item_label
 from launchodds.functions.numbers import ratio_or_zero
 from launchodds.functions.text import count_text, percent_text
 
-# Takes a question and its context and returns the answer, for instance from a language model.
-Phraser = Callable[[str, str], str]
+# Takes a batch of questions and their contexts, and returns an answer or None for each: a language model, for instance.
+Phraser = Callable[[Sequence[str], Sequence[str]], Sequence[str | None]]
+
+QUESTIONS_PER_CALL = 64
 
 _NAMED_LEADERS = 3
 
@@ -34,8 +36,8 @@ def _sentence() -> Column:
     )
 
 
-def _from_templates(grounding: Grounding) -> DataFrame:
-    """A ``phrase`` for each question of which some topic has figures."""
+def _from_templates(grounding: Grounding, notes: Mapping[str, str]) -> DataFrame:
+    """A ``phrase`` for each question of which some topic has figures or a note."""
     rate = ratio_or_zero("successes", "games")
     figure = F.struct(rate.alias("rate"), item_label().alias("item"), "games", "successes")
     blocks = (
@@ -46,26 +48,31 @@ def _from_templates(grounding: Grounding) -> DataFrame:
     )
     names = F.array_join(F.sort_array(F.collect_list(F.struct("place", "name")))["name"], "; ", "an unnamed game")
     leaders = grounding.top_games.where(F.col("place") <= _NAMED_LEADERS).groupBy("question_id")
-    sentences = F.collect_list(F.struct(block_order(F.col("block")), _sentence().alias("sentence")))
-    return (
+    sentences = (
         blocks.join(leaders.agg(F.concat(F.lit(", led by "), names).alias("led_by")), "question_id", "left")
         .fillna({"led_by": ""})
-        .groupBy("question_id")
-        .agg(F.array_join(F.sort_array(sentences)["sentence"], " ").alias("phrase"))
+        .select("question_id", block_order(F.col("block")).alias("order"), _sentence().alias("sentence"))
     )
+    for order, (topic, note) in enumerate(notes.items(), start=len(BLOCKS)):
+        asking = grounding.intents.where(F.array_contains("topics", topic))
+        sentences = sentences.union(asking.select("question_id", F.lit(order), F.lit(note)))
+    in_order = F.sort_array(F.collect_list(F.struct("order", "sentence")))["sentence"]
+    return sentences.groupBy("question_id").agg(F.array_join(in_order, " ").alias("phrase"))
 
 
 def _from_phraser(phraser: Phraser) -> Column:
-    def attempt(question: str | None, context: str) -> str | None:
+    def attempt(questions: pa.Array, texts: pa.Array) -> list[str | None]:
         try:
-            return phraser(question or "", context) or None
+            answers = phraser(questions.fill_null("").to_pylist(), texts.to_pylist())
+            return [answer or None for answer, _ in zip(answers, questions, strict=True)]
         except Exception:
             logging.getLogger(__name__).exception("Phrasing failed; the plain figures stand in.")
-            return None
+            return [None] * len(questions)
 
-    @F.pandas_udf("string")
-    def phrase(questions: pd.Series, texts: pd.Series) -> pd.Series:
-        return pd.Series(map(attempt, questions, texts), dtype=object)
+    @F.arrow_udf("string")
+    def phrase(questions: pa.Array, texts: pa.Array) -> pa.Array:
+        calls = (slice(start, start + QUESTIONS_PER_CALL) for start in range(0, len(questions), QUESTIONS_PER_CALL))
+        return pa.array([answer for call in calls for answer in attempt(questions[call], texts[call])], pa.string())
 
     return phrase.asNondeterministic()("question", "context")
 
@@ -75,11 +82,13 @@ def phrase_answers(
 ) -> DataFrame:
     """An ``answer`` to each question. Where none could be ``phrased``, it is the plain context.
 
-    Without a phraser, sentence templates do the work inside Spark and nothing leaves the cluster.
+    A phraser is shown the first part of each context. Without one, sentence templates do the work inside Spark and
+    nothing leaves the cluster.
     """
-    asked = grounding.intents.select("question_id", "question").join(contexts(grounding, notes), "question_id")
+    openings = contexts(grounding, notes).where("part = 1")
+    asked = grounding.intents.select("question_id", "question").join(openings, "question_id")
     if phraser:
         phrased = asked.withColumn("phrase", _from_phraser(phraser))
     else:
-        phrased = asked.join(_from_templates(grounding), "question_id", "left")
+        phrased = asked.join(_from_templates(grounding, notes or {}), "question_id", "left")
     return phrased.selectExpr("question_id", "coalesce(phrase, context) AS answer", "phrase IS NOT NULL AS phrased")

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from launchodds.assistant import answers, intents, lists
+from launchodds.assistant import answers, intents, lists, phrasing
 from launchodds.assistant.lists import ListRequests
 from launchodds.assistant.phrasing import phrase_answers
 from launchodds.operators.small import literal_table
@@ -58,22 +58,25 @@ def test_contexts_hold_figures_lists_and_fact_sheets(grounding):
 
 
 def test_templates_phrase_what_has_figures(grounding):
-    phrased = by("question_id", phrase_answers(grounding))
+    phrased = by("question_id", phrase_answers(grounding, notes={"model": "A note on models."}))
     assert [(phrased[number]["answer"], phrased[number]["phrased"]) for number in range(5)] == [
         ("Inkwell Bay counts as a success.", True),
         ("3 games fit, and 3 of them succeeded, led by Inkwell Bay; Second Kiln.", True),
         ("0 games fit, but no successful one.", True),
         ("By price band, the success rate runs from 0.0% (mid) up to 100.0% (free).", True),
-        ("Catalogue, all: 4 games, 3 successful (75.0%).", False),
+        ("A note on models.", True),
     ]
+    plain = by("question_id", phrase_answers(grounding))[4]
+    assert (plain["answer"], plain["phrased"]) == ("Catalogue, all: 4 games, 3 successful (75.0%).", False)
 
 
-def test_the_figures_stand_in_when_a_phraser_fails(grounding):
-    def phraser(question, context):
-        if "model" in question:
+def test_the_figures_stand_in_when_a_phraser_fails(grounding, monkeypatch):
+    def phraser(questions, contexts):
+        if "model" in questions[0]:
             raise ConnectionError("a made-up outage")
-        return f"{len(context.splitlines())} lines"
+        return [f"{len(context.splitlines())} lines" for context in contexts]
 
+    monkeypatch.setattr(phrasing, "QUESTIONS_PER_CALL", 1)
     phrased = by("question_id", phrase_answers(grounding, phraser))
     assert (phrased[1]["answer"], phrased[1]["phrased"]) == ("4 lines", True)
     assert phrased[4]["answer"].startswith("Catalogue") and not phrased[4]["phrased"]
@@ -96,3 +99,13 @@ def test_long_lists_are_whole_across_pages_and_slices(spark, as_if_large, monkey
     in_order = F.sort_array(F.collect_list(F.struct("place", "appid")))["appid"]
     everyone = [*range(1, 3000, 2), *range(0, 3000, 2)]
     assert dict(listed.groupBy("question_id").agg(in_order).collect()) == {0: everyone, 1: everyone[:1700], 2: [1]}
+
+
+def test_a_context_holds_the_whole_list(spark, monkeypatch):
+    catalog = games(spark, *[{"name": f"Kiln {number}", "positive": 99} for number in range(1, 321)])
+    grounding = answers.ground(asked(spark, ["top 300 games"]), catalog)
+    [whole] = by("part", answers.contexts(grounding), "context").values()
+    assert [line.split(" (")[0] for line in whole.splitlines()[2:]] == [f"{n}. Kiln {n}" for n in range(1, 301)]
+    monkeypatch.setattr(answers, "PLACES_PER_PART", 120)
+    parts = by("part", answers.contexts(grounding), "context")
+    assert "\n".join(parts[part] for part in (1, 2, 3)) == whole
