@@ -22,11 +22,11 @@ CURVE = ["model", "fold"]
 THRESHOLD = 0.5
 
 
-def _class_counts() -> list[Column]:
+def class_counts() -> list[Column]:
     return [F.count_if(F.col("success") == 1).alias("positives"), F.count_if(F.col("success") == 0).alias("negatives")]
 
 
-def _from_the_top(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+def from_the_top(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     positives, negatives = F.col("positives"), F.col("negatives")
     above = {"positives_above": positives, "negatives_above": negatives, "steps_above": F.lit(1)}
     overall = {"all_positives": positives, "all_negatives": negatives}
@@ -35,7 +35,7 @@ def _from_the_top(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def score_steps(scores: DataFrame, keys: Sequence[str] = CURVE) -> DataFrame:
     """Each group's distinct scores, with the games of either class at that score, above it and in all."""
-    return _from_the_top(scores.groupBy(*keys, "score").agg(*_class_counts()), keys)
+    return from_the_top(scores.groupBy(*keys, "score").agg(*class_counts()), keys)
 
 
 def _share_of_pairs(pairs: Column) -> Column:
@@ -158,11 +158,11 @@ def binned_roc_auc(scores: DataFrame, keys: Sequence[str], tolerance: float = 0.
 
     histograms = (
         scores.groupBy(*keys, F.floor(F.col("score") * bins).cast("double").alias("bin"))
-        .agg(*_class_counts(), as_flag(F.min("score") < F.max("score")).alias("is_mixed"))
+        .agg(*class_counts(), as_flag(F.min("score") < F.max("score")).alias("is_mixed"))
         .withColumnRenamed("bin", "score")
     )
     worst_error = _share_of_pairs(F.col("is_mixed") / 2 * F.col("positives") * F.col("negatives"))
-    estimates = pin(figures(_from_the_top(histograms, keys), holds(worst_error > tolerance).alias("is_doubtful")))
+    estimates = pin(figures(from_the_top(histograms, keys), holds(worst_error > tolerance).alias("is_doubtful")))
     doubtful = estimates.where("is_doubtful").select(*keys)
     trusted = estimates.where("NOT is_doubtful").drop("is_doubtful")
     if doubtful.isEmpty():

@@ -77,11 +77,14 @@ class Slices:
             rows = self._narrow(rows, step)
         return rows
 
+    def summarise(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """The aggregates of each slice of the hot groups."""
+        hot = rows.join(F.broadcast(self.cuts.where("_cut = 1").select(*self.keys)), self.keys, "left_semi")
+        return self.assign(hot).groupBy(*self.keys, SLICE).agg(*aggregates)
+
     def totals(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         """The sums of the values in each slice of the hot groups."""
-        hot = rows.join(F.broadcast(self.cuts.where("_cut = 1").select(*self.keys)), self.keys, "left_semi")
-        sums = [F.sum(value).alias(name) for name, value in values.items()]
-        return self.assign(hot).groupBy(*self.keys, SLICE).agg(*sums)
+        return self.summarise(rows, *[F.sum(value).alias(name) for name, value in values.items()])
 
     def _narrow(self, rows: DataFrame, step: int) -> DataFrame:
         cut = F.col("_cut")
@@ -153,3 +156,18 @@ def running_totals(
 ) -> DataFrame:
     """Add ``RunningTotals`` to rows that are cheap to read again."""
     return RunningTotals(rows, keys, order, before, overall).add_to(rows)
+
+
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], columns: Sequence[str]) -> DataFrame:
+    """Add ``previous``: these columns of the row before in the group, or null. The rows must be cheap to read again.
+
+    Within a slice a window finds that row, and each slice of a hot group is handed the last row of the one before.
+    """
+    slices, carried = Slices(rows, keys, order), F.struct(*columns)
+    within = Window.partitionBy(*keys, SLICE).orderBy(*order)
+    paired = slices.assign(rows).withColumn("previous", F.lag(carried).over(within))
+    if slices.cuts is not None:
+        lasts = slices.summarise(rows, F.max_by(carried, F.struct(*order)).alias("_handed"))
+        handed = F.broadcast(materialize(lasts.withColumn(SLICE, F.col(SLICE) + 1)))
+        paired = paired.join(handed, [*keys, SLICE], "left").withColumn("previous", F.coalesce("previous", "_handed"))
+    return paired.select(*map(quoted, rows.columns), "previous")
