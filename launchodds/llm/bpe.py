@@ -13,6 +13,7 @@ import os
 import re
 import string
 from collections.abc import Sequence
+from functools import partial
 from itertools import compress, pairwise
 from operator import not_
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from launchodds.llm import chunks, files
-from launchodds.llm.batches import PerWorker, annotate, as_lists, batched, flat, offsets_of, text_or_empty
+from launchodds.llm.batches import PerWorker, annotate, as_lists, batched, flat, offsets_of, slices, text_or_empty
 
 LEAF_CHARS = 2**14
 
@@ -48,24 +49,23 @@ _LOCAL_STEPS = (
 )
 
 
-def _steps(part: dict | None) -> list[dict]:
-    if part is None:
-        return []
+def _steps(part: dict) -> list[dict]:
     inner = part.get("normalizers", part.get("pretokenizers"))
     return [part] if inner is None else [step for nested in inner for step in _steps(nested)]
 
 
-def _works_word_by_word(definition: dict) -> bool:
+def _works_word_by_word(tokenizer: Tokenizer) -> bool:
     def among(step: dict, forms: Sequence[dict]) -> bool:
         return any(all(step.get(name) == value for name, value in form.items()) for form in forms)
 
-    splits = _steps(definition["pre_tokenizer"])
+    parts = (tokenizer.normalizer, tokenizer.pre_tokenizer)
+    normalizers, splits = ([] if part is None else _steps(json.loads(part.__getstate__())) for part in parts)
     return (
         any(among(step, _WORD_SPLITS) for step in splits[:1])
-        and all(among(step, _LOCAL_STEPS) for step in _steps(definition["normalizer"]) + splits[1:])
+        and all(among(step, _LOCAL_STEPS) for step in normalizers + splits[1:])
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or regex.search(r"\s", token["content"])
-            for token in definition["added_tokens"]
+            token.lstrip or token.rstrip or token.single_word or regex.search(r"\s", token.content)
+            for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
 
@@ -85,13 +85,12 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.largest_id = max(self.tokenizer.get_vocab().values())
-        parsed = json.loads(definition)
-        added = [token["content"] for token in parsed["added_tokens"]]
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         # A window's edge may garble an added token or a contraction, so agreement must reach further than that.
         self.margin = 8 + max(map(len, added), default=0)
         marks = "".join(set(string.punctuation).difference(*added))
         self.cache = None
-        if _works_word_by_word(parsed):
+        if _works_word_by_word(self.tokenizer):
             self.spelling = self._spelling()
             self.plain_word = re.compile(f" ?[{''.join(map(chr, self.spelling)).strip()}]+")
             self.cache = chunks.ChunkCache(self._chunk_lists, marks)
@@ -161,6 +160,40 @@ class Encoder:
         return self._join("".join(texts[:half]), left, "".join(texts[half:]), right)
 
 
+class _Decoder:
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        size = max(self.tokenizer.get_vocab().values()) + 1
+        self.tokens = pa.array(map(self.tokenizer.id_to_token, range(size)), pa.string())
+        self.known = np.flatnonzero(self.tokens.is_valid())
+
+    def __call__(self, lists: pa.Array) -> list[pa.Array]:
+        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+        ids = pc.list_flatten(lists).fill_null(-1).to_numpy()
+        unknown = np.flatnonzero(np.isin(ids, self.known, invert=True, kind="table"))
+        ids, offsets = np.delete(ids, unknown), offsets - np.searchsorted(unknown, offsets)
+        if self.tokenizer.decoder is None:
+            return [pc.binary_join(as_lists(self.tokens.take(ids), offsets), " ")]
+        texts = (self.tokenizer.decode(ids[a:b].tolist(), skip_special_tokens=False) for a, b in pairwise(offsets))
+        return [pa.array(texts, pa.string())]
+
+
+class _Codec:
+    """An encoder that may pass its ids on to a decoder, in the same process and with the same vocabulary."""
+
+    def __init__(self, definition: str, decodes: bool):
+        self.encoder = Encoder(definition)
+        self.decoder = _Decoder(self.encoder.tokenizer) if decodes else None
+
+    def columns(self, ids: pa.Array) -> list[pa.Array]:
+        if self.decoder is None:
+            return [ids]
+        return [ids, pa.concat_arrays([self.decoder(ids[part])[0] for part in slices(ids)])]
+
+    def __call__(self, texts: pa.Array) -> list[pa.Array]:
+        return self.columns(*self.encoder(texts))
+
+
 def read_tokenizer(path: str) -> str:
     """The JSON definition of a tokenizer. It is broadcast, so executors need no copy of the file."""
     return files.read_model(path).decode("utf-8")
@@ -172,18 +205,19 @@ def halves(text: str, leaf_chars: int) -> list[str]:
     return [text[start:stop] for start, stop in pairwise(len(text) * part // count for part in range(count + 1))]
 
 
-def encode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LEAF_CHARS, decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` for every row of ``docs``: the token ids of its whole ``text``.
 
+    With ``decoded``, the result of ``decode`` is added on the spot, which spares each task a second Python process.
+
     A text of at most ``leaf_chars`` characters is a tree of one leaf and isn't shuffled. A null or empty text has no
     ids. Repeated rows and rows without ``doc_id`` are encoded like any other, further columns are ignored, and an
     empty table gives an empty one. Where merges tie, the leftmost comes first, as in the tokenizer.
     """
     definition = read_tokenizer(tokenizer_file)
-    encoder = PerWorker(docs.sparkSession, lambda: Encoder(definition))
-
-    def encode_leaves(leaves: DataFrame) -> DataFrame:
-        return annotate(leaves, F.col("text"), "ids array<int>", lambda: Encoder(definition), chunks.SLICE_BYTES)
+    build = partial(_Codec, definition, decoded)
+    codec = PerWorker(docs.sparkSession, build)
+    names, fields = (["ids", "decoded"], "ids array<int>, decoded string") if decoded else (["ids"], "ids array<int>")
 
     def split(texts: pa.Array) -> list[list]:
         return [[halves(text, leaf_chars) for text in texts.to_pylist()]]
@@ -192,8 +226,9 @@ def encode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LEAF_CHARS) -
         leaves = leaves.sort_by("leaf")
         ids, offsets = flat(leaves["ids"])
         parts = [ids[start:stop].tolist() for start, stop in pairwise(offsets)]
-        whole = encoder.get().concatenate(leaves["text"].to_pylist(), parts)
-        return leaves.select(["doc_id", "copies"])[:1].append_column("ids", pa.array([whole], _IDS))
+        whole = codec.get().encoder.concatenate(leaves["text"].to_pylist(), parts)
+        columns = [leaves["doc_id"][:1], leaves["copies"][:1], *codec.get().columns(pa.array([whole], _IDS))]
+        return pa.table(columns, ["doc_id", "copies", *names])
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     is_long = F.length("text") > leaf_chars
@@ -205,29 +240,13 @@ def encode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LEAF_CHARS) -
         .agg(F.count("*").alias("copies"))
     )
     joined = (
-        encode_leaves(leaves)
+        annotate(leaves, F.col("text"), "ids array<int>", lambda: Encoder(definition), chunks.SLICE_BYTES)
         .groupBy("doc_id", "tree")
-        .applyInArrow(concatenate, "doc_id long, copies long, ids array<int>")
+        .applyInArrow(concatenate, f"doc_id long, copies long, {fields}")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     )
-    return encode_leaves(texts.where(~is_long)).select("doc_id", "ids").union(joined.select("doc_id", "ids"))
-
-
-class _Decoder:
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        size = max(self.tokenizer.get_vocab().values()) + 1
-        self.tokens = pa.array(map(self.tokenizer.id_to_token, range(size)), pa.string())
-        self.known = np.flatnonzero(self.tokens.is_valid())
-
-    def __call__(self, lists: pa.Array) -> list:
-        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-        ids = pc.list_flatten(lists).fill_null(-1).to_numpy()
-        unknown = np.flatnonzero(np.isin(ids, self.known, invert=True, kind="table"))
-        ids, offsets = np.delete(ids, unknown), offsets - np.searchsorted(unknown, offsets)
-        if self.tokenizer.decoder is None:
-            return [pc.binary_join(as_lists(self.tokens.take(ids), offsets), " ")]
-        return [[self.tokenizer.decode(ids[a:b].tolist(), skip_special_tokens=False) for a, b in pairwise(offsets)]]
+    single = annotate(texts.where(~is_long), F.col("text"), fields, build, chunks.SLICE_BYTES)
+    return single.select("doc_id", *names).union(joined.select("doc_id", *names))
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -237,4 +256,4 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     gives the empty text.
     """
     definition = read_tokenizer(tokenizer_file)
-    return annotate(encoded, F.col("ids"), "decoded string", lambda: _Decoder(definition))
+    return annotate(encoded, F.col("ids"), "decoded string", lambda: _Decoder(Tokenizer.from_str(definition)))

@@ -69,8 +69,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Each document's ``ids``, with their number, their SHA-256 and that of the text they decode to."""
-    path = vocabulary_path(tokenizer_file, BPE_FILE)
-    return bpe.decode(bpe.encode(docs, path), path).select(
+    return bpe.encode(docs, vocabulary_path(tokenizer_file, BPE_FILE), decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
