@@ -30,6 +30,8 @@ _SELECTION = ["any_genre", "genres"]
 FILTER = ["year_from", "year_to", "price_filter", "success_filter", *_SELECTION]
 
 _PAID_BANDS = PRICE_FILTERS[2:]
+# A negative price lies in no band, and passes only where the price isn't filtered.
+_NO_BAND = "none"
 _CELL = ["year", "band", "success", "item"]
 _NO_LAST_YEAR = 2**31 - 1
 
@@ -57,7 +59,7 @@ def _normalized(views: DataFrame, genre_flags: list[str]) -> DataFrame:
 def _admitted(filters: DataFrame) -> DataFrame:
     """Each filter once for every ``band`` and ``success`` that it admits."""
     price, outcome = F.col("price_filter"), F.col("success_filter")
-    bands = F.when(price == "all", texts(["free", *_PAID_BANDS])).when(price == "paid", texts(_PAID_BANDS))
+    bands = F.when(price == "all", texts([_NO_BAND, "free", *_PAID_BANDS])).when(price == "paid", texts(_PAID_BANDS))
     outcomes = F.when(outcome == "all", F.lit([0, 1])).otherwise(F.array((outcome == "successful").cast("int")))
     with_bands = filters.withColumn("band", F.explode(bands.otherwise(F.array(price))))
     return with_bands.withColumn("success", F.explode(outcomes))
@@ -114,7 +116,7 @@ class Dashboard:
             .agg(*[F.sum(F.col("sign") * F.col(name)).alias(name) for name in ("games", "prices")])
             .where("games > 0")
         )
-        games, is_paid = F.col("games"), F.col("band") != "free"
+        games, is_paid = F.col("games"), F.col("band").isin(*_PAID_BANDS)
         return (
             wishes.join_to(spread_out(selected, [*_SELECTION, *_CELL]), spread_by=["year", "item"])
             .where(in_years)
@@ -132,7 +134,7 @@ class Dashboard:
         games = self.games if where is None else self.games.where(where)
         described = games.select(
             F.col("release_year").alias("year"),
-            price_band(F.col("price")).alias("band"),
+            F.coalesce(price_band(F.col("price")), F.lit(_NO_BAND)).alias("band"),
             "success",
             "price",
             bitset("flags", self.genre_flags).alias("held"),
