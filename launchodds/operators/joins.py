@@ -12,6 +12,7 @@ from launchodds.sources.scratch import materialize
 
 _SALT = "_salt"
 _WORD = 8
+_TASK_BYTES = 2**20
 
 
 def _field_bytes(field: StructField) -> str:
@@ -37,8 +38,11 @@ class Lookup:
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.table = materialize(table)
-        self.is_small = _total_bytes(self.table) <= BROADCAST_BYTES.of(table.sparkSession)
+        table = materialize(table)
+        size = _total_bytes(table)
+        self.is_small = size <= BROADCAST_BYTES.of(table.sparkSession)
+        # A small table may come from a shuffle of thousands of partitions, and needs no task for each when read.
+        self.table = table.coalesce(1 + size // _TASK_BYTES) if self.is_small else table
 
     def join_to(
         self, rows: DataFrame, spread_by: Sequence[str], how: str = "inner", basis: DataFrame | None = None
