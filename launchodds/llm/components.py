@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchodds.operators.joins import Lookup
+from launchodds.session import shuffle_partitions
 from launchodds.sources.scratch import materialize
 
 
@@ -33,7 +34,9 @@ class Components:
             if links.count() == 0:
                 return
             hooks = links.groupBy(F.col("b").alias("_member")).agg(F.min("a").alias("_root"))
-            self._flatten(hooks if self._roots is None else hooks.union(self._roots.table))
+            if self._roots is not None:
+                hooks = hooks.union(self._roots.table).coalesce(shuffle_partitions(links.sparkSession))
+            self._flatten(hooks)
 
     def _flatten(self, parents: DataFrame) -> None:
         while True:

@@ -49,9 +49,15 @@ def _sketched(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     return annotate(texts, F.col("text"), "length int, sketch array<long>", build).drop("text")
 
 
-def _words_of(texts: DataFrame, nodes: DataFrame) -> Lookup:
-    """The hashed words of the wanted nodes; no other text is split or shuffled again."""
+def _nodes(rows: DataFrame, node: Column | str = "node") -> Lookup:
+    return Lookup(rows.select(node).toDF("node").distinct(), ["node"])
 
+
+def _among(rows: DataFrame, nodes: Lookup) -> DataFrame:
+    return nodes.join_to(rows, ["node"], "left_semi")
+
+
+def _as_words(texts: DataFrame) -> DataFrame:
     def build():
         splitter = Splitter()
 
@@ -61,8 +67,7 @@ def _words_of(texts: DataFrame, nodes: DataFrame) -> Lookup:
 
         return split
 
-    wanted = Lookup(nodes.distinct(), ["node"]).join_to(texts, ["node"], "left_semi")
-    return Lookup(annotate(wanted, F.col("text"), "words array<int>", build).select("node", "words"), ["node"])
+    return annotate(texts, F.col("text"), "words array<int>", build).drop("text")
 
 
 def _lengths_fit(first: str, second: str, similarity: float) -> Column:
@@ -74,7 +79,7 @@ def _memberships(distinct: DataFrame, agreement: int, crowd: int) -> DataFrame:
     entries = distinct.select("node", "length", F.posexplode("sketch").alias("slot", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first"))
     shared = Lookup(buckets.where("size > 1"), ["bucket"]).join_to(entries, ["node"])
-    most_crowded_first = Window.partitionBy("node", "length").orderBy(F.desc("size"), "bucket")
+    most_crowded_first = Window.partitionBy("node").orderBy(F.desc("size"), "bucket")
     placed = shared.withColumn("place", F.row_number().over(most_crowded_first))
     return store(placed.where((F.col("size") <= crowd) | (F.col("place") >= agreement)).drop("place"))
 
@@ -95,7 +100,7 @@ def _pairs_across_classes(members: DataFrame, similarity: float) -> DataFrame:
     return pairs.where(_lengths_fit("length_a", "length_b", similarity)).select("a", "b").distinct()
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose alignment is close enough. Only ``a`` may be hot."""
 
     @F.arrow_udf("boolean")
@@ -104,9 +109,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
         return pa.array([are_similar(*pair, similarity) for pair in zip(*sequences, strict=True)], pa.bool_())
 
     pairs = store(pairs)
-    words = _words_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("node")))
-    halves = words.join_to(pairs.withColumnRenamed("a", "node"), ["b"])
-    both = halves.join(words.table.toDF("b", "other_words"), "b")
+    needed = Lookup(_among(words, _nodes(pairs, F.explode(F.array("a", "b")))), ["node"])
+    halves = needed.join_to(pairs.withColumnRenamed("a", "node"), ["b"])
+    both = halves.join(needed.table.toDF("b", "other_words"), "b")
     return store(both.where(aligns("words", "other_words")).selectExpr("node AS a", "b"))
 
 
@@ -116,7 +121,8 @@ def _link_tile(outsiders: pa.Table, members: pa.Table, similarity: float, agreem
         return []
     rows = pa.concat_tables([members, outsiders.select(members.column_names)], promote_options="permissive")
     node, length, classes, is_outsider = (rows[name].to_numpy() for name in ("node", "length", "class", "is_outsider"))
-    sketches, (words, offsets), (slots, slot_offsets) = to_matrix(rows["sketch"]), flat(rows["words"]), flat(rows["slots"])
+    (words, offsets), (slots, slot_offsets) = flat(rows["words"]), flat(rows["slots"])
+    sketches = to_matrix(rows["sketch"])
     stays = np.zeros(sketches.shape, bool)
     stays[owners(slot_offsets), slots] = True
     here, width, is_member = rows["slot"][0].as_py(), sketches.shape[1], np.arange(len(node)) < members.num_rows
@@ -132,15 +138,15 @@ def _link_tile(outsiders: pa.Table, members: pa.Table, similarity: float, agreem
         chosen = np.where(agrees & stays[others] & stays[one], turn, width).argmin(axis=1)
         own = words[offsets[one] : offsets[one + 1]].tolist()
         for other in others[chosen == here]:
-            if classes[other] != classes[one]:
-                if are_similar(own, words[offsets[other] : offsets[other + 1]].tolist(), similarity):
-                    classes[classes == classes[other]] = classes[one]
-                    links.append((node[one], node[other]))
+            theirs = words[offsets[other] : offsets[other + 1]]
+            if classes[other] != classes[one] and are_similar(own, theirs.tolist(), similarity):
+                classes[classes == classes[other]] = classes[one]
+                links.append((node[one], node[other]))
     return links
 
 
 def _crowded_links(
-    members: DataFrame, distinct: DataFrame, texts: DataFrame, similarity: float, agreement: int, block_words: int
+    members: DataFrame, distinct: DataFrame, words: DataFrame, similarity: float, agreement: int, block_words: int
 ) -> DataFrame:
     """In each crowded bucket, compare the texts outside its largest class with all of its texts."""
 
@@ -157,11 +163,8 @@ def _crowded_links(
         .groupBy("node", "class", "length")
         .agg(F.collect_list(F.struct("bucket", "slot", "is_outsider")).alias("places"))
     )
-    described = (
-        Lookup(places, ["node", "length"])
-        .join_to(distinct, ["node"])
-        .join(_words_of(texts, places.select("node")).table, "node")
-    )
+    involved = _nodes(places)
+    described = places.join(_among(distinct, involved), ["node", "length"]).join(_among(words, involved), "node")
     rows = store(described).selectExpr(
         "node", "class", "length", "sketch", "words", "places.slot AS slots", "inline(places)"
     )
@@ -190,14 +193,14 @@ def _classes(docs: DataFrame, similarity: float, method: OrderMinHash, crowd: in
 
     agreement = method.sure_agreement(similarity)
     members = _memberships(distinct.where("length > 0"), agreement, crowd)
-    components = Components()
-    components.connect(_verified(_likeliest_pairs(members), texts, similarity))
+    words, components = store(_as_words(_among(texts, _nodes(members)))), Components()
+    components.connect(_verified(_likeliest_pairs(members), words, similarity))
 
     members = store(components.label(members.drop("first"), "node", "class"))
     small, crowded = members.where(F.col("size") <= crowd), members.where(F.col("size") > crowd)
     links = (
-        _verified(_pairs_across_classes(small, similarity), texts, similarity)
-        .union(_crowded_links(crowded, distinct, texts, similarity, agreement, block_words))
+        _verified(_pairs_across_classes(small, similarity), words, similarity)
+        .union(_crowded_links(crowded, distinct, words, similarity, agreement, block_words))
         .union(traced.where("original != node").select("original", "node"))
     )
     components.connect(store(links))
@@ -229,5 +232,6 @@ def duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The document with the smallest ``doc_id`` of each class, once and with all columns, and the rows without id."""
     docs = one_row_each(docs)
-    copies = duplicate_classes(docs, similarity).where("doc_id != class_id").select("doc_id")
+    components = _classes(docs, similarity, OrderMinHash(), CROWD, BLOCK_WORDS)
+    copies = components.label(docs.select("doc_id"), "doc_id", "class_id").where("doc_id != class_id").drop("class_id")
     return columns_of(Lookup(copies, ["doc_id"]).join_to(docs, ["text"], "left_anti"), docs)
