@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchodds.errors import MissingInputError
+from launchodds.functions.conditions import first_that_holds
 from launchodds.llm import bpe, warc
 from launchodds.llm.decontamination import flag_contamination
 from launchodds.llm.language import fit_languages, label_languages
@@ -22,7 +23,7 @@ from launchodds.sources.tables import read_parquet, require_columns
 
 BPE_FILE = "word_bpe_49k.json"
 PIECES_FILE = "piece_bpe_32k.model"
-JUNK, TOXIC, CLEAN = range(3)
+TOXIC, JUNK, CLEAN = range(3)
 
 _NEEDED_COLUMNS = {
     "documents": ("doc_id", "text"),
@@ -101,10 +102,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graded_labels(labels: DataFrame) -> DataFrame:
-    """Two verdicts as one scale: ``JUNK``, well-formed but ``TOXIC``, and ``CLEAN``. Null where they don't tell."""
-    is_good = F.col("quality") == 1
-    grade = F.when(~is_good, JUNK).when(is_good & (F.col("toxic") == 1), TOXIC)
-    return labels.select("doc_id", grade.when(is_good & (F.col("toxic") == 0), CLEAN).alias("grade"))
+    """Two verdicts as one scale: ``TOXIC``, harmless ``JUNK``, and ``CLEAN``. Null where they don't tell."""
+    is_toxic, is_good = F.col("toxic") == 1, F.col("quality") == 1
+    grade = first_that_holds({TOXIC: is_toxic, JUNK: ~is_toxic & ~is_good, CLEAN: ~is_toxic & is_good})
+    return labels.select("doc_id", grade.alias("grade"))
 
 
 def quality_grades(spark: SparkSession, data_dir: str, max_examples: int = 20_000) -> DataFrame:

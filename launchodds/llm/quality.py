@@ -2,7 +2,7 @@
 
 One vector of weights over hashed features places a text on a scale, and ordered thresholds cut that scale into the
 grades: P(grade <= j) = sigmoid(threshold[j] - place). This gives an expected grade to rank by, and the probability of
-reaching a grade to select by.
+reaching a grade to select by. Features are present or absent, so a few telling words count even in a long text.
 """
 
 from collections import deque
@@ -16,19 +16,18 @@ from pyspark.sql import functions as F
 
 from launchodds.errors import TooLargeError
 from launchodds.llm.batches import annotate, as_lists, flat, offsets_of, text_or_empty
-from launchodds.llm.words import GAP, Splitter, character_table, mix, owners, windows
+from launchodds.llm.words import GAP, Runs, Splitter, chain, character_table, mix, owners, windows
 from launchodds.operators.joins import Lookup
 from launchodds.operators.sampling import exact_sample, uniform
 from launchodds.operators.small import collect_arrow
 from launchodds.session import SEED
 from launchodds.sources.scratch import store
 
-MAX_GRADES = 100
+MAX_GRADES = 20
 
 _HASH_BITS = 18
 _FEATURES = 2**_HASH_BITS
 _SHAPE_STEPS = 10
-_SHAPE_VALUE = 0.3
 _HISTORY = 8
 
 
@@ -41,44 +40,58 @@ class QualityModel:
     weights: np.ndarray
 
 
+def _keys(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    return owner << _HASH_BITS | (hashes % _FEATURES).astype(np.int64)
+
+
+def _present(runs: Runs) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of text and feature: for each distinct run, and for the share of the text that a repeated one has."""
+    keys, counts = np.unique(_keys(runs.hashes, owners(runs.offsets)), return_counts=True)
+    repeated, owner = keys[counts > 1] % _FEATURES, keys[counts > 1] >> _HASH_BITS
+    rarity = 2 * np.log2(np.diff(runs.offsets)[owner] / counts[counts > 1])
+    return keys, _keys(mix(chain(repeated.astype(np.uint64), rarity.astype(np.uint64))), owner)
+
+
 class _Featurizer:
-    """A text's words, the punctuation between them, and its shape: length, variety, capitals and repetition."""
+    """A text's words, the punctuation between them, and its shape: length, variety, capitals and short words."""
 
     def __init__(self):
         self.splitter, self.is_upper = Splitter(), character_table(r"\p{Lu}")
 
-    @staticmethod
-    def _bag(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of text and feature, with the root of the feature's share. That gives every text a norm of one."""
-        keys, counts = np.unique(owner << _HASH_BITS | (hashes % _FEATURES).astype(np.int64), return_counts=True)
-        return keys, np.sqrt(counts / np.bincount(owner)[keys >> _HASH_BITS])
-
-    def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Features, values and each text's offsets. Every text has some."""
+    def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The features of all texts and each text's offsets. Every text has some."""
         runs, count = self.splitter.runs(texts), len(texts)
-        words, gaps = runs.where(runs.kinds != GAP), runs.where(runs.kinds == GAP)
+        words = runs.where(runs.kinds != GAP)
         owner, sizes = owners(words.offsets), np.diff(words.offsets)
-        bags = [self._bag(words.hashes, owner), self._bag(gaps.hashes, owners(gaps.offsets))]
-        pair_hashes, firsts = windows(words.hashes, words.offsets, 2)
-        pairs, _ = self._bag(pair_hashes, owner[firsts])
+        parts = [*_present(words), *_present(runs.where(runs.kinds == GAP))]
+        pairs, firsts = windows(words.hashes, words.offsets, 2)
+        distinct_pairs, _ = np.unique(_keys(pairs, owner[firsts]), return_counts=True)
         tallies = (
-            bags[0][0] >> _HASH_BITS,
-            pairs >> _HASH_BITS,
+            parts[0] >> _HASH_BITS,
+            distinct_pairs >> _HASH_BITS,
             owner[self.is_upper[words.characters[words.ends - 1]]],
             owner[words.ends - words.starts <= 3],
         )
         shares = [np.bincount(tally, minlength=count) * _SHAPE_STEPS // np.maximum(sizes, 1) for tally in tallies]
         for measure, steps in enumerate([np.log2(1 + sizes) * 2, *shares], start=1):
-            keys, values = self._bag(mix(steps.astype(np.uint64) << 8 | measure), np.arange(count))
-            bags.append((keys, values * _SHAPE_VALUE))
-        keys, values = map(np.concatenate, zip(*bags, strict=True))
-        order = np.argsort(keys, kind="stable")
-        offsets = offsets_of(np.bincount(keys >> _HASH_BITS))
-        return (keys[order] % _FEATURES).astype(np.int32), values[order].astype(np.float32), offsets
+            parts.append(_keys(mix(steps.astype(np.uint64) << 8 | measure), np.arange(count)))
+        keys = np.sort(np.concatenate(parts))
+        return (keys % _FEATURES).astype(np.int32), offsets_of(np.bincount(keys >> _HASH_BITS))
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        features, values, offsets = self.vectors(texts)
-        return [as_lists(features, offsets), as_lists(values, offsets)]
+        return [as_lists(*self.features(texts))]
+
+
+def _leeway(features: np.ndarray, ranks: np.ndarray, grades: int) -> np.ndarray:
+    """How free each weight is, from 0 to 1, given the grade at each occurrence of a feature.
+
+    Most words say nothing, yet together they could memorise the sample. A weight is therefore held near zero unless
+    the feature's spread over the grades (its G statistic) is beyond what chance gives among so many features.
+    """
+    seen = np.bincount(features * grades + ranks, minlength=_FEATURES * grades).reshape(-1, grades)
+    expected = np.outer(seen.sum(axis=1), seen.sum(axis=0) / len(ranks))
+    evidence = 2 * (seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-300))).sum(axis=1)
+    return np.minimum(evidence / (2 * np.log(_FEATURES) + grades), 1) ** 3
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -127,15 +140,15 @@ def _minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size:
     return point
 
 
-def _examples(docs: DataFrame, ratings: DataFrame, max_examples: int, max_values: int, seed: int) -> pa.Table:
+def _examples(docs: DataFrame, ratings: DataFrame, max_examples: int, max_features: int, seed: int) -> pa.Table:
     rated = ratings.select(F.col("doc_id").cast("long"), F.col("grade").cast("double")).dropna().distinct()
     drawn = exact_sample(rated.withColumn("rating", F.xxhash64("doc_id", "grade")), "rating", max_examples, seed)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
     sample = Lookup(drawn, ["doc_id"]).join_to(texts, ["text"]).distinct()
-    sample = annotate(sample, F.col("text"), "features array<int>, values array<float>", _Featurizer)
-    vectors = store(sample.select(uniform(seed, "fit", "rating", "text").alias("draw"), "grade", "features", "values"))
+    sample = annotate(sample, F.col("text"), "features array<int>", _Featurizer)
+    vectors = store(sample.select(uniform(seed, "fit", "rating", "text").alias("draw"), "grade", "features"))
     sizes = collect_arrow(vectors.select("draw", F.size("features")).orderBy("draw").limit(max_examples), max_examples)
-    fitting = sizes["draw"].to_numpy()[np.cumsum(sizes[1].to_numpy()) <= max_values]
+    fitting = sizes["draw"].to_numpy()[np.cumsum(sizes[1].to_numpy()) <= max_features]
     return collect_arrow(vectors.where(F.col("draw") <= float(fitting.max(initial=-1))), max_examples).sort_by("draw")
 
 
@@ -143,34 +156,35 @@ def fit_quality(
     docs: DataFrame,
     ratings: DataFrame,
     max_examples: int = 20_000,
-    max_values: int = 4_000_000,
-    penalty: float = 0.01,
+    max_features: int = 4_000_000,
+    penalty: float = 0.1,
     steps: int = 100,
     seed: int = SEED,
 ) -> QualityModel:
     """Fit the model to the ``grade`` that ``ratings`` give a ``doc_id``, by likelihood with a ridge ``penalty``.
 
-    It is fitted on a seeded sample of whole texts: at most ``max_examples``, with at most ``max_values`` feature
-    values together. Ratings with a null, and those of absent or null texts, are ignored. Repeated rows count once;
+    It is fitted on a seeded sample of whole texts: at most ``max_examples``, with at most ``max_features`` features
+    together. Ratings with a null, and those of absent or null texts, are ignored. Repeated rows count once;
     different grades for one document all count.
     """
-    examples = _examples(docs, ratings, max_examples, max_values, seed)
+    examples = _examples(docs, ratings, max_examples, max_features, seed)
     grades, ranks = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     if len(grades) > MAX_GRADES:
         raise TooLargeError(f"The ratings use more than {MAX_GRADES} different grades.")
     if len(grades) < 2:
         return QualityModel(grades, np.empty(0), np.zeros(_FEATURES))
-    (features, offsets), (values, _) = flat(examples["features"]), flat(examples["values"])
+    features, offsets = flat(examples["features"])
+    leeway = _leeway(features, np.repeat(ranks, np.diff(offsets)), len(grades))
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        places = np.add.reduceat(point[features] * values, offsets[:-1])
+        places = np.add.reduceat((leeway * point[:_FEATURES])[features], offsets[:-1])
         loss, by_place, by_free = cumulative_link_loss(places, ranks, point[_FEATURES:])
-        by_weight = np.bincount(features, np.repeat(by_place, np.diff(offsets)) * values, _FEATURES)
+        by_weight = leeway * np.bincount(features, np.repeat(by_place, np.diff(offsets)), _FEATURES)
         return loss + penalty / 2 * point @ point, np.concatenate([by_weight, by_free]) + penalty * point
 
     with np.errstate(over="ignore", divide="ignore", invalid="ignore"):
         best = _minimise(objective, _FEATURES + len(grades) - 1, steps)
-    return QualityModel(grades, _ordered(best[_FEATURES:]), best[:_FEATURES])
+    return QualityModel(grades, _ordered(best[_FEATURES:]), leeway * best[:_FEATURES])
 
 
 def grade_texts(docs: DataFrame, model: QualityModel, min_grade: float, min_probability: float = 0.5) -> DataFrame:
@@ -187,8 +201,8 @@ def grade_texts(docs: DataFrame, model: QualityModel, min_grade: float, min_prob
         def grade(texts: pa.Array) -> list:
             if not len(model.grades):
                 return [pa.nulls(len(texts))] * 2
-            features, values, offsets = featurizer.vectors(texts)
-            places = np.add.reduceat(model.weights[features] * values, offsets[:-1])
+            features, offsets = featurizer.features(texts)
+            places = np.add.reduceat(model.weights[features], offsets[:-1])
             chances = np.diff(_sigmoid(model.thresholds - places[:, None]), prepend=0, append=1)
             return [(chances * model.grades).sum(axis=1), chances[:, model.grades >= min_grade].sum(axis=1)]
 

@@ -75,7 +75,8 @@ def test_quality_of_held_out_documents(spark, medium_dir):
     ratings = jobs.graded_labels(jobs.read_corpus_table(spark, medium_dir, "labels"))
     model = fit_quality(corpus, ratings.where(~jobs.is_held_out()))
     graded = records(grade_texts(corpus.join(ratings.where(jobs.is_held_out()), "doc_id"), model, jobs.CLEAN))
-    assert np.mean([row["keep"] == (row["grade"] == jobs.CLEAN) for row in graded]) >= 0.9
+    assert np.mean([row["keep"] == (row["grade"] == jobs.CLEAN) for row in graded]) >= 0.93
+    assert np.mean([row["keep"] for row in graded if row["grade"] == jobs.TOXIC]) <= 0.2
 
 
 def test_recall_of_the_nearest_vectors(spark, medium_dir):

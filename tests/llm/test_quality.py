@@ -62,7 +62,7 @@ def test_the_sample_is_bounded_and_independent_of_the_layout(training):
     docs, ratings = training
     first, second = (fit_quality(rows, ratings, max_examples=40) for rows in (docs, docs.repartition(5)))
     assert np.array_equal(first.weights, second.weights)
-    assert 0 < np.count_nonzero(fit_quality(docs, ratings, max_values=800).weights) <= 800
+    assert 0 < np.count_nonzero(fit_quality(docs, ratings, max_features=800).weights) <= 800
 
 
 def test_odd_rows_are_graded(spark, model):
