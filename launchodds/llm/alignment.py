@@ -37,5 +37,11 @@ def within_edits(first: Sequence[int], second: Sequence[int], limit: int, strip:
 
 
 def are_similar(first: Sequence[int], second: Sequence[int], similarity: float) -> bool:
-    """Whether one minus the edit distance over the longer length reaches ``similarity``."""
-    return within_edits(first, second, int((1 - similarity) * max(len(first), len(second)) + ROUNDING))
+    """Whether one minus the edit distance over the longer length reaches ``similarity``.
+
+    Most long copies differ little, so narrower bands are tried before the full one.
+    """
+    bands = [int((1 - similarity) * max(len(first), len(second)) + ROUNDING)]
+    while bands[-1] > _STRIP:
+        bands.append(bands[-1] // 4)
+    return any(within_edits(first, second, limit) for limit in reversed(bands))
