@@ -21,6 +21,11 @@ def _log_size(value: Column) -> Column:
     return F.log1p(F.greatest(value, F.lit(0)))
 
 
+def _exact_mean(value: Column) -> Column:
+    """Decimals add up alike in any order, so not even the last bit depends on the partitions."""
+    return F.avg(value.cast("decimal(26, 18)")).cast("double")
+
+
 def market_points(games: DataFrame) -> DataFrame:
     """Each game's standardised position on the four axes."""
     raw = materialize(
@@ -33,15 +38,11 @@ def market_points(games: DataFrame) -> DataFrame:
             F.col("tag_count").cast("double").alias("tags"),
         )
     )
-    moments = raw.agg(
-        *[F.struct(F.avg(axis), F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis))) for axis in AXES]
-    ).first()
-    return raw.withColumns(
-        {
-            axis: (F.col(axis) - mean) / deviation if deviation else F.lit(0.0)
-            for axis, (mean, deviation) in zip(AXES, moments, strict=True)
-        }
-    )
+    means = raw.agg(*[_exact_mean(F.col(axis)) for axis in AXES]).first()
+    centred = raw.withColumns({axis: F.col(axis) - mean for axis, mean in zip(AXES, means, strict=True)})
+    spreads = centred.agg(*[F.when(F.min(axis) < F.max(axis), _exact_mean(F.col(axis) ** 2)) for axis in AXES]).first()
+    scaled = [F.col(axis) / spread**0.5 if spread else F.lit(0.0) for axis, spread in zip(AXES, spreads, strict=True)]
+    return centred.withColumns(dict(zip(AXES, scaled, strict=True)))
 
 
 def _best_clustering(points: DataFrame, segments: int, restarts: int, seed: int) -> KMeansModel:
