@@ -6,6 +6,7 @@ one, HDFS, S3, GCS or Azure.
 """
 
 import io
+import json
 import uuid
 from collections.abc import Iterator
 from typing import TextIO
@@ -101,10 +102,16 @@ def files_of_batch(spark: SparkSession, checkpoint: str, batch: int) -> DataFram
     """The ``path`` of each file in a batch of ``watch_files``.
 
     An empty file gives the batch no row, but the checkpoint lists it with the others, so the folder needn't be listed
-    again. Now and then Spark writes that list together with all earlier ones.
+    again. Now and then Spark writes such a list together with all earlier ones, and after a stop a batch may cover two.
     """
-    listing = storage.join(checkpoint, "sources", "0", str(batch))
-    lines = spark.read.text(listing if storage.exists(spark, listing) else f"{listing}.compact")
+
+    def last_lot(number: int) -> int:
+        offsets = storage.read_text(spark, storage.join(checkpoint, "offsets", str(number)))
+        return json.loads(offsets.splitlines()[-1])["logOffset"] if number >= 0 else -1
+
+    lots = list(range(last_lot(batch - 1) + 1, last_lot(batch) + 1))
+    listings = [storage.join(checkpoint, "sources", "0", str(lot)) for lot in lots]
+    lines = spark.read.text([path if storage.exists(spark, path) else f"{path}.compact" for path in listings])
     entries = lines.select(F.from_json("value", "path string, batchId long").alias("entry"))
     decoded = F.url_decode(F.replace("entry.path", F.lit("+"), F.lit("%2B")))
-    return _dealt_out(entries.where(F.col("entry.batchId") == batch).select(decoded.alias("path")))
+    return _dealt_out(entries.where(F.col("entry.batchId").isin(lots)).select(decoded.alias("path")).distinct())

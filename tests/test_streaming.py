@@ -1,5 +1,6 @@
 """Streaming jobs lose nothing and count nothing twice when they are stopped and restarted."""
 
+import shutil
 from datetime import datetime
 
 import pytest
@@ -142,3 +143,15 @@ def test_an_upsert_takes_new_crawls_but_refuses_another_catalogue(spark, tmp_pat
     assert [upsert(games=[{"appid": 99}], game_updates=crawls(2)), upsert(game_updates=crawls(5))] == [3, 6]
     with pytest.raises(ChangedInputError, match="another games"):
         upsert(games=[{"appid": 98}, {"appid": 99}])
+
+
+def test_files_listed_just_before_a_stop_are_not_lost(spark, tmp_path):
+    landing, job = tmp_path / "landing", FileLabelling(spark, tmp_path / "stopped")
+    landing.mkdir()
+    (landing / "first.csv").write_text("")
+    FileLabelling(spark, tmp_path / "whole").catch_up(watch_files(spark, str(landing)))
+    # The checkpoint of a job that had listed the first file but not yet planned a batch.
+    shutil.copytree(tmp_path / "whole/checkpoint/sources", tmp_path / "stopped/checkpoint/sources")
+    (landing / "second.csv").write_text("")
+    log = job.catch_up(watch_files(spark, str(landing)))
+    assert sorted(row.file_name for row in log.collect()) == ["first.csv", "second.csv"]
