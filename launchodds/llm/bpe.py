@@ -64,7 +64,7 @@ def _works_word_by_word(tokenizer: Tokenizer) -> bool:
         any(among(step, _WORD_SPLITS) for step in splits[:1])
         and all(among(step, _LOCAL_STEPS) for step in normalizers + splits[1:])
         and not any(
-            token.lstrip or token.rstrip or token.single_word or regex.search(r"\s", token.content)
+            token.lstrip or token.rstrip or token.single_word or regex.search(r"\s|^\p{L}+$", token.content)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
