@@ -29,6 +29,8 @@ _HASH_BITS = 18
 _FEATURES = 2**_HASH_BITS
 _SHAPE_STEPS = 10
 _HISTORY = 8
+# A weight with less leeway could hardly move, and stays at zero.
+_LEAST_LEEWAY = 0.01
 
 
 @dataclass(frozen=True)
@@ -174,17 +176,23 @@ def fit_quality(
     if len(grades) < 2:
         return QualityModel(grades, np.empty(0), np.zeros(_FEATURES))
     features, offsets = flat(examples["features"])
-    leeway = _leeway(features, np.repeat(ranks, np.diff(offsets)), len(grades))
+    example = owners(offsets)
+    leeway = _leeway(features, ranks[example], len(grades))
+    is_free = leeway >= _LEAST_LEEWAY
+    example, column = example[is_free[features]], (np.cumsum(is_free) - 1)[features[is_free[features]]]
+    leeway, width = leeway[is_free], np.count_nonzero(is_free)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        places = np.add.reduceat((leeway * point[:_FEATURES])[features], offsets[:-1])
-        loss, by_place, by_free = cumulative_link_loss(places, ranks, point[_FEATURES:])
-        by_weight = leeway * np.bincount(features, np.repeat(by_place, np.diff(offsets)), _FEATURES)
+        places = np.bincount(example, (leeway * point[:width])[column], len(ranks))
+        loss, by_place, by_free = cumulative_link_loss(places, ranks, point[width:])
+        by_weight = leeway * np.bincount(column, by_place[example], width)
         return loss + penalty / 2 * point @ point, np.concatenate([by_weight, by_free]) + penalty * point
 
     with np.errstate(over="ignore", divide="ignore", invalid="ignore"):
-        best = _minimise(objective, _FEATURES + len(grades) - 1, steps)
-    return QualityModel(grades, _ordered(best[_FEATURES:]), leeway * best[:_FEATURES])
+        best = _minimise(objective, width + len(grades) - 1, steps)
+    weights = np.zeros(_FEATURES)
+    weights[is_free] = leeway * best[:width]
+    return QualityModel(grades, _ordered(best[width:]), weights)
 
 
 def grade_texts(docs: DataFrame, model: QualityModel, min_grade: float, min_probability: float = 0.5) -> DataFrame:
