@@ -33,7 +33,8 @@ CROWD = 32
 BLOCK_WORDS = 2**20
 
 _FIRST_TRIES = 3
-_WORDS_PER_ROW = 256
+# What a text costs a block besides its words. The work in a tile grows with the square of a block's texts.
+_WORDS_PER_ROW = 1024
 
 
 def _sketched(texts: DataFrame, method: OrderMinHash) -> DataFrame:
