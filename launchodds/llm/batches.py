@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from launchodds.functions.text import quoted
-
 T = TypeVar("T")
 
 SLICE_BYTES = 2**18
@@ -134,8 +132,3 @@ def annotate(
     held = [f"_new_{name}" for name in struct.names]
     widened = rows.drop(*held).select("*", F.inline(F.array(annotations(source))).alias(*held))
     return widened.drop(*struct.names).withColumnsRenamed(dict(zip(held, struct.names, strict=True)))
-
-
-def columns_of(rows: DataFrame, like: DataFrame) -> DataFrame:
-    """The rows with just the columns of another table, in its order."""
-    return rows.select(*map(quoted, like.columns))

@@ -17,16 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from launchodds.functions.text import quoted
 from launchodds.llm.alignment import ROUNDING, are_similar
-from launchodds.llm.batches import annotate, as_lists, columns_of, flat, text_or_empty
+from launchodds.llm.batches import annotate, as_lists, flat, text_or_empty
 from launchodds.llm.components import Components
 from launchodds.llm.order_minhash import OrderMinHash
 from launchodds.llm.tiles import meet_in_tiles
 from launchodds.llm.words import Splitter, owners
 from launchodds.operators.arrays import from_matrix, to_matrix
 from launchodds.operators.joins import Lookup
-from launchodds.sources.scratch import store
+from launchodds.sources.scratch import materialize, store
 
 SIMILARITY = 0.8
 CROWD = 32
@@ -35,6 +34,8 @@ BLOCK_WORDS = 2**20
 _FIRST_TRIES = 3
 # What a text costs a block besides its words. The work in a tile grows with the square of a block's texts.
 _WORDS_PER_ROW = 1024
+# Stand-ins for ids lie at the top of the range, so that a class is named after a true id if it has one.
+_FIRST_STAND_IN = 2**63 - 2**56
 
 
 def _sketched(texts: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -173,20 +174,32 @@ def _crowded_links(
     return meet_in_tiles(rows.where("is_outsider"), rows, "node", load).applyInArrow(link, "a long, b long")
 
 
-def one_row_each(docs: DataFrame) -> DataFrame:
-    """One row for each ``doc_id``: of several, that with the smallest text. Rows without ``doc_id`` all stay."""
-    ids = docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("rows"))
-    repeated = Lookup(ids.where("rows > 1").select("doc_id"), ["doc_id"])
-    if repeated.table.count() == 0:
-        return docs
-    row = F.struct(*map(quoted, docs.columns))
-    chosen = F.min_by(row, F.struct(text_or_empty(), F.to_json(row))).alias("row")
-    firsts = repeated.join_to(docs, ["text"], "left_semi").groupBy("doc_id").agg(chosen).select("row.*")
-    return columns_of(repeated.join_to(docs, ["text"], "left_anti"), docs).union(firsts)
+def _as_nodes(docs: DataFrame) -> DataFrame:
+    """Each whole ``row``, with its ``doc_id`` and ``text``, under a ``node`` of its own. Rows equal in both count once.
+
+    The node is the ``doc_id``. Where that is null, or taken by a smaller text, a hash of both stands in for it.
+    """
+    rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), F.struct("*").alias("row"))
+    unclear = Lookup(rows.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").drop("count"), ["doc_id"])
+    if unclear.table.count() == 0:
+        return rows.withColumn("node", F.col("doc_id"))
+    variants = materialize(
+        unclear.join_to(rows, ["text"], "left_semi")
+        .unionByName(rows.where("doc_id IS NULL"))
+        .groupBy("doc_id", "text")
+        .agg(F.min_by("row", F.to_json("row")).alias("row"))
+        .withColumn("stand_in", _FIRST_STAND_IN + F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 8))
+    )
+    firsts = Lookup(variants.groupBy("doc_id").agg(F.min_by("stand_in", "text").alias("first")), ["doc_id"])
+    named = firsts.join_to(variants, ["stand_in"], "left").selectExpr(
+        *rows.columns, "if(stand_in = first, doc_id, stand_in) AS node"
+    )
+    clear = unclear.join_to(rows.where("doc_id IS NOT NULL"), ["text"], "left_anti")
+    return named.unionByName(clear.withColumn("node", F.col("doc_id")))
 
 
-def _classes(docs: DataFrame, similarity: float, method: OrderMinHash, crowd: int, block_words: int) -> Components:
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), text_or_empty().alias("text")).dropna()
+def _classes(rows: DataFrame, similarity: float, method: OrderMinHash, crowd: int, block_words: int) -> Components:
+    texts = rows.select("node", "text")
     sketched = store(_sketched(texts.withColumn("fingerprint", F.unhex(F.md5("text"))), method))
     groups = sketched.groupBy("fingerprint").agg(F.min("node").alias("original"), F.count("*").alias("copies"))
     traced = Lookup(groups.where("copies > 1").drop("copies"), ["fingerprint"]).join_to(sketched, ["node"], "left")
@@ -221,18 +234,18 @@ def duplicate_classes(
     a shingle similarity of ``similarity`` all but guarantees. Every link is verified. ``block_words`` sizes the tiles
     and changes no result.
 
-    A null text is empty, and a text without words duplicates only equal texts. Of rows with the same ``doc_id``, that
-    with the smallest text stands for all. Rows without ``doc_id`` take no part and get a null class. Other columns
-    are ignored, and an empty table gives an empty one.
+    A null text is empty, and a text without words duplicates only equal texts. Rows of equal id and text count once.
+    A text whose id is null, or is also that of a smaller text, takes part like any other but doesn't name its class;
+    a class of only such texts gets a very large number. Other columns are ignored. An empty table gives an empty one.
     """
-    docs = one_row_each(docs.select(F.col("doc_id").cast("long"), "text"))
-    components = _classes(docs, similarity, method, crowd, block_words)
-    return components.label(docs.select("doc_id"), "doc_id", "class_id")
+    rows = _as_nodes(docs.select("doc_id", "text"))
+    components = _classes(rows, similarity, method, crowd, block_words)
+    return components.label(rows.select("doc_id", "node"), "node", "class_id").drop("node")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each class, once and with all columns, and the rows without id."""
-    docs = one_row_each(docs)
-    components = _classes(docs, similarity, OrderMinHash(), CROWD, BLOCK_WORDS)
-    copies = components.label(docs.select("doc_id"), "doc_id", "class_id").where("doc_id != class_id").drop("class_id")
-    return columns_of(Lookup(copies, ["doc_id"]).join_to(docs, ["text"], "left_anti"), docs)
+    """One row of each of the ``duplicate_classes``, with all its columns: that which names the class."""
+    rows = _as_nodes(docs)
+    components = _classes(rows, similarity, OrderMinHash(), CROWD, BLOCK_WORDS)
+    copies = components.label(rows.select("node"), "node", "class").where("node != class").drop("class")
+    return Lookup(copies, ["node"]).join_to(rows.select("node", "row"), ["node"], "left_anti").select("row.*")
