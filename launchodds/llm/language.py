@@ -135,12 +135,12 @@ def _log_shares(counts: np.ndarray) -> np.ndarray:
 def fit_languages(docs: DataFrame, sample_size: int = 5_000, seed: int = SEED) -> LanguageModel:
     """Learn from ``text`` and ``lang``, ignoring rows where either is null.
 
-    A language with more than ``sample_size`` documents is learned from about that many, drawn by a hash of their
+    A language with more than ``sample_size`` different texts is learned from about that many, drawn by a hash of the
     text; copies count once. Executors count the features, and only the model, of fixed size a language, is collected.
     """
     spark, schema = docs.sparkSession, arrow_schema(_COUNTS)
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-    sizes = sorted(collect_small(labelled.groupBy("lang").count(), MAX_LANGUAGES))
+    sizes = sorted(collect_small(labelled.groupBy("lang").agg(F.approx_count_distinct("text")), MAX_LANGUAGES))
     plan = [(lang, number, sample_size / size) for number, (lang, size) in enumerate(sizes)]
     rates = F.broadcast(literal_table(spark, plan, "lang string, language int, rate double"))
     sample = labelled.join(rates, "lang").where(uniform(seed, "language", "text") < F.col("rate"))

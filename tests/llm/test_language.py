@@ -71,3 +71,8 @@ def test_ties_repeats_and_empty_tables(spark):
     assert label_languages(documents(spark, []), twins).count() == 0
     untaught = fit_languages(rows_table(spark, [], LABELLED))
     assert [row["lang_pred"] for row in records(label_languages(docs, untaught))] == ["und"] * 3
+
+
+def test_a_language_that_consists_of_copies_is_still_learned(spark):
+    rows = [(prose(seed, 30), "aa") for seed in range(50)] + [(prose(1, 30, "bb"), "bb")] * 2000
+    assert fit_languages(rows_table(spark, rows, "text string, lang string"), sample_size=10).languages == ["aa", "bb"]
