@@ -59,8 +59,9 @@ class CrossPolytopeHash:
             for done in range(0, self.bits, self.width.bit_length()):
                 closeness = self._closeness(units, table, done)
                 near, axes = _best(closeness, np.arange(closeness.shape[1]), count)
-                sums = scores[:, :, None] + near[:, None]
-                longer = codes[:, :, None] * closeness.shape[1] + axes[:, None]
-                scores, codes = _best(sums.reshape(len(vectors), -1), longer.reshape(len(vectors), -1), count)
+                # Both lists descend, so the sum of the i-th and the j-th entry is at best the (i * j)-th of all sums.
+                old, new = np.nonzero(np.outer(np.arange(scores.shape[1]) + 1, np.arange(near.shape[1]) + 1) <= count)
+                longer = codes[:, old] * closeness.shape[1] + axes[:, new]
+                scores, codes = _best(scores[:, old] + near[:, new], longer, count)
             found.append(codes)
         return np.stack(found, axis=1)

@@ -1,19 +1,23 @@
 """Nearest neighbours by inner product: cross-polytope tables collect candidates, and exact scores rank them.
 
 Every vector lies in one bucket of each table. A query probes several buckets a table, and Spark brings it together
-with their vectors in tiles of bounded size. How many probes the wanted recall needs depends on the data, so it is
-measured: a bounded sample of the queries is also compared with all vectors.
+with their vectors in tiles of bounded size. Each table in use shuffles all vectors once, and each probe all queries.
+Which numbers of both reach the wanted recall depends on the data, so it is measured: a bounded sample of the queries
+is also compared with all vectors. A search then takes the cheapest of those plans.
 """
 
 import logging
 import math
+from collections.abc import Iterator
+from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from launchodds.llm.batches import annotate, arrow_schema, flat, ranges
+from launchodds.llm.batches import annotate, arrow_schema, flat, map_batches, ranges
 from launchodds.llm.cross_polytope import CrossPolytopeHash
 from launchodds.llm.tiles import meet_in_tiles
 from launchodds.operators.arrays import from_matrix, to_matrix
@@ -26,11 +30,34 @@ log = logging.getLogger(__name__)
 
 BLOCK_ROWS = 2048
 
-_MAX_PROBES = 256
+_MAX_PROBES = 1024
 _PROBE_CELLS = 2**21
+# A table tends to miss a query's neighbours together; independent tables even the recall out between queries.
+_MIN_TABLES = 3
+# Rough costs, with that of shuffling an indexed vector as 1: a probe with the matches it returns, and a product.
+_PROBE_COST, _PRODUCT_COST = 3, 1 / 256
 _MATCHES = "query_id long, vec_id long, score double"
 
 
+class Plan(NamedTuple):
+    """How many of the index's tables a search uses, and how many buckets it probes in each."""
+
+    tables: int
+    probes: int
+
+
+def cheapest_plan(needed: np.ndarray, recall: float, table_cost: float, probe_cost: float) -> Plan | None:
+    """The cheapest way to find a share ``recall`` of some true neighbours; None if there is none.
+
+    ``needed`` says for each neighbour and table how many probes reach it, and is infinite where none do.
+    """
+    in_any_table = np.sort(np.minimum.accumulate(needed, axis=1), axis=0)
+    enough = in_any_table[max(math.ceil(recall * len(needed)) - 1, 0)]
+    choices = list(enumerate(enough, start=1))[min(_MIN_TABLES, len(enough)) - 1 :]
+    plans = [Plan(tables, int(probes)) for tables, probes in choices if probes < math.inf]
+    return min(plans, key=lambda plan: plan.tables * (table_cost + plan.probes * probe_cost), default=None)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     """One finite vector other than zero for each ``vec_id`` that has one; of several, the smallest."""
     vectors = rows.select(F.col("vec_id").cast("long"), "embedding").dropna()
@@ -48,7 +75,7 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return matrix
 
 
-def _nearest_in_tile(queries: pa.Table, rows: pa.Table, dimensions: int, k: int) -> list[np.ndarray]:
+def _nearest_in_tile(queries: pa.Table, rows: pa.Table | pa.RecordBatch, dimensions: int, k: int) -> list[np.ndarray]:
     query_ids, vec_ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
     asked, held = _matrix(queries["embedding"], dimensions), _matrix(rows["embedding"], dimensions)
     is_candidate = query_ids[:, None] != vec_ids
@@ -66,6 +93,12 @@ def _nearest_in_tile(queries: pa.Table, rows: pa.Table, dimensions: int, k: int)
     return [query_ids[query[best]], vec_ids[row[best]], scores[best]]
 
 
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
+    """A neighbour that several tables found has one dense rank. Spark applies the limit before the shuffle too."""
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
+
+
 class VectorIndex:
     """All usable vectors of a table of ``vec_id`` and ``embedding``, hashed and stored.
 
@@ -83,18 +116,18 @@ class VectorIndex:
         seed: int = SEED,
     ):
         usable = store(_usable(vectors))
-        count, dimensions = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
+        self.count, dimensions = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
         self.dimensions, self.block_rows, self.seed = dimensions or 1, block_rows, seed
-        self.hashing = CrossPolytopeHash.sized(self.dimensions, count // bucket_rows, tables, seed)
-        self.rows = store(self._with_buckets(usable, 1))
+        self.hashing = CrossPolytopeHash.sized(self.dimensions, self.count // bucket_rows, tables, seed)
+        self.rows = store(self._with_buckets(usable, Plan(tables, 1)))
 
-    def _with_buckets(self, vectors: DataFrame, probes: int) -> DataFrame:
-        hashing, dimensions = self.hashing, self.dimensions
+    def _with_buckets(self, vectors: DataFrame, plan: Plan) -> DataFrame:
+        hashing, probes, dimensions = replace(self.hashing, tables=plan.tables), plan.probes, self.dimensions
 
         def assign(part: pa.Array) -> list[pa.Array]:
             return [from_matrix(hashing.probes(_matrix(part, dimensions), probes).reshape(len(part), -1))]
 
-        rows_at_once = max(1, _PROBE_CELLS // max(probes**2, probes * hashing.tables, 16 * hashing.width))
+        rows_at_once = max(1, _PROBE_CELLS // max(probes * hashing.tables, 16 * probes, 16 * hashing.width))
         return annotate(vectors, F.col("embedding"), "buckets array<long>", lambda: assign, rows_at_once * dimensions)
 
     def _rank(self, queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
@@ -108,45 +141,52 @@ class VectorIndex:
 
         sides = (side.select("vec_id", "embedding", F.explode("buckets").alias("bucket")) for side in (queries, rows))
         matches = meet_in_tiles(*sides, "vec_id", F.lit(1 / self.block_rows)).applyInArrow(compare, _MATCHES)
-        # A neighbour that several tables found has one dense rank. Spark applies the limit before the shuffle too.
-        rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
+        return _ranked(matches, k)
 
     def _exhaustive(self, queries: DataFrame, k: int) -> DataFrame:
         queries, rows = (side.withColumn("buckets", F.array(F.lit(0))) for side in (queries, self.rows))
         return self._rank(queries, rows, k)
 
-    def _probes_for(self, sample: DataFrame, k: int, recall: float) -> int | None:
-        """The fewest probes with which the sample finds enough of its true neighbours; None if hashing can't."""
-        truth = F.broadcast(pin(self._exhaustive(sample, k).select("query_id", "vec_id")))
-        neighbours = collect_arrow(self.rows.join(truth, "vec_id").select("query_id", "buckets"))
-        if not neighbours.num_rows:
-            return 1
-        asked = collect_arrow(sample).sort_by("vec_id")
-        vectors = _matrix(asked["embedding"], self.dimensions)
-        query = np.searchsorted(asked["vec_id"].to_numpy(), neighbours["query_id"].to_numpy())
-        homes, probes = to_matrix(neighbours["buckets"])[:, :, None], 1
-        while probes <= _MAX_PROBES:
-            reached = (self.hashing.probes(vectors, probes)[query] == homes).any(axis=(1, 2)).mean()
-            if reached >= recall:
-                log.info("%d probes a table find %.1f%% of the sample's neighbours.", probes, 100 * reached)
-                return probes
-            probes = math.ceil(probes * 1.25)
-        log.warning("No number of probes reaches a recall of %s; all vectors are compared.", recall)
-        return None
+    def _true_neighbours(self, sample: pa.Table, k: int) -> pa.Table:
+        """``query_id`` and ``buckets`` of each exact neighbour. The sample goes to the vectors, which stay in place."""
+        dimensions, step, schema = self.dimensions, self.block_rows, arrow_schema(_MATCHES)
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (batch[at : at + step] for batch in batches for at in range(0, len(batch), step)):
+                yield pa.record_batch(_nearest_in_tile(sample, block, dimensions, k), schema=schema)
+
+        truth = pin(_ranked(map_batches(self.rows.select("vec_id", "embedding"), compare, _MATCHES), k))
+        return collect_arrow(self.rows.join(F.broadcast(truth), "vec_id").select("query_id", "buckets"))
+
+    def _plan(self, sample: pa.Table, queries: int, k: int, recall: float) -> Plan | None:
+        """The cheapest plan for so many queries with which the sample finds enough of its true neighbours."""
+        if not sample.num_rows or not (neighbours := self._true_neighbours(sample, k)).num_rows:
+            return None
+        probed = self.hashing.probes(_matrix(sample["embedding"], self.dimensions), _MAX_PROBES)
+        query = np.searchsorted(sample["vec_id"].to_numpy(), neighbours["query_id"].to_numpy())
+        homes = to_matrix(neighbours["buckets"])
+        needed = np.full(homes.shape, np.inf)
+        for table in range(self.hashing.tables):
+            neighbour, probe = np.nonzero(probed[query, table] == homes[:, table, None])
+            needed[neighbour, table] = probe + 1
+        products = self.count / 2**self.hashing.bits
+        return cheapest_plan(needed, recall, self.count, queries * (_PROBE_COST + products * _PRODUCT_COST))
 
     def search(self, queries: DataFrame, k: int = 20, recall: float = 0.96, sample_size: int = 200) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` nearest vectors found for each query.
 
         The score is the inner product of the original vectors in double precision, and ties go to the smaller
-        ``vec_id``. A query never finds its own id. Probes are chosen to reach ``recall`` on ``sample_size`` queries.
+        ``vec_id``. A query never finds its own id. The plan is chosen to reach ``recall`` on ``sample_size`` queries.
         A query whose buckets hold fewer than ``k`` vectors is compared with all. Empty tables give an empty result.
         """
         queries = store(_usable(queries))
-        probes = self._probes_for(pin(exact_sample(queries, "vec_id", sample_size, self.seed)), k, recall)
-        if probes is None:
+        sample = collect_arrow(exact_sample(queries, "vec_id", sample_size, self.seed)).sort_by("vec_id")
+        if (plan := self._plan(sample, queries.count(), k, recall)) is None:
+            log.warning("No number of probes reaches a recall of %s; all vectors are compared.", recall)
             return self._exhaustive(queries, k)
-        found = store(self._rank(store(self._with_buckets(queries, probes)), self.rows, k))
+        log.info("Searching %d tables with %d probes each.", *plan)
+        rows = self.rows.withColumn("buckets", F.slice("buckets", 1, plan.tables))
+        found = store(self._rank(store(self._with_buckets(queries, plan)), rows, k))
         served = found.where(F.col("rank") == k).select("query_id")
         short = store(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"))
         if short.count() == 0:

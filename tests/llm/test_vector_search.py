@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from launchodds.llm.cross_polytope import CrossPolytopeHash, hadamard
-from launchodds.llm.vector_search import VectorIndex
+from launchodds.llm.vector_search import Plan, VectorIndex, cheapest_plan
 from tests.llm.support import rows_table, with_clutter
 from tests.support import records
 
@@ -42,6 +42,21 @@ def test_probes_start_at_home_and_differ(buckets):
     assert 2**hashing.bits / 3 < len(set(probes[:, 0, 0])) <= 2**hashing.bits
 
 
+def test_the_first_probes_are_those_of_ranking_every_bucket():
+    hashing, vectors = CrossPolytopeHash.sized(16, 2**12, 2, 1), np.random.default_rng(1).normal(size=(50, 16))
+    every_bucket = hashing.probes(vectors, 2**12)
+    assert sorted(every_bucket[0, 0]) == list(range(2**12))
+    assert np.array_equal(hashing.probes(vectors, 100), every_bucket[:, :, :100])
+
+
+def test_the_plan_trades_tables_for_probes():
+    needed = np.array([[9, 9, 8, 2], [1, 7, 7, 7], [math.inf, 30, 20, 3], [math.inf] * 4])
+    assert cheapest_plan(needed, 0.75, table_cost=100, probe_cost=1) == Plan(tables=3, probes=20)
+    assert cheapest_plan(needed, 0.75, table_cost=10, probe_cost=1) == Plan(tables=4, probes=3)
+    assert cheapest_plan(needed, 0.5, table_cost=100, probe_cost=1) == Plan(tables=3, probes=8)
+    assert cheapest_plan(needed, 0.8, table_cost=100, probe_cost=1) is None
+
+
 @pytest.mark.parametrize("spread_of_lengths", [0, 0.5])
 def test_recall_reaches_nine_tenths(spark, spread_of_lengths):
     draw = np.random.default_rng(2)
