@@ -1,5 +1,6 @@
 """Running vectorised Python over a column in slices of bounded size."""
 
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -22,6 +23,16 @@ _BATCH_BYTES = 2**22
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
+def _make_room() -> None:
+    """Hand back what earlier stages left in this worker, and have Arrow allocate from the heap that NumPy uses.
+
+    Spark reuses workers, and each allocator would otherwise hold on to its own peak.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 class PerWorker(Generic[T]):
     """A model that each Python worker builds once and keeps, caches included, for all tasks of a stage.
 
@@ -35,6 +46,7 @@ class PerWorker(Generic[T]):
         """This worker's instance."""
         held = self._shared.value
         if "built" not in held:
+            _make_room()
             held["built"] = pickle.loads(held["recipe"])()
         return held["built"]
 
@@ -110,16 +122,17 @@ def annotate(
     rows: DataFrame,
     source: Column,
     fields: str,
-    build: Callable[[], Callable[[pa.Array], Sequence]],
+    build: Callable[[], Callable[[pa.Array], Sequence]] | PerWorker,
     budget: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns ``fields``, which replace any of the same names, without a shuffle.
 
     ``build`` gives a function from a slice of ``source`` to one array for each field. Only ``source`` travels to
-    Python, whose memory follows the ``budget`` or the longest value, whichever is larger.
+    Python, whose memory follows the ``budget`` or the longest value, whichever is larger. Steps that need the same
+    model share one ``PerWorker``.
     """
     struct, schema = StructType.fromDDL(fields), arrow_schema(fields)
-    worker = PerWorker(rows.sparkSession, build)
+    worker = build if isinstance(build, PerWorker) else PerWorker(rows.sparkSession, build)
     _limit_batches(rows.sparkSession)
 
     @F.arrow_udf(struct)
@@ -127,6 +140,7 @@ def annotate(
         for batch in batches:
             for part in slices(batch, budget):
                 yield pa.record_batch(list(worker.get()(batch[part])), schema=schema).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     # Filters can't be pushed below a generator, where they would evaluate the function a second time.
     held = [f"_new_{name}" for name in struct.names]

@@ -215,8 +215,7 @@ def encode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LEAF_CHARS, d
     empty table gives an empty one. Where merges tie, the leftmost comes first, as in the tokenizer.
     """
     definition = read_tokenizer(tokenizer_file)
-    build = partial(_Codec, definition, decoded)
-    codec = PerWorker(docs.sparkSession, build)
+    codec = PerWorker(docs.sparkSession, partial(_Codec, definition, decoded))
     names, fields = (["ids", "decoded"], "ids array<int>, decoded string") if decoded else (["ids"], "ids array<int>")
 
     def split(texts: pa.Array) -> list[list]:
@@ -245,7 +244,7 @@ def encode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LEAF_CHARS, d
         .applyInArrow(concatenate, f"doc_id long, copies long, {fields}")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     )
-    single = annotate(texts.where(~is_long), F.col("text"), fields, build, chunks.SLICE_BYTES)
+    single = annotate(texts.where(~is_long), F.col("text"), fields, codec, chunks.SLICE_BYTES)
     return single.select("doc_id", *names).union(joined.select("doc_id", *names))
 
 
