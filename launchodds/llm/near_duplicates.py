@@ -1,14 +1,14 @@
 """Classes of near-duplicate texts: Order MinHash proposes, banded alignment verifies.
 
 Two texts are linked if their edit similarity over words, ignoring case and punctuation, reaches the threshold. A
-class is a connected component of links. Texts that have the same sketch share a bucket, and the buckets are worked off
-without pairing up a large one:
+class is a connected component of links. Texts that have the same sketch share a bucket. An edit spoils every shingle
+that it touches, so similar texts may agree in very few sketches: one shared bucket of any size makes two texts
+candidates. The buckets are worked off without listing the pairs of a large one:
 
 1. Equal texts count once.
-2. A text leaves its most crowded buckets, but fewer than the number of sketches in which similar texts are sure to
-   agree. Such a pair thus still meets in its rarest bucket, while mere boilerplate brings nobody together.
-3. Each text is aligned with the first texts of its buckets. That joins a group of copies of any size in linear time.
-4. Buckets that still hold several classes are settled in full, but only across classes: small ones by a join, and
+2. Each text is aligned with the first texts of a few of its buckets. That joins most of a group of copies in linear
+   time, and only saves work for the next step.
+3. Buckets that still hold several classes are settled in full, but only across classes: small ones by a join, and
    crowded ones in tiles that return no more links than they have texts.
 """
 
@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchodds.llm.alignment import ROUNDING, are_similar
-from launchodds.llm.batches import annotate, as_lists, flat, text_or_empty
+from launchodds.llm.batches import annotate, as_lists, flat, offsets_of, text_or_empty
 from launchodds.llm.components import Components
-from launchodds.llm.order_minhash import OrderMinHash
+from launchodds.llm.order_minhash import OrderMinHash, label_occurrences
 from launchodds.llm.tiles import meet_in_tiles
-from launchodds.llm.words import Splitter, owners
-from launchodds.operators.arrays import from_matrix, to_matrix
+from launchodds.llm.words import Splitter, owners, windows
+from launchodds.operators.arrays import from_matrix
 from launchodds.operators.joins import Lookup
 from launchodds.sources.scratch import materialize, store
 
@@ -34,6 +34,7 @@ BLOCK_WORDS = 2**20
 _FIRST_TRIES = 3
 # What a text costs a block besides its words. The work in a tile grows with the square of a block's texts.
 _WORDS_PER_ROW = 1024
+_CELLS_PER_WORD = 4
 # Stand-ins for ids lie at the top of the range, so that a class is named after a true id if it has one.
 _FIRST_STAND_IN = 2**63 - 2**56
 
@@ -76,14 +77,11 @@ def _lengths_fit(first: str, second: str, similarity: float) -> Column:
     return F.least(first, second) >= similarity * F.greatest(first, second) - ROUNDING
 
 
-def _memberships(distinct: DataFrame, agreement: int, crowd: int) -> DataFrame:
-    """Each text in the shared buckets that it doesn't leave, with the bucket's ``size`` and ``first`` text."""
+def _memberships(distinct: DataFrame) -> DataFrame:
+    """Each text in all the buckets that it shares, with the bucket's ``size`` and ``first`` text."""
     entries = distinct.select("node", "length", F.posexplode("sketch").alias("slot", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first"))
-    shared = Lookup(buckets.where("size > 1"), ["bucket"]).join_to(entries, ["node"])
-    most_crowded_first = Window.partitionBy("node").orderBy(F.desc("size"), "bucket")
-    placed = shared.withColumn("place", F.row_number().over(most_crowded_first))
-    return store(placed.where((F.col("size") <= crowd) | (F.col("place") >= agreement)).drop("place"))
+    return store(Lookup(buckets.where("size > 1"), ["bucket"]).join_to(entries, ["node"]))
 
 
 def _likeliest_pairs(members: DataFrame) -> DataFrame:
@@ -117,27 +115,46 @@ def _verified(pairs: DataFrame, words: DataFrame, similarity: float) -> DataFram
     return store(both.where(aligns("words", "other_words")).selectExpr("node AS a", "b"))
 
 
-def _link_tile(outsiders: pa.Table, members: pa.Table, similarity: float, agreement: int) -> list[tuple[int, int]]:
-    """Enough links to connect what is similar in one tile of a crowded bucket."""
+def _may_be_similar(words: np.ndarray, offsets: np.ndarray, split: int, similarity: float) -> np.ndarray:
+    """For each text from ``split`` on and each before it, False only if no alignment of them can be close enough.
+
+    An edit spoils at most n of a text's runs of n words, so similar texts share all the others (Ukkonen 1992). The
+    runs are hashed into cells and counted by one product of matrices. Collisions only ever raise a count.
+    """
+    length = np.diff(offsets)
+    longer = np.maximum.outer(length[split:], length[:split])
+    edits = ((1 - similarity) * longer + ROUNDING).astype(np.int64)
+    cells, possible = _WORDS_PER_ROW + int(_CELLS_PER_WORD * length.mean()), np.ones(longer.shape, bool)
+    for width in (1, 2):
+        runs, counts = windows(words.astype(np.uint64), offsets, width)[0], length - width + 1
+        filled, run_offsets = np.zeros((len(length), cells), np.float32), offsets_of(counts)
+        filled[owners(run_offsets), label_occurrences(runs, run_offsets) % cells] = 1
+        hidden = counts - np.count_nonzero(filled, axis=1)
+        shared = filled[split:] @ filled[:split].T + np.minimum.outer(hidden[split:], hidden[:split])
+        possible &= shared >= longer - width + 1 - width * edits
+    return possible
+
+
+def _link_tile(outsiders: pa.Table, members: pa.Table, similarity: float, width: int) -> list[tuple[int, int]]:
+    """Enough links to connect what is similar in one tile of a crowded bucket. A text has ``width`` sketches."""
     if not outsiders.num_rows or not members.num_rows:
         return []
     rows = pa.concat_tables([members, outsiders.select(members.column_names)], promote_options="permissive")
-    node, length, classes, is_outsider = (rows[name].to_numpy() for name in ("node", "length", "class", "is_outsider"))
+    node, classes, is_outsider = (rows[name].to_numpy() for name in ("node", "class", "is_outsider"))
     (words, offsets), (slots, slot_offsets) = flat(rows["words"]), flat(rows["slots"])
-    sketches = to_matrix(rows["sketch"])
-    stays = np.zeros(sketches.shape, bool)
-    stays[owners(slot_offsets), slots] = True
-    here, width, is_member = rows["slot"][0].as_py(), sketches.shape[1], np.arange(len(node)) < members.num_rows
-    classes, links = classes.copy(), []
-    for one in range(members.num_rows, len(node)):
-        fits = np.minimum(length, length[one]) >= similarity * np.maximum(length, length[one]) - ROUNDING
-        others = np.flatnonzero(is_member & fits & (classes != classes[one]) & (~is_outsider | (node < node[one])))
-        agrees = sketches[others] == sketches[one]
-        enough = agrees.sum(axis=1) >= agreement
-        others, agrees = others[enough], agrees[enough]
+    buckets, is_tiled = np.zeros((len(node), width), np.int64), np.zeros((len(node), width), bool)
+    places = owners(slot_offsets), slots
+    buckets[places], is_tiled[places] = flat(rows["buckets"])[0], True
+    here, classes, links = rows["slot"][0].as_py(), classes.copy(), []
+    for one, possible in enumerate(_may_be_similar(words, offsets, members.num_rows, similarity), members.num_rows):
+        others = np.flatnonzero(possible)
+        others = others[(classes[others] != classes[one]) & (~is_outsider[others] | (node[others] < node[one]))]
+        if not len(others):
+            continue
         # A pair meets in many buckets. It is aligned in just one of them, which its ids choose.
+        meets = (buckets[others] == buckets[one]) & is_tiled[others] & is_tiled[one]
         turn = (np.arange(width) - (node[others] ^ node[one])[:, None] % width) % width
-        chosen = np.where(agrees & stays[others] & stays[one], turn, width).argmin(axis=1)
+        chosen = np.where(meets, turn, width).argmin(axis=1)
         own = words[offsets[one] : offsets[one + 1]].tolist()
         for other in others[chosen == here]:
             theirs = words[offsets[other] : offsets[other + 1]]
@@ -147,13 +164,11 @@ def _link_tile(outsiders: pa.Table, members: pa.Table, similarity: float, agreem
     return links
 
 
-def _crowded_links(
-    members: DataFrame, distinct: DataFrame, words: DataFrame, similarity: float, agreement: int, block_words: int
-) -> DataFrame:
+def _crowded_links(members: DataFrame, words: DataFrame, similarity: float, width: int, block_words: int) -> DataFrame:
     """In each crowded bucket, compare the texts outside its largest class with all of its texts."""
 
     def link(outsiders: pa.Table, everyone: pa.Table) -> pa.Table:
-        links = np.array(_link_tile(outsiders, everyone, similarity, agreement), np.int64).reshape(-1, 2)
+        links = np.array(_link_tile(outsiders, everyone, similarity, width), np.int64).reshape(-1, 2)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
     classes = members.groupBy("bucket", "class").count()
@@ -165,10 +180,8 @@ def _crowded_links(
         .groupBy("node", "class", "length")
         .agg(F.collect_list(F.struct("bucket", "slot", "is_outsider")).alias("places"))
     )
-    involved = _nodes(places)
-    described = places.join(_among(distinct, involved), ["node", "length"]).join(_among(words, involved), "node")
-    rows = store(described).selectExpr(
-        "node", "class", "length", "sketch", "words", "places.slot AS slots", "inline(places)"
+    rows = store(places.join(_among(words, _nodes(places)), "node")).selectExpr(
+        "node", "class", "length", "words", "places.bucket AS buckets", "places.slot AS slots", "inline(places)"
     )
     load = (F.col("length") + _WORDS_PER_ROW) / block_words
     return meet_in_tiles(rows.where("is_outsider"), rows, "node", load).applyInArrow(link, "a long, b long")
@@ -205,8 +218,7 @@ def _classes(rows: DataFrame, similarity: float, method: OrderMinHash, crowd: in
     traced = Lookup(groups.where("copies > 1").drop("copies"), ["fingerprint"]).join_to(sketched, ["node"], "left")
     distinct = traced.where("original IS NULL OR original = node").select("node", "length", "sketch")
 
-    agreement = method.sure_agreement(similarity)
-    members = _memberships(distinct.where("length > 0"), agreement, crowd)
+    members = _memberships(distinct.where("length > 0"))
     words, components = store(_as_words(_among(texts, _nodes(members)))), Components()
     components.connect(_verified(_likeliest_pairs(members), words, similarity))
 
@@ -214,7 +226,7 @@ def _classes(rows: DataFrame, similarity: float, method: OrderMinHash, crowd: in
     small, crowded = members.where(F.col("size") <= crowd), members.where(F.col("size") > crowd)
     links = (
         _verified(_pairs_across_classes(small, similarity), words, similarity)
-        .union(_crowded_links(crowded, distinct, words, similarity, agreement, block_words))
+        .union(_crowded_links(crowded, words, similarity, method.sketches, block_words))
         .union(traced.where("original != node").select("original", "node"))
     )
     components.connect(store(links))
@@ -230,9 +242,9 @@ def duplicate_classes(
 ) -> DataFrame:
     """Each ``doc_id`` with its ``class_id``, the smallest ``doc_id`` among its near duplicates and theirs.
 
-    Two whole texts are compared if they share a bucket of at most ``crowd`` texts, or agree in as many sketches as
-    a shingle similarity of ``similarity`` all but guarantees. Every link is verified. ``block_words`` sizes the tiles
-    and changes no result.
+    Two whole texts are compared if they agree in any sketch, however many others share it, and every link is verified.
+    A similar pair that agrees in none is joined only through other texts. Buckets of more than ``crowd`` texts are
+    settled in tiles, which ``block_words`` sizes; neither changes the result.
 
     A null text is empty, and a text without words duplicates only equal texts. Rows of equal id and text count once.
     A text whose id is null, or is also that of a smaller text, takes part like any other but doesn't name its class;

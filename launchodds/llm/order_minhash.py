@@ -1,8 +1,6 @@
 """Order MinHash (Marçais, DeBlasio, Pandey and Kingsford 2019): a locality-sensitive hash for edit similarity."""
 
-import math
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 
@@ -14,7 +12,7 @@ _POSITION = 2**32 - 1
 _TAKEN = 2**64 - 1
 
 
-def _label_occurrences(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def label_occurrences(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Make the first, second and further occurrences of a shingle within a text different elements."""
     keys = chain(shingles, owners(offsets).astype(np.uint64))
     order, places = np.argsort(keys, kind="stable"), np.arange(len(keys), dtype=np.uint64)
@@ -42,7 +40,7 @@ class OrderMinHash:
         words, offsets = np.insert(words, np.repeat(offsets[1:], lacking), 0), offsets + offsets_of(lacking)
         shingles, _ = windows(words, offsets, self.shingle_words)
         offsets = offsets_of(np.diff(offsets) - self.shingle_words + 1)
-        shingles = _label_occurrences(shingles, offsets)
+        shingles = label_occurrences(shingles, offsets)
 
         # The upper half of a value is the permuted hash and the lower half its position, so a minimum tells both.
         upper, positions = shingles << 32, np.arange(len(shingles), dtype=np.uint64)
@@ -58,9 +56,3 @@ class OrderMinHash:
         for pick in np.sort(picked, axis=0):
             sketches = chain(sketches, shingles[pick])
         return sketches.view(np.int64)
-
-    def sure_agreement(self, similarity: float, risk: float = 1e-5) -> int:
-        """The number of sketches in which texts of this shingle similarity agree, except with a chance of ``risk``."""
-        chance, count = similarity**self.minima, self.sketches
-        exactly = (math.comb(count, n) * chance**n * (1 - chance) ** (count - n) for n in range(count + 1))
-        return max(1, sum(at_most <= risk for at_most in accumulate(exactly)))

@@ -29,6 +29,14 @@ def prose(seed: int, words: int, lang: str = "aa") -> str:
     return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(2, 4))) for _ in range(words))
 
 
+def near_copy(text: str, changes: int, seed: int) -> str:
+    """The text with this many words, at scattered places, replaced by invented ones."""
+    words, replacements = text.split(), prose(seed, changes, "bb").split()
+    for place, word in zip(random.Random(seed).sample(range(len(words)), changes), replacements, strict=True):
+        words[place] = word
+    return " ".join(words)
+
+
 def rows_table(spark: SparkSession, rows: Iterable[Sequence], schema: str = "doc_id long, text string") -> DataFrame:
     """A table of two partitions."""
     return literal_table(spark, rows, schema).coalesce(2)
