@@ -5,7 +5,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from launchodds.llm.jobs import BPE_FILE
 from launchodds.sources.scratch import store
-from tests.llm.support import prose, rows_table, tokenizer_file, with_clutter
+from tests.llm.support import documents, near_copy, prose, rows_table, tokenizer_file, with_clutter
 from tests.support import by
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -48,6 +48,13 @@ def test_each_stage_does_its_part_and_keeps_the_rest(spark, tmp_path):
     assert by("doc_id", corpus_pipeline.STAGES[-1][1](spark, docs, folder), "ids") == expected
 
 
+def test_thousands_of_near_copies_leave_one_document(spark):
+    # Made up for the test: each copy has a tenth of its words replaced.
+    origin = prose(1, 100)
+    docs = documents(spark, [origin, *[near_copy(origin, 10, seed) for seed in range(5000)]])
+    assert by("doc_id", corpus_pipeline.keep_one_of_each(spark, docs, ""), "text") == {0: origin}
+
+
 def test_without_labels_only_texts_without_letters_go(spark):
     docs = rows_table(spark, [(1, "word", None, None, 4), (2, "12", None, None, 2)], DOCUMENTS)
     assert by("doc_id", corpus_pipeline.keep_known_languages(spark, docs, ""), "text") == {1: "word"}
