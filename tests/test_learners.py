@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from launchodds.features.matrix import Matrix
 from launchodds.operators.small import literal_table
+from launchodds.scoring.trees import Tree
 from launchodds.training import blocks, boosting, forest, network, tuning
 from launchodds.training.binning import fit_binnings
 from launchodds.training.boosting import Fit
@@ -218,6 +219,20 @@ def test_a_full_tree_separates_all_rows_that_differ():
     assert (tree.predict(inputs) == labels)[is_drawn].all() and removed[0] > 0 == removed[1:].sum()
 
 
+def test_rows_at_a_leaf_are_not_walked_through_the_rest_of_a_deep_tree(monkeypatch):
+    walked, descend, nodes = [], Tree.descend, np.arange(81)
+
+    def noting(self, matrix, at, *rows):
+        walked.append(len(at))
+        return descend(self, matrix, at, *rows)
+
+    monkeypatch.setattr(Tree, "descend", noting)
+    splits, values = (nodes % 2 == 0) & (nodes < 80), np.append(np.zeros(1000), np.arange(41))
+    ladder = Tree(0 * nodes, np.where(splits, nodes / 2 + 1, np.nan), nodes + splits, depth=40)
+    assert (ladder.leaves(values[:, None]) == np.minimum(2 * values + 1, 80)).all()
+    assert sum(walked) < 10 * len(values)
+
+
 def test_the_networks_gradient_equals_finite_differences():
     draw, widths = np.random.default_rng(9), (3, 4, 2, 1)
     weights, inputs, labels = draw.normal(size=29), draw.normal(size=(10, 3)), draw.random(10) < 0.5
