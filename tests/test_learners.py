@@ -69,6 +69,19 @@ def test_a_training_set_is_partitioned_by_its_size_not_by_the_shuffle_setting(sp
     assert data.rows.rdd.getNumPartitions() <= 2 < int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_a_training_set_computes_its_matrix_no_more_than_twice(spark, as_if_large):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(0, 900, numPartitions=2).selectExpr("id AS appid", "int(id % 3 = 0) AS success")
+    rows = rows.mapInArrow(counting, rows.schema).withColumn("features", F.array(F.col("appid") / 2))
+    assert training_set(Matrix(rows, ["half"])).rows.count() == 900 and computed.value <= 2 * 900
+
+
 @pytest.mark.parametrize(
     "settings",
     [
