@@ -260,6 +260,16 @@ def test_the_networks_gradient_equals_finite_differences():
     assert network.gradient(network.layers(weights, widths), inputs, labels, 0.1) == pytest.approx(expected, abs=1e-7)
 
 
+@pytest.mark.parametrize("columns", [[0, 1], [2, 3, 4, 5], [0, 2, 1, 3, 4, 5]])
+def test_the_networks_compact_inputs_restore_the_scaled_values_exactly(columns):
+    counts = np.arange(1000.0) % 256
+    values = np.column_stack([counts % 2, counts, counts + 1, -counts, counts / 8, counts * 1e30]).take(columns, axis=1)
+    steps = np.array([[0, 1, 1, 0, 0, 1], [np.inf, 5, 4, -3, 20, 70], [0.5, 4, 4, -99, 9, 60], [0.5, 1, 2, 70, 8, 3]])
+    block, rows = network.compact_inputs(values, steps[:, columns]), np.random.default_rng(2).permutation(1000)
+    assert (network.inputs_of(block, rows) == apply_to_block(values, steps[:, columns]).astype(np.float32)[rows]).all()
+    assert block["codes"].itemsize == 1 and block["scaled_wide"].shape == (1000, len(set(columns) - {0, 1}))
+
+
 def test_scaling_of_many_splits_at_once_equals_each_alone(data, sample):
     splits = fold_splits()
     together, alone = fit_scaling(data, splits), fit_scaling(data, splits[3:4])
